@@ -208,3 +208,47 @@ def greedy_team_builder(wh: Warehouse, tier: str = "gen9ou", month: str = "2026-
     finally:
         edges.unpersist()
     return team.orderBy("slot")
+
+
+# Expected results as DuckDB SQL over the raw tables (default parameters);
+# compared with the analyses in tests.
+_TRENDS = """
+WITH stg AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pokemon_name, tier, month ORDER BY ingested_at DESC) AS rn
+                 FROM raw_usage) WHERE rn = 1
+),
+trends AS (
+  SELECT pokemon_name, tier, month, lag(month) OVER w AS prev_month, usage_pct, lag(usage_pct) OVER w AS prev_usage_pct,
+         usage_pct - lag(usage_pct) OVER w AS usage_pct_delta, rank, lag(rank) OVER w - rank AS rank_change
+  FROM stg WINDOW w AS (PARTITION BY pokemon_name, tier ORDER BY month)
+)
+"""
+
+META_SHIFTS_SQL = _TRENDS + """
+SELECT * FROM trends WHERE tier = 'gen9ou' AND prev_month IS NOT NULL
+ORDER BY abs(usage_pct_delta) DESC, pokemon_name, month LIMIT 20
+"""
+
+TOP_TEAM_SQL = """
+WITH stg AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pokemon_name, tier, month ORDER BY ingested_at DESC) AS rn
+                 FROM raw_usage) WHERE rn = 1
+),
+dp AS (SELECT json_extract_string(payload, '$.name') AS name FROM raw_pokemon),
+fct AS (SELECT s.* FROM stg s LEFT JOIN dp ON lower(s.pokemon_name) = lower(dp.name)),
+lead AS (SELECT pokemon_name, usage_pct FROM fct WHERE tier = 'gen9ou' AND month = '2026-03'
+         ORDER BY rank, pokemon_name LIMIT 1),
+edges AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pokemon_name, teammate_name, tier, month
+                                              ORDER BY ingested_at DESC) AS rn FROM raw_teammates) WHERE rn = 1
+),
+mates AS (
+  SELECT teammate_name, usage_rate FROM edges
+  WHERE tier = 'gen9ou' AND month = '2026-03' AND pokemon_name = (SELECT pokemon_name FROM lead)
+  ORDER BY usage_rate DESC, teammate_name LIMIT 5
+)
+SELECT CAST(1 AS BIGINT) AS slot, pokemon_name, usage_pct, CAST(NULL AS DOUBLE) AS co_occurrence_with_lead FROM lead
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY usage_rate DESC, teammate_name) AS BIGINT), teammate_name,
+       CAST(NULL AS DOUBLE), usage_rate FROM mates
+"""

@@ -235,3 +235,93 @@ def approx_usage_quantiles(stg_usage: DataFrame, accuracy: int = 10000) -> DataF
     return stg_usage.groupBy("tier").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), q.alias("_q")
     ).select("tier", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+# Expected results as DuckDB SQL over the raw tables; compared with the analyses in tests.
+_STG = """
+WITH stg AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pokemon_name, tier, month ORDER BY ingested_at DESC) AS rn
+                 FROM raw_usage) WHERE rn = 1
+)
+"""
+_EDGES = """
+WITH edges AS (
+  SELECT md5(pokemon_name || '-' || teammate_name || '-' || tier || '-' || month) AS teammate_id, *
+  FROM (SELECT *, row_number() OVER (PARTITION BY pokemon_name, teammate_name, tier, month
+                                     ORDER BY ingested_at DESC) AS rn FROM raw_teammates) WHERE rn = 1
+)
+"""
+
+ENTITY_TIER_HISTORY_SQL = _STG + """
+SELECT pokemon_name, tier, min(month) AS first_month, max(month) AS last_month,
+       CAST(count(DISTINCT month) AS BIGINT) AS months_present, min(rank) AS best_rank, max(usage_pct) AS peak_usage_pct
+FROM stg GROUP BY pokemon_name, tier
+"""
+
+CROSS_TIER_PRESENCE_SQL = _STG + """
+SELECT pokemon_name, month, CAST(count(DISTINCT tier) AS BIGINT) AS tier_count,
+       list_sort(list(DISTINCT tier)) AS tiers, min(rank) AS best_rank
+FROM stg GROUP BY pokemon_name, month
+"""
+
+MONTHLY_TIER_SUMMARY_SQL = _STG + """
+, ordered AS (SELECT *, row_number() OVER (PARTITION BY tier, month ORDER BY rank, pokemon_name) AS pos FROM stg)
+SELECT tier, month, CAST(count(*) AS BIGINT) AS entities, CAST(sum(raw_count) AS BIGINT) AS total_raw_count,
+       max(CASE WHEN pos = 1 THEN pokemon_name END) AS leader,
+       max(CASE WHEN pos = 1 THEN usage_pct END) AS leader_usage_pct, max(usage_pct) AS max_usage_pct
+FROM ordered GROUP BY tier, month
+"""
+
+MUTUAL_TEAMMATES_SQL = _EDGES + """
+SELECT a.tier, a.month, a.pokemon_name AS name_a, a.teammate_name AS name_b, a.usage_rate AS rate_ab, b.usage_rate AS rate_ba
+FROM edges a JOIN edges b
+  ON a.tier = b.tier AND a.month = b.month AND a.pokemon_name = b.teammate_name AND a.teammate_name = b.pokemon_name
+WHERE a.pokemon_name < a.teammate_name
+"""
+
+TEAMMATE_RATE_TRENDS_SQL = _EDGES + """
+SELECT teammate_id, pokemon_name, teammate_name, tier, month, usage_rate,
+       lag(month) OVER w AS prev_month, lag(usage_rate) OVER w AS prev_usage_rate,
+       usage_rate - lag(usage_rate) OVER w AS rate_delta
+FROM edges WINDOW w AS (PARTITION BY pokemon_name, teammate_name, tier ORDER BY month)
+"""
+
+SNAPSHOT_RELOAD_AUDIT_SQL = """
+WITH audit AS (
+  SELECT tier, month, CAST(count(DISTINCT ingested_at) AS BIGINT) AS loads, count(*) AS n,
+         min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+  FROM raw_movesets GROUP BY tier, month
+),
+names AS (
+  SELECT u.tier, u.month, u.pokemon_name, bool_or(u.ingested_at = a.last_ingested_at) AS in_latest
+  FROM raw_usage u JOIN audit a ON a.tier = u.tier AND a.month = u.month
+  GROUP BY u.tier, u.month, u.pokemon_name
+),
+counted AS (
+  SELECT tier, month, count(*) FILTER (WHERE in_latest) AS latest_entities,
+         count(*) FILTER (WHERE NOT in_latest) AS stale_entities
+  FROM names GROUP BY tier, month
+)
+SELECT a.tier, a.month, a.loads, CAST(a.n - a.loads AS BIGINT) AS replayed_rows, a.first_ingested_at, a.last_ingested_at,
+       CAST(coalesce(c.latest_entities, 0) AS BIGINT) AS latest_entities,
+       CAST(coalesce(c.stale_entities, 0) AS BIGINT) AS stale_entities
+FROM audit a LEFT JOIN counted c ON a.tier = c.tier AND a.month = c.month
+"""
+
+TYPE_USAGE_SHARE_SQL = _STG + """
+, dp AS (
+  SELECT json_extract_string(payload, '$.name') AS name,
+         md5(CAST(CAST(json_extract_string(payload, '$.id') AS BIGINT) AS VARCHAR)) AS pokemon_key,
+         json_extract_string(payload, '$.types[0].type.name') AS type_1,
+         CASE WHEN json_array_length(payload, '$.types') > 1 THEN json_extract_string(payload, '$.types[1].type.name') END AS type_2
+  FROM raw_pokemon
+),
+combos AS (
+  SELECT DISTINCT s.tier, s.month, s.pokemon_name, s.usage_pct, t.type_name
+  FROM stg s JOIN dp f ON lower(s.pokemon_name) = lower(f.name)
+  JOIN (SELECT pokemon_key, type_1 AS type_name FROM dp UNION ALL
+        SELECT pokemon_key, type_2 FROM dp WHERE type_2 IS NOT NULL) t ON t.pokemon_key = f.pokemon_key
+)
+SELECT tier, month, type_name, CAST(count(DISTINCT pokemon_name) AS BIGINT) AS entities, sum(usage_pct) AS usage_share
+FROM combos GROUP BY tier, month, type_name
+"""

@@ -131,3 +131,64 @@ def int_type_matchups(stg_types: DataFrame) -> DataFrame:
         "defending_type",
         F.coalesce(F.col("listed"), F.lit(1.0)).alias("effectiveness"),
     )
+
+
+# Expected results as DuckDB SQL over the raw tables; compared with the models in tests.
+_STAGED_USAGE = """
+WITH stg AS (
+  SELECT md5(pokemon_name || '-' || tier || '-' || month) AS usage_id, *
+  FROM (SELECT *, row_number() OVER (PARTITION BY pokemon_name, tier, month ORDER BY ingested_at DESC) AS rn
+        FROM raw_usage)
+  WHERE rn = 1
+)
+"""
+
+INT_USAGE_TRENDS_SQL = _STAGED_USAGE + """
+SELECT usage_id, pokemon_name, tier, month, usage_pct, rank, raw_count,
+       lag(month) OVER w AS prev_month, lag(usage_pct) OVER w AS prev_usage_pct, lag(rank) OVER w AS prev_rank,
+       usage_pct - lag(usage_pct) OVER w AS usage_pct_delta, lag(rank) OVER w - rank AS rank_change
+FROM stg
+WINDOW w AS (PARTITION BY pokemon_name, tier ORDER BY month)
+"""
+
+INT_TEAMMATE_PAIRS_SQL = _STAGED_USAGE + """
+, edges AS (
+  SELECT md5(pokemon_name || '-' || teammate_name || '-' || tier || '-' || month) AS teammate_id, *
+  FROM (SELECT *, row_number() OVER (PARTITION BY pokemon_name, teammate_name, tier, month
+                                     ORDER BY ingested_at DESC) AS rn FROM raw_teammates)
+  WHERE rn = 1
+)
+SELECT e.teammate_id, e.pokemon_name, e.teammate_name, e.tier, e.month, e.usage_rate AS co_occurrence_rate,
+       a.usage_pct AS pokemon_usage_pct, a.rank AS pokemon_rank,
+       b.usage_pct AS teammate_usage_pct, b.rank AS teammate_rank
+FROM edges e
+LEFT JOIN stg a ON a.pokemon_name = e.pokemon_name AND a.tier = e.tier AND a.month = e.month
+LEFT JOIN stg b ON b.pokemon_name = e.teammate_name AND b.tier = e.tier AND b.month = e.month
+"""
+
+INT_POKEMON_MOVEPOOL_SQL = """
+SELECT pokemon_id, pokemon_name, move_name FROM (
+  SELECT CAST(json_extract_string(payload, '$.id') AS BIGINT) AS pokemon_id,
+         json_extract_string(payload, '$.name') AS pokemon_name,
+         unnest(json_extract_string(payload, '$.moves[*].move.name')) AS move_name
+  FROM raw_pokemon)
+WHERE move_name IS NOT NULL
+"""
+
+INT_TYPE_MATCHUPS_SQL = """
+WITH kept AS (
+  SELECT json_extract_string(payload, '$.name') AS type_name, payload
+  FROM raw_types WHERE CAST(json_extract_string(payload, '$.id') AS BIGINT) <= 18
+),
+listed AS (
+  SELECT type_name AS a, unnest(json_extract_string(payload, '$.damage_relations.double_damage_to[*].name')) AS d,
+         2.0::DOUBLE AS e FROM kept
+  UNION ALL
+  SELECT type_name, unnest(json_extract_string(payload, '$.damage_relations.half_damage_to[*].name')), 0.5::DOUBLE FROM kept
+  UNION ALL
+  SELECT type_name, unnest(json_extract_string(payload, '$.damage_relations.no_damage_to[*].name')), 0.0::DOUBLE FROM kept
+)
+SELECT x.type_name AS attacking_type, y.type_name AS defending_type, coalesce(l.e, 1.0::DOUBLE) AS effectiveness
+FROM kept x CROSS JOIN kept y
+LEFT JOIN listed l ON l.a = x.type_name AND l.d = y.type_name
+"""

@@ -224,3 +224,86 @@ def fct_moveset(
             "move_usage_pct",
         )
     )
+
+
+# Expected results as DuckDB SQL over the raw tables; compared with the marts in tests.
+_NULL = "'_dbt_utils_surrogate_key_null_'"
+
+DIM_POKEMON_SQL = f"""
+SELECT md5(coalesce(CAST(pokemon_id AS VARCHAR), {_NULL})) AS pokemon_key, pokemon_id, pokemon_name, species_name,
+       type_1, type_2, hp, attack, defense, sp_attack, sp_defense, speed, base_experience, height, weight,
+       sort_order, sprite_url, hp + attack + defense + sp_attack + sp_defense + speed AS base_stat_total
+FROM (
+  SELECT CAST(json_extract_string(payload, '$.id') AS BIGINT) AS pokemon_id,
+         json_extract_string(payload, '$.name') AS pokemon_name,
+         json_extract_string(payload, '$.species.name') AS species_name,
+         json_extract_string(payload, '$.types[0].type.name') AS type_1,
+         CASE WHEN json_array_length(payload, '$.types') > 1 THEN json_extract_string(payload, '$.types[1].type.name') END AS type_2,
+         CAST(json_extract_string(payload, '$.stats[0].base_stat') AS BIGINT) AS hp,
+         CAST(json_extract_string(payload, '$.stats[1].base_stat') AS BIGINT) AS attack,
+         CAST(json_extract_string(payload, '$.stats[2].base_stat') AS BIGINT) AS defense,
+         CAST(json_extract_string(payload, '$.stats[3].base_stat') AS BIGINT) AS sp_attack,
+         CAST(json_extract_string(payload, '$.stats[4].base_stat') AS BIGINT) AS sp_defense,
+         CAST(json_extract_string(payload, '$.stats[5].base_stat') AS BIGINT) AS speed,
+         CAST(json_extract_string(payload, '$.base_experience') AS BIGINT) AS base_experience,
+         CAST(json_extract_string(payload, '$.height') AS BIGINT) AS height,
+         CAST(json_extract_string(payload, '$.weight') AS BIGINT) AS weight,
+         CAST(json_extract_string(payload, '$.order') AS BIGINT) AS sort_order,
+         json_extract_string(payload, '$.sprites.front_default') AS sprite_url
+  FROM raw_pokemon)
+"""
+
+DIM_MOVES_SQL = f"""
+SELECT md5(coalesce(CAST(move_id AS VARCHAR), {_NULL})) AS move_key, * FROM (
+  SELECT CAST(json_extract_string(payload, '$.id') AS BIGINT) AS move_id,
+         json_extract_string(payload, '$.name') AS move_name,
+         json_extract_string(payload, '$.type.name') AS move_type,
+         json_extract_string(payload, '$.damage_class.name') AS damage_class,
+         CAST(json_extract_string(payload, '$.power') AS BIGINT) AS power,
+         CAST(json_extract_string(payload, '$.accuracy') AS BIGINT) AS accuracy,
+         CAST(json_extract_string(payload, '$.pp') AS BIGINT) AS pp,
+         CAST(json_extract_string(payload, '$.priority') AS BIGINT) AS priority,
+         json_extract_string(payload, '$.target.name') AS target,
+         json_extract_string(payload, '$.effect_entries[0].short_effect') AS effect_short
+  FROM raw_moves)
+"""
+
+DIM_ABILITIES_SQL = f"""
+SELECT md5(coalesce(CAST(ability_id AS VARCHAR), {_NULL})) AS ability_key, * FROM (
+  SELECT CAST(json_extract_string(payload, '$.id') AS BIGINT) AS ability_id,
+         json_extract_string(payload, '$.name') AS ability_name,
+         CAST(json_extract_string(payload, '$.is_main_series') AS BOOLEAN) AS is_main_series,
+         json_extract_string(payload, '$.generation.name') AS generation,
+         json_extract_string(payload, '$.effect_entries[0].short_effect') AS effect_short
+  FROM raw_abilities)
+"""
+
+DIM_TIERS_SQL = """
+SELECT md5(tier) AS tier_key, tier AS tier_id,
+       CAST(nullif(regexp_extract(tier, 'gen([0-9]+)(.*)', 1), '') AS BIGINT) AS generation,
+       nullif(regexp_extract(tier, 'gen([0-9]+)(.*)', 2), '') AS tier_name
+FROM (SELECT DISTINCT tier FROM raw_usage)
+"""
+
+DIM_MONTHS_SQL = """
+SELECT md5(month) AS month_key, month AS month_id, CAST(substr(month, 1, 4) AS BIGINT) AS year,
+       CAST(substr(month, 6, 2) AS BIGINT) AS month_number,
+       CAST(strptime(month || '-01', '%Y-%m-%d') AS DATE) AS month_start_date
+FROM (SELECT DISTINCT month FROM raw_usage)
+"""
+
+FCT_USAGE_SQL = """
+WITH stg AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pokemon_name, tier, month ORDER BY ingested_at DESC) AS rn
+                 FROM raw_usage) WHERE rn = 1
+),
+dp AS (
+  SELECT md5(CAST(CAST(json_extract_string(payload, '$.id') AS BIGINT) AS VARCHAR)) AS pokemon_key,
+         json_extract_string(payload, '$.name') AS name
+  FROM raw_pokemon
+)
+SELECT md5(s.pokemon_name || '-' || s.tier || '-' || s.month) AS usage_key, dp.pokemon_key,
+       md5(s.tier) AS tier_key, md5(s.month) AS month_key, s.pokemon_name, s.tier, s.month,
+       s.usage_pct, s.rank, s.raw_count
+FROM stg s LEFT JOIN dp ON lower(s.pokemon_name) = lower(dp.name)
+"""

@@ -188,3 +188,95 @@ def stg_pokeapi_evolutions(raw_evolutions: DataFrame) -> DataFrame:
 def stg_pkmn_sets(raw_sets: DataFrame) -> DataFrame:
     """Recommended-sets documents passed through unparsed, one row per load."""
     return raw_sets.select("ingested_at", "source_url", "payload")
+
+
+# Expected results as DuckDB SQL over the raw tables (registered as views by
+# table name); the test suite compares the models above with them.
+STG_SMOGON_USAGE_SQL = """
+SELECT md5(pokemon_name || '-' || tier || '-' || month) AS usage_id,
+       pokemon_name, tier, month, usage_pct, rank, raw_count, ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY pokemon_name, tier, month ORDER BY ingested_at DESC) AS rn
+      FROM raw_usage)
+WHERE rn = 1
+"""
+
+STG_SMOGON_TEAMMATES_SQL = """
+SELECT md5(pokemon_name || '-' || teammate_name || '-' || tier || '-' || month) AS teammate_id,
+       pokemon_name, teammate_name, tier, month, usage_rate, ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY pokemon_name, teammate_name, tier, month
+                                   ORDER BY ingested_at DESC) AS rn
+      FROM raw_teammates)
+WHERE rn = 1
+"""
+
+STG_SMOGON_MOVESETS_SQL = """
+SELECT md5(tier || '-' || month) AS moveset_file_id, tier, month, source_url, payload, ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY tier, month ORDER BY ingested_at DESC) AS rn FROM raw_movesets)
+WHERE rn = 1
+"""
+
+STG_POKEAPI_MOVES_SQL = """
+SELECT CAST(json_extract_string(payload, '$.id') AS BIGINT) AS move_id,
+       json_extract_string(payload, '$.name') AS move_name,
+       json_extract_string(payload, '$.type.name') AS move_type,
+       json_extract_string(payload, '$.damage_class.name') AS damage_class,
+       CAST(json_extract_string(payload, '$.power') AS BIGINT) AS power,
+       CAST(json_extract_string(payload, '$.accuracy') AS BIGINT) AS accuracy,
+       CAST(json_extract_string(payload, '$.pp') AS BIGINT) AS pp,
+       CAST(json_extract_string(payload, '$.priority') AS BIGINT) AS priority,
+       json_extract_string(payload, '$.target.name') AS target,
+       json_extract_string(payload, '$.effect_entries[0].short_effect') AS effect_short,
+       ingested_at, source_url
+FROM raw_moves
+"""
+
+STG_POKEAPI_ABILITIES_SQL = """
+SELECT CAST(json_extract_string(payload, '$.id') AS BIGINT) AS ability_id,
+       json_extract_string(payload, '$.name') AS ability_name,
+       CAST(json_extract_string(payload, '$.is_main_series') AS BOOLEAN) AS is_main_series,
+       json_extract_string(payload, '$.generation.name') AS generation,
+       json_extract_string(payload, '$.effect_entries[0].short_effect') AS effect_short,
+       CAST(json_extract(payload, '$.pokemon') AS VARCHAR) AS pokemon_json,
+       ingested_at, source_url
+FROM raw_abilities
+"""
+
+STG_POKEAPI_EVOLUTIONS_SQL = """
+SELECT CAST(json_extract_string(payload, '$.id') AS BIGINT) AS chain_id,
+       json_extract_string(payload, '$.chain.species.name') AS base_species,
+       CAST(json_extract(payload, '$.chain') AS VARCHAR) AS chain_json,
+       ingested_at, source_url
+FROM raw_evolutions
+"""
+
+STG_POKEAPI_POKEMON_SQL = """
+SELECT CAST(json_extract_string(payload, '$.id') AS BIGINT) AS pokemon_id,
+       json_extract_string(payload, '$.name') AS pokemon_name,
+       CAST(json_extract_string(payload, '$.base_experience') AS BIGINT) AS base_experience,
+       CAST(json_extract_string(payload, '$.height') AS BIGINT) AS height,
+       CAST(json_extract_string(payload, '$.weight') AS BIGINT) AS weight,
+       CAST(json_extract_string(payload, '$.order') AS BIGINT) AS sort_order,
+       json_extract_string(payload, '$.species.name') AS species_name,
+       CAST(json_extract(payload, '$.types') AS VARCHAR) AS types_json,
+       CAST(json_extract(payload, '$.stats') AS VARCHAR) AS stats_json,
+       CAST(json_extract(payload, '$.abilities') AS VARCHAR) AS abilities_json,
+       CAST(json_extract(payload, '$.moves') AS VARCHAR) AS moves_json,
+       json_extract_string(payload, '$.sprites.front_default') AS sprite_url,
+       ingested_at, source_url
+FROM raw_pokemon
+"""
+
+STG_POKEAPI_TYPES_SQL = """
+SELECT CAST(json_extract_string(payload, '$.id') AS BIGINT) AS type_id,
+       json_extract_string(payload, '$.name') AS type_name,
+       CAST(json_extract(payload, '$.damage_relations.double_damage_to') AS VARCHAR) AS double_damage_to,
+       CAST(json_extract(payload, '$.damage_relations.half_damage_to') AS VARCHAR) AS half_damage_to,
+       CAST(json_extract(payload, '$.damage_relations.no_damage_to') AS VARCHAR) AS no_damage_to,
+       CAST(json_extract(payload, '$.damage_relations.double_damage_from') AS VARCHAR) AS double_damage_from,
+       CAST(json_extract(payload, '$.damage_relations.half_damage_from') AS VARCHAR) AS half_damage_from,
+       CAST(json_extract(payload, '$.damage_relations.no_damage_from') AS VARCHAR) AS no_damage_from,
+       ingested_at, source_url
+FROM raw_types
+"""
+
+STG_PKMN_SETS_SQL = "SELECT ingested_at, source_url, payload FROM raw_sets"

@@ -202,3 +202,23 @@ def discover_months(fetch_log: DataFrame) -> DataFrame:
         .distinct()
         .orderBy(F.col("month").desc())
     )
+
+
+# Expected results as DuckDB SQL over fetch_log; compared with the functions above in tests.
+DISCOVER_MONTHS_SQL = """
+SELECT DISTINCT unnest(regexp_extract_all(body, 'href="([0-9]{4}-[0-9]{2})/"', 1)) AS month
+FROM fetch_log WHERE kind = 'listing' AND status = 200
+ORDER BY month DESC
+"""
+
+LIST_PAGE_ITEMS_SQL = """
+SELECT page_url, CAST(pos - 1 AS BIGINT) AS position,
+       json_extract_string(item, '$.name') AS name, json_extract_string(item, '$.url') AS item_url
+FROM (
+  SELECT url AS page_url, unnest(json_extract(body, '$.results[*]')) AS item,
+         unnest(range(1, CAST(json_array_length(body, '$.results') AS BIGINT) + 1)) AS pos
+  FROM fetch_log
+  WHERE kind = 'list_page' AND status = 200 AND json_valid(body)
+    AND json_type(body, '$.results') = 'ARRAY' AND json_array_length(body, '$.results') > 0
+)
+"""
