@@ -23,6 +23,16 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: str | Column, body) -> Column:
+    """Bind `value` once per row and evaluate `body(value)`.
+
+    Written as a one-element transform: the bound value (typically a parsed
+    document) is computed once, even where the optimizer copies the whole
+    expression, for example into a filter pushed below the projection.
+    """
+    return F.transform(F.array(_c(value)), body)[0]
+
+
 def parse_json(text: str | Column, schema: str) -> Column:
     """from_json with strict reading; a malformed text gives NULL (or NULL fields)."""
     return F.from_json(_c(text), schema, STRICT_JSON)
@@ -53,21 +63,21 @@ def object_fields(text: str | Column) -> Column:
 
 def strict_bigint(text: str | Column) -> Column:
     """JSON scalar text to bigint: NULL stays NULL, integer text casts, anything else fails the job."""
-    t = _c(text)
-    return (
-        F.when(t.isNull(), F.lit(None).cast("bigint"))
+    return let(
+        text,
+        lambda t: F.when(t.isNull(), F.lit(None).cast("bigint"))
         .when(t.rlike(r"^-?[0-9]+$"), t.cast("bigint"))
-        .otherwise(F.raise_error(F.concat(F.lit("not an integer: "), t)).cast("bigint"))
+        .otherwise(F.raise_error(F.concat(F.lit("not an integer: "), t)).cast("bigint")),
     )
 
 
 def strict_boolean(text: str | Column) -> Column:
     """JSON scalar text to boolean: NULL stays NULL, true/false cast, anything else fails."""
-    t = _c(text)
-    return (
-        F.when(t.isNull(), F.lit(None).cast("boolean"))
+    return let(
+        text,
+        lambda t: F.when(t.isNull(), F.lit(None).cast("boolean"))
         .when(t.isin("true", "false"), t == F.lit("true"))
-        .otherwise(F.raise_error(F.concat(F.lit("not a boolean: "), t)).cast("boolean"))
+        .otherwise(F.raise_error(F.concat(F.lit("not a boolean: "), t)).cast("boolean")),
     )
 
 
@@ -76,23 +86,28 @@ def dedup_map_entries(m: str | Column) -> Column:
 
     JSON objects may repeat a key; Spark's reader keeps every occurrence. The
     result is an array<struct<key,value>> in document order. The quadratic
-    merge only runs on maps that actually repeat a key. Pass a column that
-    is already computed (not an inline parse), so it is evaluated once.
+    merge only runs on maps that actually repeat a key. The map is bound
+    once, so an inline parse is evaluated once.
     """
-    mc = _c(m)
-    entries = F.map_entries(mc)
-    keys = F.map_keys(mc)
-    n = F.size(keys)
-    merged = F.filter(
-        F.transform(
-            entries,
-            lambda e, i: F.struct(
-                e["key"].alias("key"),
-                F.element_at(entries, (n - F.array_position(F.reverse(keys), e["key"]) + 1).cast("int"))["value"].alias("value"),
-                (F.array_position(keys, e["key"]) == i + 1).alias("_first"),
+
+    def merge(mc: Column) -> Column:
+        entries = F.map_entries(mc)
+        keys = F.map_keys(mc)
+        n = F.size(keys)
+        merged = F.filter(
+            F.transform(
+                entries,
+                lambda e, i: F.struct(
+                    e["key"].alias("key"),
+                    F.element_at(entries, (n - F.array_position(F.reverse(keys), e["key"]) + 1).cast("int"))[
+                        "value"
+                    ].alias("value"),
+                    (F.array_position(keys, e["key"]) == i + 1).alias("_first"),
+                ),
             ),
-        ),
-        lambda e: e["_first"],
-    )
-    merged = F.transform(merged, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
-    return F.when(F.size(F.array_distinct(keys)) == n, entries).otherwise(merged)
+            lambda e: e["_first"],
+        )
+        merged = F.transform(merged, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+        return F.when(F.size(F.array_distinct(keys)) == n, entries).otherwise(merged)
+
+    return let(m, merge)

@@ -239,3 +239,50 @@ def approx_distinct_teammates(spark, base):
 
 def approx_usage_quantiles(spark, base):
     return insights.approx_usage_quantiles(_wh(spark, base).stg_smogon_usage)
+
+
+# keyed upserts and streams
+def merge_latest_usage(spark, base):
+    from metagame.plans.current import merge_latest_usage as merge
+
+    return merge(read_table(spark, base, "raw_usage"), scratch_folder(spark, "current-usage"))
+
+
+def stream_latest_usage(spark, base):
+    """Drain the folder's raw_usage as a stream into a keyed current-usage table and return it."""
+    from metagame.sources.tables import stream_path
+    from metagame.sources.versioned import VersionedTable
+    from metagame.streaming.ingest import usage_stream
+
+    work = scratch_folder(spark, "usage-stream")
+    usage_stream(spark, stream_path(base, "raw_usage"), f"{work}/current", f"{work}/progress")
+    return VersionedTable(spark, f"{work}/current").read()
+
+
+def incremental_snapshot_ingest(spark, base):
+    """Drain the folder's fetch_log as a stream of landed responses; return the usage rows appended."""
+    from metagame.sources.tables import stream_path
+    from metagame.streaming.ingest import read_streamed, snapshot_stream
+
+    work = scratch_folder(spark, "snapshot-stream")
+    snapshot_stream(spark, stream_path(base, "fetch_log"), f"{work}/raw", f"{work}/progress")
+    return read_streamed(spark, f"{work}/raw", "raw_usage")
+
+
+# learned and graph analyses
+def usage_forecast(spark, base):
+    from metagame.plans.learned import usage_forecast as forecast
+
+    return forecast(_wh(spark, base).stg_smogon_usage)
+
+
+def teammate_archetypes(spark, base):
+    from metagame.plans.learned import teammate_archetypes as archetypes
+
+    return archetypes(_wh(spark, base).stg_smogon_teammates)
+
+
+def entity_moveset_similarity(spark, base):
+    from metagame.plans.learned import entity_moveset_similarity as similarity
+
+    return similarity(_wh(spark, base).fct_moveset)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metagame.functions.calendar import snapshot_month_from_url, snapshot_tier_from_url
-from metagame.functions.json import dedup_map_entries, is_valid_json, object_fields, parse_json
+from metagame.functions.json import dedup_map_entries, is_valid_json, let, object_fields, parse_json
 
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 
@@ -34,6 +34,40 @@ def _last_value(m: Column, key: str) -> Column:
     )
 
 
+def _judge_snapshot(top: Column) -> Column:
+    """struct(ok, entities) for a snapshot whose top-level object is `top` (NULL if not an object)."""
+
+    def with_top(t: Column) -> Column:
+        wrapped = parse_json(F.concat(F.lit("["), t["data"], F.lit("]")), "array<map<string,map<string,string>>>")
+        data = F.when(F.size(wrapped) == 1, wrapped.getItem(0))
+
+        def with_data(d: Column) -> Column:
+            entities = F.when(d.isNotNull(), dedup_map_entries(d)).when(
+                t.isNotNull() & ~_has_key(t, "data"), F.array().cast(_ENTITIES_TYPE)
+            )
+
+            def with_entities(es: Column) -> Column:
+                def bad(e: Column) -> Column:
+                    v = e["value"]
+                    return (
+                        v.isNull()
+                        | (_has_key(v, "usage") & _last_value(v, "usage").isNull())
+                        | (_has_key(v, "Teammates") & _last_value(v, "Teammates").isNull())
+                    )
+
+                ok = es.isNotNull() & ~F.exists(es, bad)
+                return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), es.alias("entities"))
+
+            return let(entities, with_entities)
+
+        return let(data, with_data)
+
+    return let(top, with_top)
+
+
+_ENTITIES_TYPE = "array<struct<key:string,value:map<string,string>>>"
+
+
 def judge_responses(fetch_log: DataFrame) -> DataFrame:
     """fetch_log plus `outcome` ('loaded', 'skipped', 'failed') and, for snapshots, `_entities`.
 
@@ -44,42 +78,18 @@ def judge_responses(fetch_log: DataFrame) -> DataFrame:
     valid JSON, failed otherwise (404 included). A repeated key keeps its
     last value and does not fail a document.
 
-    `_entities` is the document's data as array<struct<key, value:
-    map<string,string>>> in document order, repeated keys merged.
+    `_entities` (loaded snapshots only) is the document's data as
+    array<struct<key, value: map<string,string>>> in document order, with
+    repeated keys merged. Each body is parsed once per row.
     """
     is_snapshot = F.col("kind") == "snapshot"
-    top = F.when(is_snapshot & (F.col("status") == 200), object_fields("body"))
-    step1 = fetch_log.withColumn("_top", top)
-    has_data = _has_key(F.col("_top"), "data")
-    data_text = F.col("_top")["data"]
-    wrapped = parse_json(F.concat(F.lit("["), data_text, F.lit("]")), "array<map<string,map<string,string>>>")
-    step2 = step1.withColumns(
-        {
-            "_has_data": has_data,
-            "_data": F.when(F.size(wrapped) == 1, wrapped.getItem(0)),
-        }
-    )
-    step3 = step2.withColumn(
-        "_entities",
-        F.when(F.col("_data").isNotNull(), dedup_map_entries("_data")).when(
-            F.col("_top").isNotNull() & ~F.col("_has_data"), F.array()
-        ),
-    )
-
-    def bad_entity(e: Column) -> Column:
-        v = e["value"]
-        return (
-            v.isNull()
-            | (_has_key(v, "usage") & _last_value(v, "usage").isNull())
-            | (_has_key(v, "Teammates") & _last_value(v, "Teammates").isNull())
-        )
-
-    snapshot_ok = F.col("_entities").isNotNull() & ~F.exists("_entities", bad_entity)
     status = F.col("status")
+    snap = F.when(is_snapshot & (status == 200), _judge_snapshot(object_fields("body")))
+    judged = fetch_log.withColumn("_snap", snap)
     outcome = (
         F.when(
             is_snapshot,
-            F.when((status == 200) & snapshot_ok, LOADED).when(status == 404, SKIPPED).otherwise(FAILED),
+            F.when((status == 200) & F.col("_snap.ok"), LOADED).when(status == 404, SKIPPED).otherwise(FAILED),
         )
         .when(
             F.col("kind") == "listing",
@@ -88,10 +98,10 @@ def judge_responses(fetch_log: DataFrame) -> DataFrame:
         .when((status == 200) & is_valid_json("body"), LOADED)
         .otherwise(FAILED)
     )
-    return (
-        step3.withColumn("outcome", outcome)
-        .withColumn("_entities", F.when(F.col("outcome") == LOADED, F.col("_entities")))
-        .drop("_top", "_has_data", "_data")
+    return judged.select(
+        *fetch_log.columns,
+        outcome.alias("outcome"),
+        F.when(F.col("_snap.ok"), F.col("_snap.entities")).alias("_entities"),
     )
 
 

@@ -113,3 +113,11 @@ def replace_table(df: DataFrame, base: str, name: str) -> DataFrame:
     """Write a table in full, replacing earlier contents, and return its read-back."""
     df.write.mode("overwrite").parquet(table_path(base, name))
     return df.sparkSession.read.parquet(table_path(base, name))
+
+
+def stream_path(base: str, name: str) -> str:
+    """Path for the streaming file source: the table folder, or a glob matching a single-file table."""
+    path = table_path(base, name)
+    if os.path.isfile(path):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
