@@ -48,7 +48,7 @@ WITH RECURSIVE nodes AS (
   FROM nodes n LATERAL VIEW explode(n.node.evolves_to) kids AS child
 )
 SELECT chain_id, node.species.name AS species_name, parent_species, depth,
-       node.evolution_details[0].min_level AS min_level_text
+       get(node.evolution_details, 0).min_level AS min_level_text
 FROM nodes
 """
 
