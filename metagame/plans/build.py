@@ -44,7 +44,11 @@ def build_warehouse(wh: Warehouse, out_base: str, with_report: bool = True) -> D
     """
     spark = wh.spark
     publish_views(wh)
-    staged = wh.stg_smogon_usage.persist()
+    # Staged models feed several marts and most quality rules: keep them for
+    # the length of the build (spilling to disk if needed) instead of
+    # re-reading and re-deduplicating the raw tables for each consumer.
+    kept = [wh.model(name).persist() for name in Warehouse.STAGING]
+    staged = wh.stg_smogon_usage
     try:
         counts: dict[str, int] = {}
         for name in Warehouse.DIMENSIONS:
@@ -62,7 +66,8 @@ def build_warehouse(wh: Warehouse, out_base: str, with_report: bool = True) -> D
             report = quality.quality_report(built_models(wh, out_base), spark)
             _write(report, out_base, QUALITY_TABLE)
     finally:
-        staged.unpersist()
+        for df in kept:
+            df.unpersist()
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 

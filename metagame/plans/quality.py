@@ -77,12 +77,18 @@ RELATIONSHIPS = (
 _DETAIL = "model string, column_name string, value string, occurrences bigint"
 
 
-def rules(spark: SparkSession) -> DataFrame:
-    """All declared rules as (model, column_name, check, ord)."""
+def rule_list() -> list[tuple[str, str, str]]:
+    """All declared rules as (model, column_name, check), in declaration order."""
     rows = [(m, c, "not_null") for m, cs in NOT_NULL.items() for c in cs]
     rows += [(m, c, "unique") for m, cs in UNIQUE.items() for c in cs]
     rows += [(m, c, "accepted_values") for m, c, _ in ACCEPTED_VALUES]
     rows += [(m, c, "relationships") for m, c, _, _ in RELATIONSHIPS]
+    return rows
+
+
+def rules(spark: SparkSession) -> DataFrame:
+    """All declared rules as (model, column_name, check, ord)."""
+    rows = rule_list()
     return spark.createDataFrame(
         [(m, c, k, i) for i, (m, c, k) in enumerate(rows)],
         "model string, column_name string, check string, ord int",
@@ -141,26 +147,46 @@ def check_relationship(models, spark: SparkSession) -> DataFrame:
     return _union(parts, spark, _DETAIL)
 
 
-def quality_report(models, spark: SparkSession) -> DataFrame:
+def quality_report(models, spark: SparkSession, parallelism: int = 8) -> DataFrame:
     """One row per declared rule: (model, column_name, check, failures); 0 means pass.
 
-    not_null counts NULL rows; the other checks count distinct offending values.
+    not_null counts NULL rows; the other checks count distinct offending
+    values. Each model is checked by one aggregation (all its not-null and
+    accepted-value rules together), each unique rule set by one grouped
+    count and each relationship by one anti join. These small jobs are
+    submitted concurrently from a thread pool so the cluster runs them side
+    by side; only their counts (one number per rule) come back to the
+    driver.
     """
-    nn = check_not_null(models).withColumn("check", F.lit("not_null"))
-    detail = (
-        check_unique(models, spark).withColumn("check", F.lit("unique"))
-        .unionByName(check_accepted_values(models, spark).withColumn("check", F.lit("accepted_values")))
-        .unionByName(check_relationship(models, spark).withColumn("check", F.lit("relationships")))
-        .groupBy("model", "column_name", "check")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-    )
-    found = nn.select("model", "column_name", "check", "failures").unionByName(detail)
-    return (
-        rules(spark)
-        .join(found, ["model", "column_name", "check"], "left")
-        .select(
-            "model", "column_name", "check", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"), "ord"
-        )
-        .orderBy("ord")
-        .drop("ord")
-    )
+    from concurrent.futures import ThreadPoolExecutor
+
+    accepted_by_model: dict[str, list] = {}
+    for m, c, vals in ACCEPTED_VALUES:
+        accepted_by_model.setdefault(m, []).append((c, vals))
+
+    def per_model(m: str) -> dict:
+        df = models(m)
+        aggs = [F.count_if(F.col(c).isNull()).alias(f"not_null|{c}") for c in NOT_NULL.get(m, ())]
+        for c, vals in accepted_by_model.get(m, []):
+            col = F.col(c)
+            aggs.append(F.count_distinct(F.when(col.isNotNull() & ~col.isin(list(vals)), col)).alias(f"accepted_values|{c}"))
+        row = df.agg(*aggs).first().asDict()
+        return {(m, k.split("|")[1], k.split("|")[0]): v for k, v in row.items()}
+
+    def per_unique(m: str) -> dict:
+        found = repeated_values(models(m), UNIQUE[m]).groupBy("column_name").count().collect()
+        return {(m, r["column_name"], "unique"): r["count"] for r in found}
+
+    def per_relationship(rule) -> dict:
+        child, fk, parent, pk = rule
+        return {(child, fk, "relationships"): orphan_keys(models(child), fk, models(parent), pk).count()}
+
+    jobs = [(per_model, m) for m in dict.fromkeys(list(NOT_NULL) + list(accepted_by_model))]
+    jobs += [(per_unique, m) for m in UNIQUE]
+    jobs += [(per_relationship, r) for r in RELATIONSHIPS]
+    failures: dict = {}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for part in pool.map(lambda job: job[0](job[1]), jobs):
+            failures.update(part)
+    rows = [(m, c, k, int(failures.get((m, c, k), 0))) for m, c, k in rule_list()]
+    return spark.createDataFrame(rows, "model string, column_name string, check string, failures bigint")
