@@ -215,6 +215,10 @@ def teammate_rate_trends(spark, base):
     return insights.teammate_rate_trends(_wh(spark, base).stg_smogon_teammates)
 
 
+def usage_concentration(spark, base):
+    return insights.usage_concentration(_wh(spark, base).stg_smogon_usage)
+
+
 def snapshot_reload_audit(spark, base):
     wh = _wh(spark, base)
     return insights.snapshot_reload_audit(wh.raw("raw_movesets"), wh.raw("raw_usage"))

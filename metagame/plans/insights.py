@@ -237,6 +237,34 @@ def approx_usage_quantiles(stg_usage: DataFrame, accuracy: int = 10000) -> DataF
     ).select("tier", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
+def usage_concentration(stg_usage: DataFrame, top: int = 10) -> DataFrame:
+    """How concentrated each tier's usage is per month.
+
+    hhi = sum of squared usage shares (1 / entities when usage is even, 1
+    when one entity takes all); top_share = share of the `top` entities
+    with the most usage (ties by name). Snapshots with no usage give NULLs.
+    """
+    from metagame.operators.rows import top_k_per_group
+
+    totals = stg_usage.groupBy("tier", "month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("entities"),
+        F.sum("usage_pct").alias("total_usage"),
+        F.sum(F.col("usage_pct") * F.col("usage_pct")).alias("_sq"),
+    )
+    leaders = top_k_per_group(
+        stg_usage, ["tier", "month"], [F.col("usage_pct").desc(), F.col("pokemon_name").asc()], top
+    ).groupBy("tier", "month").agg(F.sum("usage_pct").alias("_top"))
+    share = F.when(F.col("total_usage") > 0, F.col("_top") / F.col("total_usage"))
+    return totals.join(leaders, ["tier", "month"], "left").select(
+        "tier",
+        "month",
+        "entities",
+        "total_usage",
+        F.when(F.col("total_usage") > 0, F.col("_sq") / (F.col("total_usage") * F.col("total_usage"))).alias("hhi"),
+        share.alias("top_share"),
+    )
+
+
 # Expected results as DuckDB SQL over the raw tables; compared with the analyses in tests.
 _STG = """
 WITH stg AS (
@@ -325,3 +353,11 @@ combos AS (
 SELECT tier, month, type_name, CAST(count(DISTINCT pokemon_name) AS BIGINT) AS entities, sum(usage_pct) AS usage_share
 FROM combos GROUP BY tier, month, type_name
 """
+
+USAGE_CONCENTRATION_SQL = _STG + """
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY tier, month ORDER BY usage_pct DESC, pokemon_name) AS pos FROM stg)
+SELECT tier, month, CAST(count(*) AS BIGINT) AS entities, sum(usage_pct) AS total_usage,
+       CASE WHEN sum(usage_pct) > 0 THEN sum(usage_pct * usage_pct) / (sum(usage_pct) * sum(usage_pct)) END AS hhi,
+       CASE WHEN sum(usage_pct) > 0 THEN sum(usage_pct) FILTER (WHERE pos <= 10) / sum(usage_pct) END AS top_share
+FROM ranked GROUP BY tier, month
+"""

@@ -121,3 +121,36 @@ def stream_path(base: str, name: str) -> str:
     if os.path.isfile(path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
+
+
+def load_ndjson(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Newline-delimited JSON rows of a raw table, against its declared schema.
+
+    Reading fails on a malformed line, and on a missing value in any column
+    (every raw column is required), instead of loading a partial table.
+    """
+    from pyspark.sql import functions as F
+
+    schema = RAW_SCHEMAS[name]
+    rows = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return rows.select(
+        *[
+            F.coalesce(F.col(f.name), F.raise_error(F.lit(f"{name}.{f.name} is required")).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def land_documents(spark: SparkSession, path: str, run_ts) -> DataFrame:
+    """Wrap each JSON document file under `path`, unchanged, as (ingested_at, source_url, payload).
+
+    One row per file, read whole; `source_url` is the file's path and
+    `ingested_at` the run's timestamp (passed in, so reruns are reproducible).
+    """
+    from pyspark.sql import functions as F
+
+    return spark.read.text(path, wholetext=True).select(
+        F.lit(run_ts).cast("timestamp").alias("ingested_at"),
+        F.col("_metadata.file_path").alias("source_url"),
+        F.col("value").alias("payload"),
+    )
