@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metagame.functions.json import parse_json
+from metagame.functions.json import dedup_map_entries, parse_json
 from metagame.operators.rows import previous_observation
 from metagame.plans.marts import move_slug
 from metagame.plans.warehouse import Warehouse
@@ -140,28 +140,29 @@ def snapshot_reload_audit(raw_movesets: DataFrame, raw_usage: DataFrame) -> Data
     )
 
 
-_SNAPSHOT_MATES = "struct<data:map<string,struct<Teammates:map<string,double>>>>"
+_SNAPSHOT_MATES = "struct<data:map<string,struct<Teammates:map<string,string>>>>"
 
 
 def snapshot_row_agreement(raw_movesets: DataFrame, raw_usage: DataFrame, raw_teammates: DataFrame) -> DataFrame:
     """Compare each loaded document with the usage and edge rows of the same load.
 
     Documents are measured where they sit (distinct entity keys, distinct
-    entity-teammate pairs) and only the counts are shuffled; replayed copies
-    of a load are identical, so any copy's counts stand for the load.
+    entity-teammate pairs, a repeated entity keeping its last value as the
+    ingest does) and only the counts are shuffled; replayed copies of a
+    load are identical, so any copy's counts stand for the load.
     """
     doc = parse_json("payload", _SNAPSHOT_MATES)["data"]
-    measured = raw_movesets.select("ingested_at", "tier", "month", doc.alias("data")).select(
+    parsed = raw_movesets.select("ingested_at", "tier", "month", dedup_map_entries(doc).alias("ents"))
+    measured = parsed.select(
         "ingested_at", "tier", "month",
-        F.coalesce(F.size(F.array_distinct(F.map_keys("data"))), F.lit(0)).alias("payload_entities"),
+        F.coalesce(F.size("ents"), F.lit(0)).alias("payload_entities"),
         F.coalesce(
-            F.size(F.array_distinct(F.flatten(F.transform(
-                F.map_entries("data"),
-                lambda e: F.transform(
-                    F.coalesce(F.map_keys(e["value"]["Teammates"]), F.array().cast("array<string>")),
-                    lambda t: F.struct(e["key"].alias("a"), t.alias("b")),
+            F.size(F.flatten(F.transform(
+                "ents",
+                lambda e: F.array_distinct(
+                    F.coalesce(F.map_keys(e["value"]["Teammates"]), F.array().cast("array<string>"))
                 ),
-            )))),
+            ))),
             F.lit(0),
         ).alias("payload_edges"),
     )
