@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metagame.functions.calendar import tier_format, tier_generation
 from metagame.plans.warehouse import Warehouse
 
 
@@ -38,9 +39,11 @@ def leader(wh: Warehouse, tier: str, month: str) -> DataFrame:
     """One row (pokemon_name, usage_pct): the best-ranked usage fact of a tier and month.
 
     Ties on rank go to the smaller name. Empty when the snapshot has no usage.
+    Usage facts are the staged usage rows, repeated once per catalog match,
+    so the staged rows give the same leader without the catalog lookup.
     """
     return (
-        wh.fct_usage.where((F.col("tier") == tier) & (F.col("month") == month))
+        wh.stg_smogon_usage.where((F.col("tier") == tier) & (F.col("month") == month))
         .orderBy(F.col("rank").asc(), F.col("pokemon_name").asc())
         .limit(1)
         .select("pokemon_name", "usage_pct")
@@ -73,6 +76,18 @@ def moveset_analysis(
     )
 
 
+def _edges(wh: Warehouse, tier: str, month: str) -> DataFrame:
+    """Teammate pairs of one snapshot as (pokemon_name, teammate_name, co_occurrence_rate).
+
+    int_teammate_pairs has exactly one row per staged edge (its joins hit at
+    most one usage row per end) and copies the weight, so the staged edges
+    serve directly and the two enrichment joins are skipped.
+    """
+    return wh.stg_smogon_teammates.where((F.col("tier") == tier) & (F.col("month") == month)).select(
+        "pokemon_name", "teammate_name", F.col("usage_rate").alias("co_occurrence_rate")
+    )
+
+
 def top_team(wh: Warehouse, tier: str = "gen9ou", month: str = "2026-03", partners: int = 5) -> DataFrame:
     """Slot 1: the leader with its usage; slots 2..: its strongest teammates by weight.
 
@@ -85,9 +100,7 @@ def top_team(wh: Warehouse, tier: str = "gen9ou", month: str = "2026-03", partne
         "usage_pct",
         F.lit(None).cast("double").alias("co_occurrence_with_lead"),
     )
-    edges = wh.int_teammate_pairs.where((F.col("tier") == tier) & (F.col("month") == month)).join(
-        lead.select("pokemon_name"), "pokemon_name", "left_semi"
-    )
+    edges = _edges(wh, tier, month).join(lead.select("pokemon_name"), "pokemon_name", "left_semi")
     best = edges.orderBy(F.col("co_occurrence_rate").desc(), F.col("teammate_name").asc()).limit(partners)
     numbered = best.select(
         (F.row_number().over(Window.orderBy(F.col("co_occurrence_rate").desc(), F.col("teammate_name").asc())) + 1)
@@ -148,8 +161,14 @@ def cross_gen_comparison(
     `gen_details` lists (generation, best_rank, avg_usage_pct rounded to 3
     decimals, halves away from zero) by generation.
     """
-    tiers = wh.dim_tiers.where(F.col("tier_name") == tier_name).select("tier_key", "generation")
-    top = wh.fct_usage.where(F.col("rank") <= max_rank).join(tiers, "tier_key", "inner")
+    # Usage facts repeat a staged row once per catalog match, which changes
+    # neither minimum, mean nor distinct generations, and every staged tier
+    # is in the tier dimension: the staged rows with the parsed tier serve.
+    top = (
+        wh.stg_smogon_usage.where(F.col("rank") <= max_rank)
+        .withColumns({"generation": tier_generation("tier"), "tier_name": tier_format("tier")})
+        .where(F.col("tier_name") == tier_name)
+    )
     per_gen = top.groupBy("pokemon_name", "tier", "generation").agg(
         F.min("rank").alias("best_rank"), F.avg("usage_pct").alias("mean_usage")
     )
@@ -181,11 +200,7 @@ def greedy_team_builder(wh: Warehouse, tier: str = "gen9ou", month: str = "2026-
     from metagame.session import checkpoint_dir
 
     checkpoint_dir(wh.spark)
-    edges = (
-        wh.int_teammate_pairs.where((F.col("tier") == tier) & (F.col("month") == month))
-        .select("pokemon_name", "teammate_name", "co_occurrence_rate")
-        .persist()
-    )
+    edges = _edges(wh, tier, month).persist()
     team = leader(wh, tier, month).select(
         F.lit(1).cast("bigint").alias("slot"), "pokemon_name", F.lit(None).cast("double").alias("score")
     ).checkpoint()
@@ -252,3 +267,29 @@ UNION ALL
 SELECT CAST(1 + row_number() OVER (ORDER BY usage_rate DESC, teammate_name) AS BIGINT), teammate_name,
        CAST(NULL AS DOUBLE), usage_rate FROM mates
 """
+
+# Means are rounded from their shortest decimal text, halves away from zero.
+CROSS_GEN_COMPARISON_SQL = """
+WITH stg AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pokemon_name, tier, month ORDER BY ingested_at DESC) AS rn
+                 FROM raw_usage) WHERE rn = 1
+),
+dp AS (SELECT json_extract_string(payload, '$.name') AS name FROM raw_pokemon),
+fct AS (SELECT s.* FROM stg s LEFT JOIN dp ON lower(s.pokemon_name) = lower(dp.name)),
+top AS (
+  SELECT pokemon_name, tier, CAST(nullif(regexp_extract(tier, 'gen([0-9]+)(.*)', 1), '') AS BIGINT) AS generation,
+         rank, usage_pct
+  FROM fct WHERE rank <= 20 AND nullif(regexp_extract(tier, 'gen([0-9]+)(.*)', 2), '') = 'ou'
+),
+per_gen AS (
+  SELECT pokemon_name, tier, generation, min(rank) AS best_rank, avg(usage_pct) AS mean_usage
+  FROM top GROUP BY pokemon_name, tier, generation
+)
+SELECT pokemon_name, CAST(count(DISTINCT generation) AS BIGINT) AS gens_in_top_20,
+       list({'generation': generation, 'best_rank': best_rank,
+             'avg_usage_pct': CAST(round(CAST(CAST(mean_usage AS VARCHAR) AS DECIMAL(38, 18)), 3) AS DOUBLE)}
+            ORDER BY generation, best_rank) AS gen_details
+FROM per_gen GROUP BY pokemon_name
+HAVING count(DISTINCT generation) >= 2
+ORDER BY gens_in_top_20 DESC, pokemon_name LIMIT 20
+"""
