@@ -7,6 +7,7 @@ parsed but not deduplicated, so a reloaded catalog document shows up twice
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +50,41 @@ def stg_smogon_teammates(raw_teammates: DataFrame) -> DataFrame:
     )
 
 
+def _newest_documents(raw_movesets: DataFrame) -> DataFrame:
+    """The newest row of each (tier, month) without moving the documents through a shuffle.
+
+    Only the keys travel: the newest (file, row) of each snapshot is chosen
+    by a small aggregation and the documents are kept with a semi join on
+    that row identity (broadcast while the key table is small, a sort-merge
+    join beyond). Copies of a load tie on ingested_at and exactly one of
+    them is kept. DataFrames not read from files take the window form.
+    """
+    try:
+        ids = raw_movesets.select(
+            "tier",
+            "month",
+            "ingested_at",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.row_index").alias("_row"),
+        )
+    except AnalysisException:
+        return latest_per_key(raw_movesets, ["tier", "month"], "ingested_at")
+    chosen = ids.groupBy("tier", "month").agg(
+        F.max_by(F.struct("_file", "_row"), F.struct("ingested_at", "_file", "_row")).alias("_id")
+    ).select("_id._file", "_id._row")
+    located = raw_movesets.withColumns(
+        {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    )
+    return located.join(chosen, ["_file", "_row"], "left_semi").drop("_file", "_row")
+
+
 def stg_smogon_movesets(raw_movesets: DataFrame) -> DataFrame:
     """Newest whole document of each (tier, month), keyed by `moveset_file_id`.
 
     The document is replaced as a whole, so entities and moves that only an
     older load had disappear.
     """
-    latest = latest_per_key(raw_movesets, ["tier", "month"], "ingested_at")
+    latest = _newest_documents(raw_movesets)
     return latest.select(
         surrogate_key("tier", "month").alias("moveset_file_id"),
         "tier",
