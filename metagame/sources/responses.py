@@ -232,3 +232,29 @@ FROM (
     AND json_type(body, '$.results') = 'ARRAY' AND json_array_length(body, '$.results') > 0
 )
 """
+
+CLASSIFY_RESPONSES_SQL = """
+SELECT fetch_id, kind, url, status,
+  CASE
+    WHEN kind = 'snapshot' THEN
+      CASE
+        WHEN status = 200 AND coalesce(json_valid(body), false) THEN
+          CASE
+            WHEN json_type(body) <> 'OBJECT' THEN 'failed'
+            WHEN json_type(body, '$.data') IS NULL THEN 'loaded'
+            WHEN json_type(body, '$.data') <> 'OBJECT' THEN 'failed'
+            WHEN coalesce(list_bool_and(list_transform(json_keys(body, '$.data'), lambda k:
+                   json_type(json_extract(json_extract(body, '$.data'), '$."' || k || '"')) = 'OBJECT'
+                   AND coalesce(json_type(json_extract(json_extract(body, '$.data'), '$."' || k || '"'), '$.usage'), '') <> 'NULL'
+                   AND coalesce(json_type(json_extract(json_extract(body, '$.data'), '$."' || k || '"'), '$.Teammates'), '') <> 'NULL'
+                 )), true) THEN 'loaded'
+            ELSE 'failed'
+          END
+        WHEN status = 404 THEN 'skipped'
+        ELSE 'failed'
+      END
+    WHEN kind = 'listing' THEN CASE WHEN status = 200 AND body IS NOT NULL THEN 'loaded' ELSE 'failed' END
+    ELSE CASE WHEN status = 200 AND coalesce(json_valid(body), false) THEN 'loaded' ELSE 'failed' END
+  END AS outcome
+FROM fetch_log
+"""
