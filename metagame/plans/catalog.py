@@ -73,3 +73,22 @@ def evolution_chain_walk(spark: SparkSession, raw_evolutions: DataFrame) -> Data
         .otherwise(strict_bigint("min_level_text"))
         .alias("min_level"),
     )
+
+
+# Expected result as DuckDB SQL over the catalog tables (loads of one id never tie on ingested_at here).
+DEDUP_CATALOG_LATEST_SQL = """
+WITH all_loads AS (
+  SELECT 'raw_pokemon' AS catalog, * FROM raw_pokemon
+  UNION ALL SELECT 'raw_moves', * FROM raw_moves
+  UNION ALL SELECT 'raw_types', * FROM raw_types
+  UNION ALL SELECT 'raw_abilities', * FROM raw_abilities
+  UNION ALL SELECT 'raw_evolutions', * FROM raw_evolutions
+),
+keyed AS (
+  SELECT catalog, CAST(json_extract_string(payload, '$.id') AS BIGINT) AS id, ingested_at, source_url, payload
+  FROM all_loads
+)
+SELECT catalog, id, ingested_at, source_url, payload FROM (
+  SELECT *, row_number() OVER (PARTITION BY catalog, id ORDER BY ingested_at DESC) AS rn FROM keyed WHERE id IS NOT NULL)
+WHERE rn = 1
+"""

@@ -258,3 +258,11 @@ SELECT fetch_id, kind, url, status,
   END AS outcome
 FROM fetch_log
 """
+
+KEEP_SNAPSHOT_SQL = """
+WITH judged AS (""" + CLASSIFY_RESPONSES_SQL + """)
+SELECT f.fetched_at AS ingested_at, regexp_extract(f.url, '/chaos/([^/]*)-[^/-]*\\.json$', 1) AS tier,
+       regexp_extract(f.url, '/([^/]*)/chaos/[^/]*$', 1) AS month, f.url AS source_url, f.body AS payload
+FROM fetch_log f JOIN judged j ON j.fetch_id = f.fetch_id
+WHERE f.kind = 'snapshot' AND j.outcome = 'loaded'
+"""
