@@ -103,6 +103,9 @@ def teammate_archetypes(stg_teammates: DataFrame, iterations: int = 5) -> DataFr
         .where(F.col("a") != F.col("b"))
         .groupBy("tier", "month", "a", "b")
         .agg(F.sum("w").alias("w"))
+        # partitioned once by the end that is looked up every round, so the
+        # per-round join only moves the labels (one row per entity)
+        .repartition("tier", "month", "b")
         .persist()
     )
     labels = undirected.select("tier", "month", F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
