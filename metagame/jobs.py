@@ -103,7 +103,7 @@ def classify_responses(spark, base):
 
 
 def _loaded(spark, base):
-    return responses.loaded_snapshots(responses.judge_responses(_fetch_log(spark, base)))
+    return responses.loaded_snapshots(responses.assess_responses(_fetch_log(spark, base)))
 
 
 def parse_usage(spark, base):

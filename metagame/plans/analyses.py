@@ -1,7 +1,7 @@
 """Analyses over the marts: trends, movesets, team cores, type coverage, cross-generation.
 
 Ties in every ordering are broken by names (then month) so that results are
-deterministic. Parameters default to the values the original queries used.
+deterministic. Parameters default to the tier and month of the current format.
 """
 
 from __future__ import annotations

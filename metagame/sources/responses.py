@@ -1,8 +1,8 @@
-"""Landed HTTP responses: judge each one, and flatten good snapshot documents.
+"""Landed HTTP responses: assess each one, and flatten good snapshot documents.
 
 The ingest does not download anything itself; it reads a log of landed
 responses (fetch_id, fetched_at, kind, url, status, body). Every response is
-judged on its own, so one bad document never stops the rest.
+assessed on its own, so one bad document never stops the rest.
 
 A snapshot document is one (tier, month) of statistics:
 {"info": {...}, "data": {NAME: {"usage": f, "Raw count": n,
@@ -34,7 +34,7 @@ def _last_value(m: Column, key: str) -> Column:
     )
 
 
-def _judge_snapshot(top: Column) -> Column:
+def _assess_snapshot(top: Column) -> Column:
     """struct(ok, entities) for a snapshot whose top-level object is `top` (NULL if not an object)."""
 
     def with_top(t: Column) -> Column:
@@ -68,7 +68,7 @@ def _judge_snapshot(top: Column) -> Column:
 _ENTITIES_TYPE = "array<struct<key:string,value:map<string,string>>>"
 
 
-def judge_responses(fetch_log: DataFrame) -> DataFrame:
+def assess_responses(fetch_log: DataFrame) -> DataFrame:
     """fetch_log plus `outcome` ('loaded', 'skipped', 'failed') and, for snapshots, `_entities`.
 
     Snapshots: loaded when status is 200 and the body is one JSON object
@@ -84,8 +84,8 @@ def judge_responses(fetch_log: DataFrame) -> DataFrame:
     """
     is_snapshot = F.col("kind") == "snapshot"
     status = F.col("status")
-    snap = F.when(is_snapshot & (status == 200), _judge_snapshot(object_fields("body")))
-    judged = fetch_log.withColumn("_snap", snap)
+    snap = F.when(is_snapshot & (status == 200), _assess_snapshot(object_fields("body")))
+    assessed = fetch_log.withColumn("_snap", snap)
     outcome = (
         F.when(
             is_snapshot,
@@ -98,7 +98,7 @@ def judge_responses(fetch_log: DataFrame) -> DataFrame:
         .when((status == 200) & is_valid_json("body"), LOADED)
         .otherwise(FAILED)
     )
-    return judged.select(
+    return assessed.select(
         *fetch_log.columns,
         outcome.alias("outcome"),
         F.when(F.col("_snap.ok"), F.col("_snap.entities")).alias("_entities"),
@@ -107,12 +107,12 @@ def judge_responses(fetch_log: DataFrame) -> DataFrame:
 
 def classify_responses(fetch_log: DataFrame) -> DataFrame:
     """One row per response with its outcome."""
-    return judge_responses(fetch_log).select("fetch_id", "kind", "url", "status", "outcome")
+    return assess_responses(fetch_log).select("fetch_id", "kind", "url", "status", "outcome")
 
 
-def loaded_snapshots(judged: DataFrame) -> DataFrame:
+def loaded_snapshots(assessed: DataFrame) -> DataFrame:
     """Loaded snapshot responses with tier and month from the url and the parsed entities."""
-    return judged.where((F.col("kind") == "snapshot") & (F.col("outcome") == LOADED)).select(
+    return assessed.where((F.col("kind") == "snapshot") & (F.col("outcome") == LOADED)).select(
         F.col("fetched_at").alias("ingested_at"),
         snapshot_tier_from_url("url").alias("tier"),
         snapshot_month_from_url("url").alias("month"),
@@ -260,9 +260,9 @@ FROM fetch_log
 """
 
 KEEP_SNAPSHOT_SQL = """
-WITH judged AS (""" + CLASSIFY_RESPONSES_SQL + """)
+WITH assessed AS (""" + CLASSIFY_RESPONSES_SQL + """)
 SELECT f.fetched_at AS ingested_at, regexp_extract(f.url, '/chaos/([^/]*)-[^/-]*\\.json$', 1) AS tier,
        regexp_extract(f.url, '/([^/]*)/chaos/[^/]*$', 1) AS month, f.url AS source_url, f.body AS payload
-FROM fetch_log f JOIN judged j ON j.fetch_id = f.fetch_id
+FROM fetch_log f JOIN assessed j ON j.fetch_id = f.fetch_id
 WHERE f.kind = 'snapshot' AND j.outcome = 'loaded'
 """

@@ -24,7 +24,7 @@ def is_obj(v):
     return isinstance(v, tuple) and len(v) == 2 and v[0] == "obj"
 
 
-def judge_snapshot(status, body):
+def assess_snapshot(status, body):
     if status == 404:
         return "skipped"
     if status != 200 or body is None:

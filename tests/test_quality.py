@@ -24,7 +24,7 @@ def _report(wh):
 
 
 def test_seeded_faults(spark):
-    docs = R.loaded_snapshots(R.judge_responses(worked_example_log(spark)))
+    docs = R.loaded_snapshots(R.assess_responses(worked_example_log(spark)))
     extra = R.keep_snapshot(docs).withColumn("tier", F.lit("genXou")).withColumn("month", F.lit("2099-01"))
     tables = {
         "raw_usage": R.parse_usage(docs),
@@ -53,7 +53,7 @@ def test_seeded_faults(spark):
 
 def test_real_tables(spark, data_dir):
     report = _report(Warehouse(spark, os.path.join(data_dir, "sf0.01")))
-    # reloaded catalog entities break id uniqueness, as the reference warehouse reports too
+    # reloaded catalog entities break id uniqueness, and the rule reports it
     assert report[("stg_pokeapi_pokemon", "pokemon_id", "unique")] > 0
     assert report[("stg_smogon_usage", "usage_id", "unique")] == 0
     assert report[("fct_usage", "tier_key", "relationships")] == 0

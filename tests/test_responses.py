@@ -1,4 +1,4 @@
-"""Judging landed responses and flattening snapshot documents, checked against plain Python."""
+"""Assessing landed responses and flattening snapshot documents, checked against plain Python."""
 
 import datetime as dt
 import os
@@ -52,7 +52,7 @@ def test_outcomes(spark):
 def test_repeated_key_keeps_first_position_last_value(spark):
     body = '{"data":{"B":{"usage":0.1},"A":{"usage":0.2},"B":{"usage":0.3,"Raw count":7},"C":{"usage":0.2}}}'
     log = spark.createDataFrame([(1, T, "snapshot", URL, 200, body)], RAW_SCHEMAS["fetch_log"])
-    got = [(r.pokemon_name, r.usage_pct, r.rank, r.raw_count) for r in R.parse_usage(R.loaded_snapshots(R.judge_responses(log))).orderBy("rank").collect()]
+    got = [(r.pokemon_name, r.usage_pct, r.rank, r.raw_count) for r in R.parse_usage(R.loaded_snapshots(R.assess_responses(log))).orderBy("rank").collect()]
     assert got == [("B", 0.3, 1, 7), ("A", 0.2, 2, 0), ("C", 0.2, 3, 0)]
     assert got == brute.usage_rows(body)
 
@@ -61,12 +61,12 @@ def test_repeated_key_keeps_first_position_last_value(spark):
 def test_against_plain_python(spark, data_dir, folder):
     log = read_table(spark, os.path.join(data_dir, folder), "fetch_log").where("kind = 'snapshot'")
     rows = log.collect()
-    judged = {r.fetch_id: r.outcome for r in R.classify_responses(log).collect()}
-    assert judged == {r.fetch_id: brute.judge_snapshot(r.status, r.body) for r in rows}
-    docs = R.loaded_snapshots(R.judge_responses(log))
+    assessed = {r.fetch_id: r.outcome for r in R.classify_responses(log).collect()}
+    assert assessed == {r.fetch_id: brute.assess_snapshot(r.status, r.body) for r in rows}
+    docs = R.loaded_snapshots(R.assess_responses(log))
     want_usage, want_edges = [], []
     for r in rows:
-        if judged[r.fetch_id] == "loaded":
+        if assessed[r.fetch_id] == "loaded":
             want_usage += [(r.url, *x) for x in brute.usage_rows(r.body)]
             want_edges += [(r.url, *x) for x in brute.teammate_rows(r.body)]
     usage = R.parse_usage(docs.withColumnRenamed("source_url", "u")).join(
@@ -84,5 +84,5 @@ def test_url_parts(spark):
         [(1, T, "snapshot", "https://stats.example.org/2019-10/chaos/gen7cup12-1630.json", 200, '{"data":{}}')],
         RAW_SCHEMAS["fetch_log"],
     )
-    r = R.loaded_snapshots(R.judge_responses(log)).collect()[0]
+    r = R.loaded_snapshots(R.assess_responses(log)).collect()[0]
     assert (r.tier, r.month) == ("gen7cup12", "2019-10")

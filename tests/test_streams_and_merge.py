@@ -30,7 +30,7 @@ def test_snapshot_stream_restart(spark, data_dir):
     parts[2].coalesce(1).write.parquet(os.path.join(landing, "part2"))
     snapshot_stream(spark, glob, os.path.join(work, "raw"), os.path.join(work, "progress"), files_per_batch=1)
     snapshot_stream(spark, glob, os.path.join(work, "raw"), os.path.join(work, "progress"), files_per_batch=1)
-    docs = R.loaded_snapshots(R.judge_responses(log))
+    docs = R.loaded_snapshots(R.assess_responses(log))
     for table, want in [
         ("raw_usage", R.parse_usage(docs)),
         ("raw_teammates", R.parse_teammates(docs)),

@@ -10,7 +10,7 @@ from tests.fixtures import envelope, move_doc, pokemon_doc, type_doc, worked_exa
 
 @pytest.fixture(scope="module")
 def wh(spark):
-    docs = R.loaded_snapshots(R.judge_responses(worked_example_log(spark)))
+    docs = R.loaded_snapshots(R.assess_responses(worked_example_log(spark)))
     tables = {
         "raw_usage": R.parse_usage(docs),
         "raw_teammates": R.parse_teammates(docs),
