@@ -60,6 +60,6 @@ def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFr
     return (
         child.where(F.col(fk).isNotNull())
         .join(keys, fk, "left_anti")
-        .groupBy(F.col(fk).alias("value"))
+        .groupBy(F.col(fk).cast("string").alias("value"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
     )
