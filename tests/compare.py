@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.12g}")
+        return float(f"{v:.10g}")
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
