@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metagame.functions.calendar import tier_format, tier_generation
+from metagame.plans.marts import FCT_MOVESET_SQL
 from metagame.plans.warehouse import Warehouse
 
 
@@ -293,3 +294,24 @@ FROM per_gen GROUP BY pokemon_name
 HAVING count(DISTINCT generation) >= 2
 ORDER BY gens_in_top_20 DESC, pokemon_name LIMIT 20
 """
+
+MOVESET_ANALYSIS_SQL = """
+WITH fm AS (""" + FCT_MOVESET_SQL + """),
+stg AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pokemon_name, tier, month ORDER BY ingested_at DESC) AS rn
+                 FROM raw_usage) WHERE rn = 1
+),
+lead AS (SELECT pokemon_name FROM stg WHERE tier = 'gen9ou' AND month = '2026-03' ORDER BY rank, pokemon_name LIMIT 1),
+dm AS (
+  SELECT md5(CAST(CAST(json_extract_string(payload, '$.id') AS BIGINT) AS VARCHAR)) AS move_key,
+         json_extract_string(payload, '$.type.name') AS move_type,
+         json_extract_string(payload, '$.damage_class.name') AS damage_class,
+         CAST(json_extract_string(payload, '$.power') AS BIGINT) AS power,
+         CAST(json_extract_string(payload, '$.accuracy') AS BIGINT) AS accuracy
+  FROM raw_moves
+)
+SELECT f.move_name, f.move_usage_pct, dm.move_type, dm.damage_class, dm.power, dm.accuracy
+FROM fm f LEFT JOIN dm ON dm.move_key = f.move_key
+WHERE f.tier = 'gen9ou' AND f.month = '2026-03' AND f.pokemon_name = (SELECT pokemon_name FROM lead)
+ORDER BY f.move_usage_pct DESC, f.move_name LIMIT 10
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metagame.functions.json import dedup_map_entries, parse_json
 from metagame.operators.rows import previous_observation
-from metagame.plans.marts import move_slug
+from metagame.plans.marts import FCT_MOVESET_SQL, FCT_USAGE_SQL, move_slug
 from metagame.plans.warehouse import Warehouse
 
 
@@ -362,3 +362,45 @@ SELECT tier, month, CAST(count(*) AS BIGINT) AS entities, sum(usage_pct) AS tota
        CASE WHEN sum(usage_pct) > 0 THEN sum(usage_pct) FILTER (WHERE pos <= 10) / sum(usage_pct) END AS top_share
 FROM ranked GROUP BY tier, month
 """
+
+_DIM_MOVES = """
+dm AS (
+  SELECT md5(CAST(CAST(json_extract_string(payload, '$.id') AS BIGINT) AS VARCHAR)) AS move_key,
+         json_extract_string(payload, '$.type.name') AS move_type
+  FROM raw_moves
+)
+"""
+
+MOVE_TYPE_USAGE_SQL = "WITH fct AS (" + FCT_MOVESET_SQL + "), " + _DIM_MOVES + """
+SELECT tier, month, move_type, CAST(count(DISTINCT move_name) AS BIGINT) AS moves,
+       CAST(count(DISTINCT pokemon_name) AS BIGINT) AS entities, sum(move_usage_pct) AS total_move_usage
+FROM (SELECT DISTINCT f.tier, f.month, f.pokemon_name, f.move_name, f.move_usage_pct, dm.move_type
+      FROM fct f JOIN dm ON dm.move_key = f.move_key WHERE f.move_key IS NOT NULL)
+GROUP BY tier, month, move_type
+"""
+
+UNMATCHED_NAMES_SQL = "WITH fm AS (" + FCT_MOVESET_SQL + "), fu AS (" + FCT_USAGE_SQL + """)
+SELECT 'entity' AS source, pokemon_name AS name, CAST(count(*) AS BIGINT) AS fact_rows
+FROM (SELECT pokemon_name FROM fu WHERE pokemon_key IS NULL UNION ALL SELECT pokemon_name FROM fm WHERE pokemon_key IS NULL)
+GROUP BY pokemon_name
+UNION ALL
+SELECT 'move', move_name, CAST(count(*) AS BIGINT) FROM fm WHERE move_key IS NULL GROUP BY move_name
+"""
+
+MOVES_OUTSIDE_MOVEPOOL_SQL = "WITH fm AS (" + FCT_MOVESET_SQL + """),
+dp AS (
+  SELECT md5(CAST(CAST(json_extract_string(payload, '$.id') AS BIGINT) AS VARCHAR)) AS pokemon_key,
+         CAST(json_extract_string(payload, '$.id') AS BIGINT) AS pokemon_id
+  FROM raw_pokemon
+),
+pool AS (
+  SELECT pokemon_id, move_name FROM (
+    SELECT CAST(json_extract_string(payload, '$.id') AS BIGINT) AS pokemon_id,
+           unnest(json_extract_string(payload, '$.moves[*].move.name')) AS move_name
+    FROM raw_pokemon) WHERE move_name IS NOT NULL
+)
+SELECT DISTINCT f.pokemon_name, f.move_name, f.tier, f.month, f.move_usage_pct
+FROM fm f JOIN dp ON dp.pokemon_key = f.pokemon_key
+WHERE NOT EXISTS (SELECT 1 FROM pool p WHERE p.pokemon_id = dp.pokemon_id
+                  AND p.move_name = lower(replace(f.move_name, ' ', '-')))
+"""

@@ -307,3 +307,46 @@ SELECT md5(s.pokemon_name || '-' || s.tier || '-' || s.month) AS usage_key, dp.p
        s.usage_pct, s.rank, s.raw_count
 FROM stg s LEFT JOIN dp ON lower(s.pokemon_name) = lower(dp.name)
 """
+
+FCT_MOVESET_SQL = f"""
+WITH stg AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pokemon_name, tier, month ORDER BY ingested_at DESC) AS rn
+                 FROM raw_usage) WHERE rn = 1
+),
+docs AS (
+  SELECT tier, month, payload FROM (
+    SELECT *, row_number() OVER (PARTITION BY tier, month ORDER BY ingested_at DESC) AS rn FROM raw_movesets)
+  WHERE rn = 1
+),
+entities AS (
+  SELECT d.tier, d.month, e.key AS pokemon_name, arg_max(CAST(e.value AS VARCHAR), e.id) AS value
+  FROM docs d, json_each(json_extract(d.payload, '$.data')) e
+  GROUP BY ALL
+),
+moves AS (
+  SELECT n.tier, n.month, n.pokemon_name, m.key AS move_name,
+         CAST(arg_max(CAST(m.value AS VARCHAR), m.id) AS DOUBLE) AS move_usage_pct
+  FROM entities n, json_each(json_extract(n.value, '$.Moves')) m
+  GROUP BY ALL
+),
+dp AS (
+  SELECT md5(coalesce(CAST(CAST(json_extract_string(payload, '$.id') AS BIGINT) AS VARCHAR), {_NULL})) AS pokemon_key,
+         json_extract_string(payload, '$.name') AS name FROM raw_pokemon
+),
+dm AS (
+  SELECT md5(coalesce(CAST(CAST(json_extract_string(payload, '$.id') AS BIGINT) AS VARCHAR), {_NULL})) AS move_key,
+         json_extract_string(payload, '$.name') AS name FROM raw_moves
+),
+tiers AS (SELECT DISTINCT tier FROM stg),
+months AS (SELECT DISTINCT month FROM stg)
+SELECT md5(m.pokemon_name || '-' || m.move_name || '-' || m.tier || '-' || m.month) AS moveset_key,
+       dp.pokemon_key, dm.move_key,
+       CASE WHEN t.tier IS NOT NULL THEN md5(m.tier) END AS tier_key,
+       CASE WHEN mo.month IS NOT NULL THEN md5(m.month) END AS month_key,
+       m.pokemon_name, m.move_name, m.tier, m.month, m.move_usage_pct
+FROM moves m
+LEFT JOIN dp ON lower(m.pokemon_name) = lower(dp.name)
+LEFT JOIN dm ON lower(replace(m.move_name, ' ', '-')) = lower(dm.name)
+LEFT JOIN tiers t ON t.tier = m.tier
+LEFT JOIN months mo ON mo.month = m.month
+"""

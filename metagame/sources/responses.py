@@ -266,3 +266,37 @@ SELECT f.fetched_at AS ingested_at, regexp_extract(f.url, '/chaos/([^/]*)-[^/-]*
 FROM fetch_log f JOIN assessed j ON j.fetch_id = f.fetch_id
 WHERE f.kind = 'snapshot' AND j.outcome = 'loaded'
 """
+
+# Entities of loaded documents: a repeated key counts once, at its first
+# position, with its last value (json_each keeps every occurrence in order).
+_LOADED_ENTITIES = """
+WITH assessed AS (""" + CLASSIFY_RESPONSES_SQL + """),
+docs AS (
+  SELECT f.fetch_id, f.fetched_at AS ingested_at,
+         regexp_extract(f.url, '/chaos/([^/]*)-[^/-]*\\.json$', 1) AS tier,
+         regexp_extract(f.url, '/([^/]*)/chaos/[^/]*$', 1) AS month, f.body
+  FROM fetch_log f JOIN assessed a ON a.fetch_id = f.fetch_id
+  WHERE f.kind = 'snapshot' AND a.outcome = 'loaded'
+),
+entities AS (
+  SELECT d.fetch_id, d.ingested_at, d.tier, d.month, e.key AS pokemon_name, min(e.id) AS first_pos,
+         arg_max(CAST(e.value AS VARCHAR), e.id) AS value
+  FROM docs d, json_each(json_extract(d.body, '$.data')) e
+  GROUP BY ALL
+)
+"""
+
+PARSE_USAGE_SQL = _LOADED_ENTITIES + """
+SELECT ingested_at, tier, month, pokemon_name, usage_pct,
+       CAST(row_number() OVER (PARTITION BY fetch_id ORDER BY usage_pct DESC, first_pos) AS BIGINT) AS rank, raw_count
+FROM (SELECT *, coalesce(CAST(json_extract_string(value, '$.usage') AS DOUBLE), 0.0) AS usage_pct,
+             coalesce(CAST(json_extract_string(value, '$."Raw count"') AS BIGINT), 0) AS raw_count
+      FROM entities)
+"""
+
+PARSE_TEAMMATES_SQL = _LOADED_ENTITIES + """
+SELECT ingested_at, tier, month, pokemon_name, m.key AS teammate_name,
+       CAST(arg_max(CAST(m.value AS VARCHAR), m.id) AS DOUBLE) AS usage_rate
+FROM entities n, json_each(json_extract(n.value, '$.Teammates')) m
+GROUP BY ALL
+"""
