@@ -8,10 +8,8 @@ session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metagame.plans import analyses, build, catalog, ingest, insights, quality
 from metagame.plans.warehouse import Warehouse

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metagame.functions.json import dedup_map_entries, parse_json
-from metagame.operators.rows import previous_observation
+from metagame.operators.rows import previous_observation, top_k_per_group
 from metagame.plans.marts import FCT_MOVESET_SQL, FCT_USAGE_SQL, move_slug
 from metagame.plans.warehouse import Warehouse
 
@@ -245,8 +245,6 @@ def usage_concentration(stg_usage: DataFrame, top: int = 10) -> DataFrame:
     when one entity takes all); top_share = share of the `top` entities
     with the most usage (ties by name). Snapshots with no usage give NULLs.
     """
-    from metagame.operators.rows import top_k_per_group
-
     totals = stg_usage.groupBy("tier", "month").agg(
         F.count(F.lit(1)).cast("bigint").alias("entities"),
         F.sum("usage_pct").alias("total_usage"),

@@ -1,6 +1,5 @@
 """Shapes of the physical plans: pushdown, map-side limits, no Python in the hot path."""
 
-import os
 import re
 
 from metagame import jobs
