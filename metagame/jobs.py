@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metagame.plans import analyses, build, catalog, ingest, insights, quality
+from metagame.plans import analyses, build, catalog, ingest, insights, marts, quality
 from metagame.plans.warehouse import Warehouse
 from metagame.session import scratch_folder
 from metagame.sources import responses
-from metagame.sources.tables import CATALOG_TABLES, read_table, table_path
+from metagame.sources.tables import CATALOG_TABLES, read_table, replace_table, table_path
 
 
 def _wh(spark: SparkSession, base: str) -> Warehouse:
@@ -78,13 +78,42 @@ int_pokemon_movepool = _model("int_pokemon_movepool")
 int_type_matchups = _model("int_type_matchups")
 int_usage_trends = _model("int_usage_trends")
 int_teammate_pairs = _model("int_teammate_pairs")
-dim_pokemon = _model("dim_pokemon")
-dim_moves = _model("dim_moves")
-dim_abilities = _model("dim_abilities")
-dim_tiers = _model("dim_tiers")
-dim_months = _model("dim_months")
-fct_usage = _model("fct_usage")
-fct_moveset = _model("fct_moveset")
+def _stored_dimensions(spark, base, names) -> tuple[Warehouse, dict[str, DataFrame], str]:
+    """Write the named dimensions into a new mart folder and read them back."""
+    wh = _wh(spark, base)
+    out = scratch_folder(spark, "marts")
+    return wh, {name: replace_table(wh.model(name), out, name) for name in names}, out
+
+
+def _dimension(name):
+    def job(spark, base):
+        _, stored, _ = _stored_dimensions(spark, base, [name])
+        return stored[name]
+
+    job.__name__ = name
+    job.__doc__ = f"Write the {name} table (replacing earlier contents) and return it."
+    return job
+
+
+dim_pokemon = _dimension("dim_pokemon")
+dim_moves = _dimension("dim_moves")
+dim_abilities = _dimension("dim_abilities")
+dim_tiers = _dimension("dim_tiers")
+dim_months = _dimension("dim_months")
+
+
+def fct_usage(spark, base):
+    """Write the entity dimension, then the usage fact over it; return the fact table."""
+    wh, dims, out = _stored_dimensions(spark, base, ["dim_pokemon"])
+    fact = marts.fct_usage(wh.stg_smogon_usage, dims["dim_pokemon"])
+    return replace_table(fact, out, "fct_usage")
+
+
+def fct_moveset(spark, base):
+    """Write the four dimensions it looks up, then the moveset fact over them; return the fact table."""
+    wh, d, out = _stored_dimensions(spark, base, ["dim_pokemon", "dim_moves", "dim_tiers", "dim_months"])
+    fact = marts.fct_moveset(wh.stg_smogon_movesets, d["dim_pokemon"], d["dim_moves"], d["dim_tiers"], d["dim_months"])
+    return replace_table(fact, out, "fct_moveset")
 
 
 def dedup_catalog_latest(spark, base):
@@ -97,7 +126,8 @@ def evolution_chain_walk(spark, base):
 
 # ingest
 def classify_responses(spark, base):
-    return responses.classify_responses(_fetch_log(spark, base))
+    """Outcome of every landed response; failed ones are also written to a quarantine table."""
+    return ingest.classify_and_quarantine(_fetch_log(spark, base), scratch_folder(spark, "quarantine"))
 
 
 def _loaded(spark, base):

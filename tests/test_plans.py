@@ -3,6 +3,7 @@
 import re
 
 from metagame import jobs
+from metagame.plans.warehouse import Warehouse
 
 
 def _plan(df):
@@ -21,10 +22,9 @@ def test_tier_filter_reaches_scan(spark, sf001):
 
 
 def test_no_python_and_no_cartesian_in_warehouse(spark, sf001):
-    for name in ("fct_usage", "fct_moveset", "int_teammate_pairs", "int_type_matchups", "quality_report"):
-        if name == "quality_report":
-            continue
-        plan = _plan(getattr(jobs, name)(spark, sf001))
+    wh = Warehouse(spark, sf001)
+    for name in ("fct_usage", "fct_moveset", "int_teammate_pairs", "int_type_matchups"):
+        plan = _plan(wh.model(name))
         for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert node not in plan, (name, node)
 
