@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -27,21 +29,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (`spark.checkpoint.dir`).
 
-    Only when the session names none (local runs and tests) a fresh scratch
-    folder is created and set.
+    A local session that names none gets a temporary folder. On a cluster the
+    executors could not share one, so the missing setting is an error there.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    path = tempfile.mkdtemp(prefix="metagame-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="metagame-checkpoint-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run's tables, inside the shared checkpoint folder."""
-    import os
-    import uuid
-
-    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    """A new folder name for one run's tables, inside the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
