@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metagame.llm import prefix_counts, token_files, tree_encoding
+from metagame.llm import prefix_counts, quality_lines, simhash, token_files, tree_encoding
 from metagame.llm.token_tables import read_tokenizer
 from metagame.session import scratch_folder
 
@@ -44,3 +44,17 @@ def token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFra
         (n_tokens > limit).alias("over_limit"),
         prefix_counts.bytes_within(F.col("ends"), F.col("counts"), limit).alias("bytes_within_limit"),
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality figures and verdict of every document."""
+    return quality_lines.quality_rules(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(_table(spark, folder, "documents")).select(
+        "doc_id", simhash.hexadecimal(F.col("fingerprint")).alias("fingerprint"), "component_id"
+    )
