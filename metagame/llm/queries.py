@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metagame.llm import prefix_counts, quality_lines, simhash, token_files, tree_encoding
+from metagame.llm import language_model, prefix_counts, quality_lines, repeated_passages, simhash, token_files, tree_encoding
 from metagame.llm.token_tables import read_tokenizer
 from metagame.session import scratch_folder
 
@@ -58,3 +58,22 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents")).select(
         "doc_id", simhash.hexadecimal(F.col("fingerprint")).alias("fingerprint"), "component_id"
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a model learnt from six sevenths of them, chosen by a checksum of doc_id."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = language_model.fit(docs.where(~held_out), scratch_folder(spark, "language-model"))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat an earlier passage, and a digest of the others."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    words = F.array_join(F.filter(F.split(F.coalesce("text", F.lit("")), quality_lines.SPACES), lambda w: w != ""), " ")
+    return repeated_passages.remove_repeats(docs, scratch_folder(spark, "passages")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256")
+    )

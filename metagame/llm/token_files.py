@@ -30,7 +30,7 @@ BATCH = 512
 INDEX = "file string, doc_id long, position long, n_tokens long"
 
 
-def _located(uri: str) -> tuple[fs.FileSystem, str]:
+def located(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri) if uri.startswith(("file:", "hdfs:", "s3:", "gs:")) else (fs.LocalFileSystem(), uri)
 
 
@@ -38,7 +38,7 @@ class SequenceFile:
     """Random access to a written file; a local one is memory-mapped."""
 
     def __init__(self, uri: str):
-        store, path = _located(uri)
+        store, path = located(uri)
         source = pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)
         self.batches = list(pa.ipc.open_stream(source))
         self.flat = [b["ids"].flatten().to_numpy() for b in self.batches]
@@ -76,7 +76,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, length: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, position, held = piece_encoder(tokenizer), 0, np.zeros(0, id_type)
-        store, path = _located(f"{folder}/ids/{uuid.uuid4().hex}.arrows")
+        store, path = located(f"{folder}/ids/{uuid.uuid4().hex}.arrows")
         out = writer = None
         for texts in text_slices(batches):
             if writer is None:
