@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metagame.llm import language_model, prefix_counts, quality_lines, repeated_passages, simhash, token_files, tree_encoding
+from metagame.llm import benchmark_passages, language_model, prefix_counts, quality_lines, repeated_passages, simhash, token_files, tree_encoding
 from metagame.llm.token_tables import read_tokenizer
 from metagame.session import scratch_folder
 
@@ -77,3 +77,17 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_passages.remove_repeats(docs, scratch_folder(spark, "passages")).select(
         "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256")
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of the benchmark, and of which items."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = benchmark_passages.find_benchmark(docs, _table(spark, folder, "benchmark"), scratch_folder(spark, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
