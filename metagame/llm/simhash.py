@@ -26,8 +26,12 @@ SEED = 42
 BLOCK = 1024
 
 
+def text_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of docs(doc_id, text).
+    """(doc_id, text_key, fingerprint) of docs(doc_id, text); `text_key` is a hash of the text.
 
     Words are separated by ASCII white space and lower-cased in ASCII. Each run
     of `shingle` words, repeats included, votes with its XXH64; a bit is set if
@@ -51,9 +55,10 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
                 some = counts > 0
                 votes = np.add.reduceat(bits, (np.cumsum(counts) - counts)[some], axis=0, dtype=np.int32)
                 out[some] = np.packbits(2 * votes > counts[some, None], axis=1).view(">u8")[:, 0]
-            yield pa.RecordBatch.from_arrays([texts.rows["doc_id"].cast(pa.int64()), pa.array(out.view(np.int64))], ["doc_id", "fingerprint"])
+            ids = texts.rows["doc_id"].cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([ids, texts.rows["text_key"], pa.array(out.view(np.int64))], ["doc_id", "text_key", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(fingerprint, "doc_id long, fingerprint long")
+    return docs.select("doc_id", "text", text_key().alias("text_key")).mapInArrow(fingerprint, "doc_id long, text_key long, fingerprint long")
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
@@ -143,11 +148,11 @@ def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of docs(doc_id, text).
+    """(doc_id, text_key, fingerprint, component, component_id) for every row of docs(doc_id, text).
 
     Documents whose fingerprints differ in at most `radius` bits are linked;
-    `component_id` is the smallest doc_id reachable over links, null only if a
-    component has no doc_id. Copies share a fingerprint, which is compared once.
+    `component` names what links connect, and `component_id` is its smallest
+    doc_id, null only if it has none. Copies share a fingerprint, which is compared once.
     Texts without words are linked like any other. Repeated rows each give a
     row; other columns are not read.
     """
@@ -160,7 +165,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(named.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = named.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return prints.join(groups, "fingerprint").select("doc_id", "text_key", "fingerprint", "component", "component_id")
+
+
+def keep_firsts(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """One row of docs(doc_id, text, ...) for each group of near-duplicates, all columns: that with the smallest doc_id.
+
+    A row without doc_id stays only if its whole group has none. Of rows that
+    share doc_id and text, one stays.
+    """
+    members = near_duplicates(docs, shingle, radius).groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "n")).alias("first")
+    firsts = members.groupBy("component").agg(first).select(F.struct("first.doc_id", "first.text_key").alias("_document"), F.col("first.n").alias("_n"))
+    kept = docs.withColumn("_document", F.struct("doc_id", text_key().alias("text_key"))).join(firsts, "_document")
+    return kept.where("_n = 1").unionByName(kept.where("_n > 1").dropDuplicates(["_document"])).select(docs.columns)
 
 
 def hexadecimal(fingerprint: Column) -> Column:
