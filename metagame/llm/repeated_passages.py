@@ -55,7 +55,11 @@ class _Shard:
         return np.unique(_lowest(self.phrases, self.window - self.phrase + 1)[self.whole_window])
 
     def recurring_windows(self, recurring: Store) -> np.ndarray:
-        """Starts of the windows that hold a recurring phrase, located by an automaton with one letter a word."""
+        """Starts of the windows that hold a recurring phrase, located by an automaton.
+
+        A word is two letters, the digits of its number: the automaton looks
+        through a state's next letters one by one, so few of them make it fast.
+        """
         picked = self.picked()
         picked = picked[recurring.find(picked)[0] >= 0]
         if not len(picked):
@@ -64,16 +68,17 @@ class _Shard:
         at = first[np.searchsorted(kinds, picked)]
         at = np.where(self.phrases[at] == picked, at, np.flatnonzero(self.phrases == picked[0])[0])
         used = np.unique(self.hashes[(at[:, None] + np.arange(self.phrase)).ravel()])
-        letter = np.searchsorted(used, self.hashes)
-        letter[letter == len(used)] = 0
-        letter = np.where(used[letter] == self.hashes, letter + 2, 1)
-        letter += 0x800 * (letter >= 0xD800)  # surrogates are no letters
-        text = letter.astype("<u4").tobytes().decode("utf-32-le")
+        number = np.searchsorted(used, self.hashes)
+        number[number == len(used)] = 0
+        base = int(len(used) ** 0.5) + 1
+        pair = np.stack([number // base + 2, number % base + base + 2], axis=1)
+        pair[used[number] != self.hashes] = 1
+        text = pair.astype("<u4").tobytes().decode("utf-32-le")
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for i in at.tolist():
-            automaton.add_word(text[i : i + self.phrase], 1)
+            automaton.add_word(text[2 * i : 2 * (i + self.phrase)], 1)
         automaton.make_automaton()
-        found = np.fromiter((end for end, _ in automaton.iter(text)), np.int64) - self.phrase + 1
+        found = np.fromiter((end for end, _ in automaton.iter(text)), np.int64) // 2 - self.phrase + 1
         found = found[self.whole_phrase[found]]
         near = np.zeros(len(self.hashes) + 1, np.int64)
         np.add.at(near, np.maximum(found - self.window + self.phrase, 0), 1)
