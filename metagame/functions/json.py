@@ -41,12 +41,12 @@ def parse_json(text: str | Column, schema: str) -> Column:
 def is_valid_json(text: str | Column) -> Column:
     """True when the whole text is exactly one JSON value.
 
-    The text is read as the single element of a JSON array, so truncated
-    documents and trailing garbage fail, while repeated object keys (legal
-    JSON, last one wins) pass. NULL text gives false.
+    The text is read as the first of two elements of a JSON array, so truncated
+    documents and anything after the value fail, a stray "]" included, while
+    repeated object keys (legal JSON, last one wins) pass. NULL text gives false.
     """
-    wrapped = F.concat(F.lit("["), _c(text), F.lit("]"))
-    one = F.size(parse_json(wrapped, "array<string>")) == 1
+    wrapped = F.concat(F.lit("["), _c(text), F.lit(",0]"))
+    one = F.size(parse_json(wrapped, "array<string>")) == 2
     return F.coalesce(one, F.lit(False))
 
 
@@ -56,9 +56,9 @@ def object_fields(text: str | Column) -> Column:
     NULL when the text is not exactly one JSON object. Keys keep document order;
     a repeated key appears once per occurrence.
     """
-    wrapped = F.concat(F.lit("["), _c(text), F.lit("]"))
+    wrapped = F.concat(F.lit("["), _c(text), F.lit(",{}]"))
     parsed = parse_json(wrapped, "array<map<string,string>>")
-    return F.when(F.size(parsed) == 1, parsed.getItem(0))
+    return F.when(F.size(parsed) == 2, parsed.getItem(0))
 
 
 def strict_bigint(text: str | Column) -> Column:

@@ -96,9 +96,9 @@ def monthly_refresh(spark: SparkSession, raw_base: str, fetch_log: DataFrame, wo
     tables: dict[str, DataFrame] = {}
     if os.path.abspath(raw_base) != os.path.abspath(work_base):
         for name in STATISTICS_TABLES:
-            given = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(raw_base, name))
-            added = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(work_base, name))
-            tables[name] = given.unionByName(added)
+            # one scan of both folders, so that staging can tell rows by their file
+            reader = spark.read.option("recursiveFileLookup", "true").schema(RAW_SCHEMAS[name])
+            tables[name] = reader.parquet(table_path(raw_base, name), table_path(work_base, name))
     wh = Warehouse(spark, raw_base, tables=tables)
     build_warehouse(wh, work_base, with_report=True)
     return spark.read.parquet(table_path(work_base, QUALITY_TABLE))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metagame.functions.json import parse_json, strict_bigint
 from metagame.operators.rows import latest_per_key
+from metagame.session import checkpoint_dir
 
 
 def dedup_catalog_latest(catalogs: dict[str, DataFrame]) -> DataFrame:
@@ -36,43 +39,33 @@ _NODE = (
     "evolution_details:array<struct<min_level:string>>, evolves_to:array<string>>"
 )
 
-# Each level parses its children's JSON text; the recursion stops when no
-# node has children, so trees of any depth are walked.
-_WALK = f"""
-WITH RECURSIVE nodes AS (
-  SELECT chain_id, from_json(chain_json, '{_NODE}') AS node,
-         CAST(NULL AS STRING) AS parent_species, CAST(0 AS BIGINT) AS depth
-  FROM {{chains}}
-  UNION ALL
-  SELECT n.chain_id, from_json(child, '{_NODE}'), n.node.species.name, n.depth + 1
-  FROM nodes n LATERAL VIEW explode(n.node.evolves_to) kids AS child
-)
-SELECT chain_id, node.species.name AS species_name, parent_species, depth,
-       get(node.evolution_details, 0).min_level AS min_level_text
-FROM nodes
-"""
-
 
 def evolution_chain_walk(spark: SparkSession, raw_evolutions: DataFrame) -> DataFrame:
     """One row per node of every evolution tree: species, parent, depth, first min_level.
 
-    Walked with a recursive query, level by level, over all chains at once.
-    A chain loaded twice gives its nodes twice.
+    Walked level by level over all chains at once, until no node has children,
+    so trees may have any depth. Each level parses its children's JSON text and
+    is checkpointed. A chain loaded twice gives its nodes twice.
     """
-    chains = raw_evolutions.select(
+    checkpoint_dir(spark)
+    level = raw_evolutions.select(
         strict_bigint(parse_json("payload", "struct<id:string>")["id"]).alias("chain_id"),
-        F.get_json_object("payload", "$.chain").alias("chain_json"),
-    )
-    walked = spark.sql(_WALK, chains=chains)
-    return walked.select(
-        "chain_id",
-        "species_name",
-        "parent_species",
-        "depth",
-        F.when(F.col("min_level_text").isNull(), F.lit(None).cast("bigint"))
-        .otherwise(strict_bigint("min_level_text"))
-        .alias("min_level"),
+        parse_json(F.get_json_object("payload", "$.chain"), _NODE).alias("node"),
+        F.lit(None).cast("string").alias("parent_species"),
+        F.lit(0).cast("bigint").alias("depth"),
     )
+    levels = []
+    while not levels or not level.isEmpty():
+        min_level = F.get(F.col("node.evolution_details"), F.lit(0))["min_level"]
+        levels.append(
+            level.select("chain_id", F.col("node.species.name").alias("species_name"), "parent_species", "depth", strict_bigint(min_level).alias("min_level"))
+        )
+        level = (
+            level.select("chain_id", F.col("node.species.name").alias("parent_species"), "depth", F.explode("node.evolves_to").alias("child"))
+            .select("chain_id", parse_json("child", _NODE).alias("node"), "parent_species", (F.col("depth") + 1).alias("depth"))
+            .checkpoint()
+        )
+    return reduce(DataFrame.unionByName, levels)
 
 
 # Expected result as DuckDB SQL over the catalog tables (loads of one id never tie on ingested_at here).

@@ -122,9 +122,9 @@ def int_type_matchups(stg_types: DataFrame) -> DataFrame:
         )
         explicit = part if explicit is None else explicit.unionByName(part)
     grid = (
-        kept.agg(F.collect_list("type_name").alias("names"))
-        .select(F.explode("names").alias("attacking_type"), "names")
-        .select("attacking_type", F.explode("names").alias("defending_type"))
+        kept.agg(F.collect_list(F.struct("type_name")).alias("kinds"))  # structs, as collect_list leaves out nulls
+        .select(F.explode("kinds.type_name").alias("attacking_type"), "kinds.type_name")
+        .select("attacking_type", F.explode("type_name").alias("defending_type"))
     )
     return grid.join(explicit, ["attacking_type", "defending_type"], "left").select(
         "attacking_type",

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metagame.operators.rows import previous_observation
-from metagame.session import checkpoint_dir
 
 FORECAST_FEATURES = ("usage_pct", "prev_usage_pct", "prev2_usage_pct", "rank_score", "gap_months")
 
@@ -81,57 +80,63 @@ def usage_forecast(stg_usage: DataFrame) -> DataFrame:
     )
 
 
-def teammate_archetypes(stg_teammates: DataFrame, iterations: int = 5) -> DataFrame:
+ARCHETYPE_SCHEMA = "tier string, month string, pokemon_name string, archetype string, archetype_size bigint"
+
+
+def settled_labels(a: np.ndarray, b: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+    """Labels of nodes 0..n-1 such that none has more weight to another label than to its own.
+
+    Edges (a, b) are listed from both ends, sorted by a. Nodes are visited in
+    order and move to the label with the most weight, ties to the smallest, but
+    only if that is more than their own label has. Each move adds weight inside
+    labels, so the moves come to an end.
+    """
+    labels, bounds = np.arange(n), np.searchsorted(a, np.arange(n + 1))
+    moved = True
+    while moved:
+        moved = False
+        for node in range(n):
+            ends = slice(bounds[node], bounds[node + 1])
+            votes = np.bincount(labels[b[ends]], weight[ends], n)
+            best = int(votes.argmax())
+            if votes[best] > votes[labels[node]] * (1 + 1e-12):
+                labels[node], moved = best, True
+    return labels
+
+
+def teammate_archetypes(stg_teammates: DataFrame) -> DataFrame:
     """Cluster each snapshot's teammate graph into archetypes by weighted label propagation.
 
     Edges with a positive weight are taken as undirected (weights of both
-    directions added). Every entity starts in its own archetype and, for a
-    fixed number of rounds, adopts the archetype with the largest total
-    weight among its teammates (ties to the smaller name). Each round is a
-    join and a grouped aggregation with map-side partial sums, so the hub
-    entity that lists nearly everyone is summed per partition before its
-    rows are shuffled. Labels are checkpointed every round to keep the plan
-    short.
+    directions added). Every entity starts in its own archetype and joins the
+    one with the largest total weight among its teammates, until nobody gains by
+    moving. An archetype is named after its first member. One task handles one
+    snapshot, which is bounded by the entities of a document.
     """
-    spark = stg_teammates.sparkSession
-    checkpoint_dir(spark)
-    positive = stg_teammates.where(F.col("usage_rate") > 0).select(
-        "tier", "month", F.col("pokemon_name").alias("a"), F.col("teammate_name").alias("b"), F.col("usage_rate").alias("w")
-    )
-    undirected = (
-        positive.unionByName(positive.select("tier", "month", F.col("b").alias("a"), F.col("a").alias("b"), "w"))
-        .where(F.col("a") != F.col("b"))
-        .groupBy("tier", "month", "a", "b")
-        .agg(F.sum("w").alias("w"))
-        # partitioned once by the end that is looked up every round, so the
-        # per-round join only moves the labels (one row per entity)
-        .repartition("tier", "month", "b")
-        .persist()
-    )
-    labels = undirected.select("tier", "month", F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
-    try:
-        for _ in range(iterations):
-            votes = (
-                undirected.join(labels.withColumnRenamed("node", "b"), ["tier", "month", "b"], "inner")
-                .groupBy("tier", "month", F.col("a").alias("node"), "label")
-                .agg(F.sum("w").alias("score"))
-            )
-            best = votes.groupBy("tier", "month", "node").agg(
-                F.min_by("label", F.struct(-F.col("score"), F.col("label"))).alias("new_label")
-            )
-            labels = (
-                labels.join(best, ["tier", "month", "node"], "left")
-                .select("tier", "month", "node", F.coalesce("new_label", "label").alias("label"))
-                .checkpoint()
-            )
-    finally:
-        undirected.unpersist()
-    sizes = labels.groupBy("tier", "month", "label").agg(F.count(F.lit(1)).cast("bigint").alias("archetype_size"))
-    return labels.join(sizes, ["tier", "month", "label"]).select(
-        "tier", "month", F.col("node").alias("pokemon_name"), F.col("label").alias("archetype"), "archetype_size"
+    edges = stg_teammates.where("usage_rate > 0 and pokemon_name != teammate_name").select(
+        "tier", "month", "pokemon_name", "teammate_name", "usage_rate"
     )
 
+    def cluster(rows: pd.DataFrame) -> pd.DataFrame:
+        ends = pd.concat([rows["pokemon_name"], rows["teammate_name"]])
+        names, ends = np.unique(ends.to_numpy(dtype=str), return_inverse=True)
+        a, b = ends[: len(rows)], ends[len(rows) :]
+        pairs, at = np.unique(np.concatenate([a * len(names) + b, b * len(names) + a]), return_inverse=True)
+        weight = np.bincount(at, np.tile(rows["usage_rate"].to_numpy(), 2))
+        labels = settled_labels(pairs // len(names), pairs % len(names), weight, len(names))
+        _, first, group, size = np.unique(labels, return_index=True, return_inverse=True, return_counts=True)
+        return pd.DataFrame(
+            {
+                "tier": rows["tier"].iloc[0],
+                "month": rows["month"].iloc[0],
+                "pokemon_name": names,
+                "archetype": names[first][group],
+                "archetype_size": size[group],
+            }
+        )
+
+    return edges.groupBy("tier", "month").applyInPandas(cluster, ARCHETYPE_SCHEMA)
+
 
 SIMILARITY_SCHEMA = (
     "tier string, month string, pokemon_name string, neighbour_rank bigint, neighbour_name string, similarity double"

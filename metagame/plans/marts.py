@@ -93,10 +93,13 @@ def dim_abilities(stg_abilities: DataFrame) -> DataFrame:
     )
 
 
-def dim_tiers(stg_usage: DataFrame) -> DataFrame:
-    """Every observed tier split into generation number and format name."""
+def dim_tiers(raw_usage: DataFrame) -> DataFrame:
+    """Every observed tier split into generation number and format name.
+
+    Takes raw or staged usage: choosing the newest rows never removes a tier.
+    """
     return (
-        stg_usage.select("tier")
+        raw_usage.select("tier")
         .distinct()
         .select(
             surrogate_key("tier").alias("tier_key"),
@@ -107,10 +110,13 @@ def dim_tiers(stg_usage: DataFrame) -> DataFrame:
     )
 
 
-def dim_months(stg_usage: DataFrame) -> DataFrame:
-    """Every observed month with year, month number and first day; no calendar fill."""
+def dim_months(raw_usage: DataFrame) -> DataFrame:
+    """Every observed month with year, month number and first day; no calendar fill.
+
+    Takes raw or staged usage: choosing the newest rows never removes a month.
+    """
     return (
-        stg_usage.select("month")
+        raw_usage.select("month")
         .distinct()
         .select(
             surrogate_key("month").alias("month_key"),
@@ -153,7 +159,7 @@ def fct_usage(stg_usage: DataFrame, dim_pokemon_df: DataFrame) -> DataFrame:
     )
 
 
-_SNAPSHOT_MOVES = "struct<data:map<string,struct<Moves:map<string,double>>>>"
+_SNAPSHOT_MOVES = "struct<data:map<string,struct<Moves:map<string,string>>>>"
 
 
 def flatten_moves(stg_movesets: DataFrame) -> DataFrame:
@@ -176,7 +182,7 @@ def flatten_moves(stg_movesets: DataFrame) -> DataFrame:
         "month",
         "pokemon_name",
         F.col("key").alias("move_name"),
-        F.col("value").alias("move_usage_pct"),
+        F.col("value").try_cast("double").alias("move_usage_pct"),
     )
 
 

@@ -108,11 +108,11 @@ class Warehouse:
 
     @cached_property
     def dim_tiers(self) -> DataFrame:
-        return marts.dim_tiers(self.stg_smogon_usage)
+        return marts.dim_tiers(self.raw("raw_usage"))
 
     @cached_property
     def dim_months(self) -> DataFrame:
-        return marts.dim_months(self.stg_smogon_usage)
+        return marts.dim_months(self.raw("raw_usage"))
 
     @cached_property
     def fct_usage(self) -> DataFrame:

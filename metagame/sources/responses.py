@@ -34,6 +34,16 @@ def _last_value(m: Column, key: str) -> Column:
     )
 
 
+def _number(text: Column) -> Column:
+    return text.try_cast("double")
+
+
+def _whole(text: Column) -> Column:
+    """A whole number, also one written with a fraction of zeros; NULL for anything else."""
+    exact = text.try_cast("decimal(38,10)")
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+
+
 def _assess_snapshot(top: Column) -> Column:
     """struct(ok, entities) for a snapshot whose top-level object is `top` (NULL if not an object)."""
 
@@ -51,8 +61,9 @@ def _assess_snapshot(top: Column) -> Column:
                     v = e["value"]
                     return (
                         v.isNull()
-                        | (_has_key(v, "usage") & _last_value(v, "usage").isNull())
+                        | (_has_key(v, "usage") & _number(_last_value(v, "usage")).isNull())
                         | (_has_key(v, "Teammates") & _last_value(v, "Teammates").isNull())
+                        | (_has_key(v, "Raw count") & _whole(_last_value(v, "Raw count")).isNull())
                     )
 
                 ok = es.isNotNull() & ~F.exists(es, bad)
@@ -72,8 +83,9 @@ def assess_responses(fetch_log: DataFrame) -> DataFrame:
     """fetch_log plus `outcome` ('loaded', 'skipped', 'failed') and, for snapshots, `_entities`.
 
     Snapshots: loaded when status is 200 and the body is one JSON object
-    whose 'data', if present, is an object of objects with no explicit null
-    'usage' or 'Teammates'; 404 is skipped; anything else failed.
+    whose 'data', if present, is an object of objects in which 'usage', if
+    present, is a number, 'Raw count' a whole number and 'Teammates' not null;
+    404 is skipped; anything else failed.
     Listings: loaded on 200 with a body. Other kinds: loaded on 200 with
     valid JSON, failed otherwise (404 included). A repeated key keeps its
     last value and does not fail a document.
@@ -132,10 +144,10 @@ def parse_usage(snapshots: DataFrame) -> DataFrame:
     def entry(e: Column, i: Column) -> Column:
         v = e["value"]
         return F.struct(
-            F.coalesce(_last_value(v, "usage").try_cast("double"), F.lit(0.0)).alias("usage_pct"),
+            F.coalesce(_number(_last_value(v, "usage")), F.lit(0.0)).alias("usage_pct"),
             (-i).alias("neg_pos"),
             e["key"].alias("pokemon_name"),
-            F.coalesce(_last_value(v, "Raw count").try_cast("bigint"), F.lit(0).cast("bigint")).alias("raw_count"),
+            F.coalesce(_whole(_last_value(v, "Raw count")), F.lit(0).cast("bigint")).alias("raw_count"),
         )
 
     ranked = F.sort_array(F.transform("_entities", entry), asc=False)
@@ -155,8 +167,9 @@ def parse_usage(snapshots: DataFrame) -> DataFrame:
 def parse_teammates(snapshots: DataFrame) -> DataFrame:
     """One directed edge per (entity key, 'Teammates' key) of each loaded document.
 
-    Weights are copied as they are (zero and negative kept); a repeated key
-    keeps its last value; an entity naming itself is kept.
+    Weights are copied as they are (zero and negative kept, numbers given as
+    text converted, NULL for anything else); a repeated key keeps its last
+    value; an entity naming itself is kept.
     """
     per_entity = snapshots.select(
         "ingested_at", "tier", "month", F.inline("_entities")
@@ -165,7 +178,7 @@ def parse_teammates(snapshots: DataFrame) -> DataFrame:
         "tier",
         "month",
         F.col("key").alias("pokemon_name"),
-        parse_json(_last_value(F.col("value"), "Teammates"), "map<string,double>").alias("_mates"),
+        parse_json(_last_value(F.col("value"), "Teammates"), "map<string,string>").alias("_mates"),
     )
     return per_entity.select(
         "ingested_at", "tier", "month", "pokemon_name", F.inline(dedup_map_entries("_mates"))
@@ -175,7 +188,7 @@ def parse_teammates(snapshots: DataFrame) -> DataFrame:
         "month",
         "pokemon_name",
         F.col("key").alias("teammate_name"),
-        F.col("value").alias("usage_rate"),
+        _number(F.col("value")).alias("usage_rate"),
     )
 
 

@@ -77,8 +77,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read a table of a folder; raw tables are read against their declared schema."""
-    reader = spark.read
+    """Read a table of a folder; raw tables are read against their declared schema.
+
+    Files are found at any depth, so rows appended by batches and by the
+    snapshot stream, which keeps a folder for each micro-batch, are all read.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
     return reader.parquet(table_path(base, name))

@@ -42,6 +42,15 @@ def test_evolution_walk_matches_recursion(spark, data_dir):
     assert max(x[3] for x in want) >= 2
 
 
+def test_deep_evolution_tree(spark):
+    node = {"species": {"name": "s120"}, "evolves_to": []}
+    for i in reversed(range(120)):
+        node = {"species": {"name": f"s{i}"}, "evolution_details": [{"min_level": i}], "evolves_to": [node]}
+    raw = spark.createDataFrame([(json.dumps({"id": 7, "chain": node}),)], "payload string")
+    rows = catalog.evolution_chain_walk(spark, raw).collect()
+    assert sorted((r.depth, r.species_name, r.min_level) for r in rows) == [(i, f"s{i}", i if i < 120 else None) for i in range(121)]
+
+
 def test_ingest_counts_what_it_writes(spark, data_dir):
     log = read_table(spark, os.path.join(data_dir, "sf0.1"), "fetch_log")
     out = tempfile.mkdtemp(prefix="ingest-test-")

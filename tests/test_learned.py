@@ -64,10 +64,26 @@ def test_forecast_beats_training_mean_on_held_out(spark, data_dir):
     assert out.count() == stg.select("pokemon_name", "tier").distinct().count()
 
 
-def test_archetypes_cover_every_node_once(spark, data_dir):
+def test_archetypes_are_settled(spark, data_dir):
     edges = Warehouse(spark, os.path.join(data_dir, "sf0.01")).stg_smogon_teammates
-    out = teammate_archetypes(edges, iterations=3)
+    out = teammate_archetypes(edges).persist()
     assert out.groupBy("tier", "month", "pokemon_name").count().where("count > 1").count() == 0
-    nodes = edges.where("usage_rate > 0 AND pokemon_name <> teammate_name")
-    expected = nodes.select("tier", "month", "pokemon_name").union(nodes.select("tier", "month", "teammate_name")).distinct()
-    assert out.count() == expected.count()
+    positive = edges.where("usage_rate > 0 AND pokemon_name <> teammate_name").select("tier", "month", "pokemon_name", "teammate_name", "usage_rate")
+    both = positive.union(positive.select("tier", "month", "teammate_name", "pokemon_name", "usage_rate")).persist()
+    assert out.count() == both.select("tier", "month", "pokemon_name").distinct().count()
+    votes = (
+        both.join(out.selectExpr("tier", "month", "pokemon_name teammate_name", "archetype label"), ["tier", "month", "teammate_name"])
+        .groupBy("tier", "month", "pokemon_name", "label")
+        .agg(F.sum("usage_rate").alias("weight"))
+        .join(out, ["tier", "month", "pokemon_name"])
+        .groupBy("tier", "month", "pokemon_name")
+        .agg(F.max("weight").alias("best"), F.max(F.when(F.col("label") == F.col("archetype"), F.col("weight"))).alias("own"))
+    )
+    assert votes.where("own is null or own < best * (1 - 1e-9)").count() == 0
+
+
+def test_two_teams_give_two_archetypes(spark):
+    teams = ["abcd", "vwxyz"]
+    rows = [("t", "m", x, y, 1.0) for team in teams for x in team for y in team] + [("t", "m", "a", "z", 0.5), ("t", "m", "q", "a", 0.0)]
+    out = teammate_archetypes(spark.createDataFrame(rows, "tier string, month string, pokemon_name string, teammate_name string, usage_rate double"))
+    assert {(r.pokemon_name, r.archetype, r.archetype_size) for r in out.collect()} == {(x, team[0], len(team)) for team in teams for x in team}

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from metagame.plans.marts import flatten_moves
 from metagame.sources import responses as R
 from metagame.sources.tables import RAW_SCHEMAS, read_table
 from tests import brute
@@ -26,6 +27,10 @@ CASES = [
     ("snapshot", 200, '{"data":[1]}', "failed"),
     ("snapshot", 200, '{"data":{"A":{"usage":0.1}', "failed"),
     ("snapshot", 200, '{"data":{}} trailing', "failed"),
+    ("snapshot", 200, '{"data":{}}]', "failed"),
+    ("snapshot", 200, '{"data":{}}] junk', "failed"),
+    ("snapshot", 200, '{"data":{"A":{"usage":"abc"}}}', "failed"),
+    ("snapshot", 200, '{"data":{"A":{"Raw count":1.5}}}', "failed"),
     ("snapshot", 200, "[1, 2]", "failed"),
     ("snapshot", 200, None, "failed"),
     ("snapshot", 404, "Not Found", "skipped"),
@@ -37,6 +42,8 @@ CASES = [
     ("pokemon", 200, '{"id": 1}', "loaded"),
     ("pokemon", 200, '{"id": 1, "id": 2}', "loaded"),
     ("pokemon", 200, '{"id": 1', "failed"),
+    ("pokemon", 200, '{"id": 1}]', "failed"),
+    ("pokemon", 200, '{"id": 1}, 2', "failed"),
     ("pokemon", 404, '{"detail": "Not found."}', "failed"),
     ("sets", 200, '"text"', "loaded"),
     ("sets", 500, None, "failed"),
@@ -57,6 +64,14 @@ def test_repeated_key_keeps_first_position_last_value(spark):
     assert got == brute.usage_rows(body)
 
 
+def test_numbers_in_other_spellings_lose_no_row(spark):
+    body = '{"data":{"A":{"usage":1,"Raw count":12.0,"Teammates":{"B":"0.5","C":3,"D":"x"},"Moves":{"M":"0.5","N":2}}}}'
+    docs = R.loaded_snapshots(R.assess_responses(spark.createDataFrame([(1, T, "snapshot", URL, 200, body)], RAW_SCHEMAS["fetch_log"])))
+    assert [(r.usage_pct, r.raw_count) for r in R.parse_usage(docs).collect()] == [(1.0, 12)]
+    assert {(r.teammate_name, r.usage_rate) for r in R.parse_teammates(docs).collect()} == {("B", 0.5), ("C", 3.0), ("D", None)}
+    assert {(r.move_name, r.move_usage_pct) for r in flatten_moves(docs).collect()} == {("M", 0.5), ("N", 2.0)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_against_plain_python(spark, data_dir, folder):
     log = read_table(spark, os.path.join(data_dir, folder), "fetch_log").where("kind = 'snapshot'")
