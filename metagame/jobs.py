@@ -103,9 +103,9 @@ dim_months = _dimension("dim_months")
 
 
 def fct_usage(spark, base):
-    """Write the entity dimension, then the usage fact over it; return the fact table."""
-    wh, dims, out = _stored_dimensions(spark, base, ["dim_pokemon"])
-    fact = marts.fct_usage(wh.stg_smogon_usage, dims["dim_pokemon"])
+    """Write the three dimensions it looks up, then the usage fact over them; return the fact table."""
+    wh, d, out = _stored_dimensions(spark, base, ["dim_pokemon", "dim_tiers", "dim_months"])
+    fact = marts.fct_usage(wh.stg_smogon_usage, d["dim_pokemon"], d["dim_tiers"], d["dim_months"])
     return replace_table(fact, out, "fct_usage")
 
 

@@ -44,10 +44,10 @@ def build_warehouse(wh: Warehouse, out_base: str, with_report: bool = True) -> D
     """
     spark = wh.spark
     publish_views(wh)
-    # Staged models feed several marts and most quality rules: keep them for
-    # the length of the build (spilling to disk if needed) instead of
-    # re-reading and re-deduplicating the raw tables for each consumer.
-    kept = [wh.model(name).persist() for name in Warehouse.STAGING]
+    # Staged usage and catalogs feed several marts and most quality rules: keep
+    # them for the length of the build. The largest two, edges and documents,
+    # have few consumers and are read again instead.
+    kept = [wh.model(name).persist() for name in Warehouse.STAGING if name not in ("stg_smogon_teammates", "stg_smogon_movesets")]
     staged = wh.stg_smogon_usage
     try:
         counts: dict[str, int] = {}
@@ -55,7 +55,7 @@ def build_warehouse(wh: Warehouse, out_base: str, with_report: bool = True) -> D
             counts[name] = _write(wh.model(name), out_base, name)
         dims = {name: spark.read.parquet(table_path(out_base, name)) for name in Warehouse.DIMENSIONS}
         facts = {
-            "fct_usage": marts.fct_usage(staged, dims["dim_pokemon"]),
+            "fct_usage": marts.fct_usage(staged, dims["dim_pokemon"], dims["dim_tiers"], dims["dim_months"]),
             "fct_moveset": marts.fct_moveset(
                 wh.stg_smogon_movesets, dims["dim_pokemon"], dims["dim_moves"], dims["dim_tiers"], dims["dim_months"]
             ),

@@ -135,21 +135,21 @@ def pokemon_lookup(dim_pokemon_df: DataFrame) -> DataFrame:
     )
 
 
-def fct_usage(stg_usage: DataFrame, dim_pokemon_df: DataFrame) -> DataFrame:
+def fct_usage(stg_usage: DataFrame, dim_pokemon_df: DataFrame, dim_tiers_df: DataFrame, dim_months_df: DataFrame) -> DataFrame:
     """Usage fact at (entity, tier, month) grain.
 
     Entity names are matched on case only ('Vast Korrin' does not match
-    'vast-korrin'). Tier and month keys are the hashes of the row's own
-    tier and month: both dimensions are the distinct values of this same
-    staged table, so the lookup always hits and needs no join.
+    'vast-korrin'). Tier and month keys come from their dimensions.
     """
     facts = stg_usage.withColumn("_name_folded", F.lower("pokemon_name"))
     lookup = pokemon_lookup(dim_pokemon_df).drop("pokemon_id")
-    return facts.join(lookup, "_name_folded", "left").select(
+    tiers = dim_tiers_df.select(F.col("tier_id").alias("tier"), "tier_key")
+    months = dim_months_df.select(F.col("month_id").alias("month"), "month_key")
+    return facts.join(lookup, "_name_folded", "left").join(tiers, "tier", "left").join(months, "month", "left").select(
         F.col("usage_id").alias("usage_key"),
         "pokemon_key",
-        F.when(F.col("tier").isNotNull(), surrogate_key("tier")).alias("tier_key"),
-        F.when(F.col("month").isNotNull(), surrogate_key("month")).alias("month_key"),
+        "tier_key",
+        "month_key",
         "pokemon_name",
         "tier",
         "month",

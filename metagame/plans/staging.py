@@ -7,7 +7,6 @@ parsed but not deduplicated, so a reloaded catalog document shows up twice
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,24 +56,14 @@ def _newest_documents(raw_movesets: DataFrame) -> DataFrame:
     by a small aggregation and the documents are kept with a semi join on
     that row identity (broadcast while the key table is small, a sort-merge
     join beyond). Copies of a load tie on ingested_at and exactly one of
-    them is kept. DataFrames not read from files take the window form.
+    them is kept. The rows must come straight from Parquet files.
     """
-    try:
-        ids = raw_movesets.select(
-            "tier",
-            "month",
-            "ingested_at",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.row_index").alias("_row"),
-        )
-    except AnalysisException:
-        return latest_per_key(raw_movesets, ["tier", "month"], "ingested_at")
-    chosen = ids.groupBy("tier", "month").agg(
-        F.max_by(F.struct("_file", "_row"), F.struct("ingested_at", "_file", "_row")).alias("_id")
-    ).select("_id._file", "_id._row")
     located = raw_movesets.withColumns(
         {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     )
+    chosen = located.groupBy("tier", "month").agg(
+        F.max_by(F.struct("_file", "_row"), F.struct("ingested_at", "_file", "_row")).alias("_id")
+    ).select("_id._file", "_id._row")
     return located.join(chosen, ["_file", "_row"], "left_semi").drop("_file", "_row")
 
 

@@ -116,7 +116,7 @@ class Warehouse:
 
     @cached_property
     def fct_usage(self) -> DataFrame:
-        return marts.fct_usage(self.stg_smogon_usage, self.dim_pokemon)
+        return marts.fct_usage(self.stg_smogon_usage, self.dim_pokemon, self.dim_tiers, self.dim_months)
 
     @cached_property
     def fct_moveset(self) -> DataFrame:

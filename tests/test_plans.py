@@ -6,6 +6,10 @@ from metagame import jobs
 from metagame.plans.warehouse import Warehouse
 
 
+def formatted(spark):
+    return spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+
+
 def _plan(df):
     df.write.format("noop").mode("overwrite").save()
     return df._jdf.queryExecution().executedPlan().toString()
@@ -30,6 +34,7 @@ def test_no_python_and_no_cartesian_in_warehouse(spark, sf001):
 
 
 def test_documents_are_not_shuffled(spark, sf001):
-    plan = jobs.stg_smogon_movesets(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    for exchange in re.findall(r"Exchange hashpartitioning\([^\n]*", plan):
-        assert "payload" not in exchange
+    """Of every exchange, the columns that it moves are listed under its number in the formatted plan."""
+    plan = jobs.stg_smogon_movesets(spark, sf001)._jdf.queryExecution().explainString(formatted(spark))
+    moved = re.findall(r"\(\d+\) (?:Broadcast)?Exchange\nInput \[\d+\]: \[([^\]]*)", plan)
+    assert moved and not any("payload" in columns for columns in moved)

@@ -8,6 +8,7 @@ from metagame.plans import quality
 from metagame.plans.warehouse import Warehouse
 from tests.fixtures import envelope, move_doc, pokemon_doc, type_doc, worked_example_log
 from metagame.sources import responses as R
+from metagame.sources.tables import append_rows
 
 
 def test_rule_counts(spark):
@@ -23,7 +24,7 @@ def _report(wh):
     return {(r.model, r.column_name, r.check): r.failures for r in rows}
 
 
-def test_seeded_faults(spark):
+def test_seeded_faults(spark, tmp_path):
     docs = R.loaded_snapshots(R.assess_responses(worked_example_log(spark)))
     extra = R.keep_snapshot(docs).withColumn("tier", F.lit("genXou")).withColumn("month", F.lit("2099-01"))
     tables = {
@@ -39,7 +40,9 @@ def test_seeded_faults(spark):
         "raw_evolutions": envelope(spark, [{"id": 1, "chain": {"species": {"name": "zeta"}, "evolution_details": [], "evolves_to": []}}]),
         "raw_sets": envelope(spark, [{"gen9ou": {}}]),
     }
-    report = _report(Warehouse(spark, tables=tables))
+    for name, rows in tables.items():
+        append_rows(rows, str(tmp_path), name)
+    report = _report(Warehouse(spark, str(tmp_path)))
     assert report[("stg_pokeapi_pokemon", "pokemon_id", "unique")] == 1
     assert report[("dim_pokemon", "pokemon_key", "unique")] == 1
     assert report[("stg_pokeapi_moves", "damage_class", "accepted_values")] == 1

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from metagame.plans.current import CURRENT_COLUMNS, merge_latest, merge_latest_usage
+from metagame.plans.ingest import ingest_snapshots
 from metagame.sources import responses as R
 from metagame.sources.tables import read_table
 from metagame.sources.versioned import VersionedTable
@@ -16,6 +17,19 @@ def _multiset(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
+def test_streamed_rows_join_those_of_a_batch_ingest(spark, data_dir):
+    log = read_table(spark, os.path.join(data_dir, "sf0.01"), "fetch_log")
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    raw, landing = os.path.join(work, "raw"), os.path.join(work, "landing")
+    ingest_snapshots(log.where("fetch_id % 2 = 0"), raw)
+    before = read_table(spark, raw, "raw_usage").count()
+    log.where("fetch_id % 2 = 1").write.parquet(landing)
+    snapshot_stream(spark, landing, raw, os.path.join(work, "progress"))
+    ingest_snapshots(log.where("fetch_id % 2 = 0"), raw)
+    docs = R.loaded_snapshots(R.assess_responses(log.where("fetch_id % 2 = 1")))
+    assert before > 0 and read_table(spark, raw, "raw_usage").count() == 2 * before + R.parse_usage(docs).count()
+
+
 def test_snapshot_stream_restart(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     log = read_table(spark, base, "fetch_log")

@@ -5,11 +5,12 @@ import pytest
 from metagame.plans import analyses
 from metagame.plans.warehouse import Warehouse
 from metagame.sources import responses as R
+from metagame.sources.tables import append_rows
 from tests.fixtures import envelope, move_doc, pokemon_doc, type_doc, worked_example_log
 
 
 @pytest.fixture(scope="module")
-def wh(spark):
+def wh(spark, tmp_path_factory):
     docs = R.loaded_snapshots(R.assess_responses(worked_example_log(spark)))
     tables = {
         "raw_usage": R.parse_usage(docs),
@@ -28,7 +29,10 @@ def wh(spark):
             ],
         ),
     }
-    return Warehouse(spark, tables=tables)
+    base = str(tmp_path_factory.mktemp("raw"))
+    for name, rows in tables.items():
+        append_rows(rows, base, name)
+    return Warehouse(spark, base)
 
 
 def test_usage_trends(wh):
