@@ -1,12 +1,14 @@
-"""Moveset neighbours against a brute-force join, forecast against a naive baseline, archetypes."""
+"""Moveset neighbours against a brute-force join, forecast against the last value, archetypes."""
 
 import math
 import os
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from metagame.plans.learned import (
+    FORECAST_FEATURES,
     entity_moveset_similarity,
     fit_forecaster,
     forecast_features,
@@ -44,21 +46,16 @@ def test_similarity_matches_pairwise_join(spark, data_dir):
             assert math.isclose(g_map[k][1], s, rel_tol=1e-12)
 
 
-def test_forecast_beats_training_mean_on_held_out(spark, data_dir):
+def test_forecast_beats_the_last_value_on_later_months(spark, data_dir):
     stg = Warehouse(spark, os.path.join(data_dir, "sf0.1")).stg_smogon_usage
-    feats = forecast_features(stg).where(F.col("next_usage_pct").isNotNull())
-    train, test = feats.randomSplit([0.8, 0.2], seed=7)
-    model = fit_forecaster(train)
-    from pyspark.ml.feature import VectorAssembler
-    from metagame.plans.learned import FORECAST_FEATURES
-
-    scored = model.transform(VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features").transform(test))
-    mean = train.agg(F.avg("next_usage_pct")).first()[0]
-    m = scored.agg(
-        F.sqrt(F.avg((F.col("prediction") - F.col("next_usage_pct")) ** 2)).alias("model"),
-        F.sqrt(F.avg((F.lit(mean) - F.col("next_usage_pct")) ** 2)).alias("mean"),
-    ).first()
-    assert m.model < m.mean
+    feats = forecast_features(stg).where(F.col("next_usage_pct").isNotNull()).persist()
+    months = sorted(r.next_month for r in feats.select("next_month").distinct().collect())
+    later = F.col("next_month") >= months[len(months) * 4 // 5]
+    model = fit_forecaster(feats.where(~later))
+    scored = model.transform(VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features").transform(feats.where(later)))
+    error = {c: F.sqrt(F.avg((F.col(c) - F.col("next_usage_pct")) ** 2)).alias(c) for c in ("prediction", "usage_pct")}
+    m = scored.agg(*error.values()).first()
+    assert m.prediction < m.usage_pct
     out = usage_forecast(stg)
     assert out.where(F.col("forecast_usage_pct") < 0).count() == 0
     assert out.count() == stg.select("pokemon_name", "tier").distinct().count()
