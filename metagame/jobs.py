@@ -8,10 +8,9 @@ session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
-from metagame.plans import analyses, build, catalog, ingest, insights, marts, quality
+from metagame.plans import adoption, analyses, build, catalog, ingest, insights, marts, matchups, names, quality
 from metagame.plans.warehouse import Warehouse
 from metagame.session import scratch_folder
 from metagame.sources import responses
@@ -78,6 +77,8 @@ int_pokemon_movepool = _model("int_pokemon_movepool")
 int_type_matchups = _model("int_type_matchups")
 int_usage_trends = _model("int_usage_trends")
 int_teammate_pairs = _model("int_teammate_pairs")
+
+
 def _stored_dimensions(spark, base, names) -> tuple[Warehouse, dict[str, DataFrame], str]:
     """Write the named dimensions into a new mart folder and read them back."""
     wh = _wh(spark, base)
@@ -116,6 +117,13 @@ def fct_moveset(spark, base):
     return replace_table(fact, out, "fct_moveset")
 
 
+def fct_ability(spark, base):
+    """Write the four dimensions it looks up, then the ability fact over them; return the fact table."""
+    wh, d, out = _stored_dimensions(spark, base, ["dim_pokemon", "dim_abilities", "dim_tiers", "dim_months"])
+    fact = marts.fct_ability(wh.stg_smogon_movesets, d["dim_pokemon"], d["dim_abilities"], d["dim_tiers"], d["dim_months"])
+    return replace_table(fact, out, "fct_ability")
+
+
 def dedup_catalog_latest(spark, base):
     return catalog.dedup_catalog_latest({t: read_table(spark, base, t) for t in CATALOG_TABLES})
 
@@ -273,6 +281,32 @@ def approx_usage_quantiles(spark, base):
     return insights.approx_usage_quantiles(_wh(spark, base).stg_smogon_usage)
 
 
+def usage_share_by_generation(spark, base):
+    return insights.usage_share_by_generation(_wh(spark, base).stg_smogon_usage)
+
+
+def teammate_lift(spark, base):
+    return insights.teammate_lift(_wh(spark, base).int_teammate_pairs)
+
+
+def stale_usage_rows(spark, base):
+    wh = _wh(spark, base)
+    return insights.stale_usage_rows(wh.stg_smogon_usage, wh.raw("raw_usage"), wh.raw("raw_movesets"))
+
+
+def resolve_entity_names(spark, base):
+    wh = _wh(spark, base)
+    return names.resolve_entity_names(wh.stg_smogon_usage, wh.stg_pokeapi_pokemon)
+
+
+def metagame_matchups(spark, base):
+    return matchups.metagame_matchups(_wh(spark, base))
+
+
+def recommended_set_adoption(spark, base):
+    return adoption.recommended_set_adoption(read_table(spark, base, "raw_sets"), read_table(spark, base, "raw_movesets"))
+
+
 # keyed upserts and streams
 def merge_latest_usage(spark, base):
     from metagame.plans.current import merge_latest_usage as merge

@@ -6,11 +6,13 @@ aggregation; none gathers a whole group into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metagame.functions.calendar import tier_format, tier_generation
 from metagame.functions.json import dedup_map_entries, parse_json
 from metagame.operators.rows import previous_observation, top_k_per_group
+from metagame.plans.intermediate import INT_TEAMMATE_PAIRS_SQL
 from metagame.plans.marts import FCT_MOVESET_SQL, FCT_USAGE_SQL, move_slug
 from metagame.plans.warehouse import Warehouse
 
@@ -264,6 +266,63 @@ def usage_concentration(stg_usage: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def usage_share_by_generation(stg_usage: DataFrame) -> DataFrame:
+    """Per format and month, the usage held by entities first seen in each generation.
+
+    An entity belongs to the lowest generation in whose tiers it ever had a
+    row. Usage is added up per entity first, so only those sums meet the
+    entities' generations. Tiers without a generation or a format are left out.
+    """
+    rows = stg_usage.select(
+        tier_generation("tier").alias("generation"), tier_format("tier").alias("format"), "month", "pokemon_name", "usage_pct"
+    ).dropna(subset=["generation", "format"])
+    first = rows.groupBy("pokemon_name").agg(F.min("generation").alias("first_generation"))
+    held = (
+        rows.groupBy("format", "month", "pokemon_name")
+        .agg(F.sum("usage_pct").alias("usage"))
+        .join(first, "pokemon_name")
+        .groupBy("format", "month", "first_generation")
+        .agg(F.count(F.lit(1)).alias("entities"), F.sum("usage").alias("usage"))
+    )
+    total = F.sum("usage").over(Window.partitionBy("format", "month"))
+    return held.withColumn("usage_share", F.try_divide("usage", total))
+
+
+def teammate_lift(teammate_pairs: DataFrame) -> DataFrame:
+    """Every teammate edge with its weight over the product of both ends' usage.
+
+    High values mark real partnerships; a merely popular teammate has a high
+    weight but an average lift. NULL where an end has no usage.
+    """
+    lift = F.try_divide("co_occurrence_rate", F.col("pokemon_usage_pct") * F.col("teammate_usage_pct"))
+    return teammate_pairs.drop("pokemon_rank", "teammate_rank").withColumn("lift", lift)
+
+
+def stale_usage_rows(stg_usage: DataFrame, raw_usage: DataFrame, raw_movesets: DataFrame) -> DataFrame:
+    """Staged usage rows that a later load of their snapshot no longer has, with their age.
+
+    A document counts as a load even if it lists no entity at all. The load
+    times of a snapshot are few and are kept as one list.
+    """
+    times = ["tier", "month", "ingested_at"]
+    loads = raw_usage.select(times).unionByName(raw_movesets.select(times)).groupBy("tier", "month").agg(
+        F.collect_set("ingested_at").alias("_loads")
+    )
+    newer = F.filter("_loads", lambda load: load > F.col("ingested_at"))
+    return (
+        stg_usage.join(loads, ["tier", "month"])
+        .withColumn("_newer", newer)
+        .where(F.size("_newer") > 0)
+        .withColumn("latest_ingested_at", F.array_max("_newer"))
+        .select(
+            "usage_id", "pokemon_name", "tier", "month", "usage_pct", "rank", "raw_count", "ingested_at",
+            "latest_ingested_at",
+            F.size("_newer").cast("bigint").alias("newer_loads"),
+            F.timestamp_diff("SECOND", F.col("ingested_at"), F.col("latest_ingested_at")).alias("age_seconds"),
+        )
+    )
+
+
 # Expected results as DuckDB SQL over the raw tables; compared with the analyses in tests.
 _STG = """
 WITH stg AS (
@@ -402,3 +461,35 @@ FROM fm f JOIN dp ON dp.pokemon_key = f.pokemon_key
 WHERE NOT EXISTS (SELECT 1 FROM pool p WHERE p.pokemon_id = dp.pokemon_id
                   AND p.move_name = lower(replace(f.move_name, ' ', '-')))
 """
+
+USAGE_SHARE_BY_GENERATION_SQL = _STG + """
+, rows AS (
+  SELECT CAST(nullif(regexp_extract(tier, 'gen([0-9]+)(.*)', 1), '') AS BIGINT) AS generation,
+         nullif(regexp_extract(tier, 'gen([0-9]+)(.*)', 2), '') AS format, month, pokemon_name, usage_pct
+  FROM stg
+),
+first AS (
+  SELECT pokemon_name, min(generation) AS first_generation FROM rows WHERE format IS NOT NULL GROUP BY pokemon_name
+)
+SELECT format, month, first_generation, count(DISTINCT pokemon_name) AS entities, sum(usage_pct) AS usage,
+       sum(usage_pct) / nullif(sum(sum(usage_pct)) OVER (PARTITION BY format, month), 0) AS usage_share
+FROM rows JOIN first USING (pokemon_name) WHERE generation IS NOT NULL AND format IS NOT NULL
+GROUP BY format, month, first_generation
+"""
+
+TEAMMATE_LIFT_SQL = """
+SELECT * EXCLUDE (pokemon_rank, teammate_rank),
+       co_occurrence_rate / nullif(pokemon_usage_pct * teammate_usage_pct, 0) AS lift
+FROM (""" + INT_TEAMMATE_PAIRS_SQL + ")"
+
+STALE_USAGE_ROWS_SQL = _STG + """
+, loads AS (
+  SELECT DISTINCT tier, month, ingested_at AS loaded_at
+  FROM (SELECT tier, month, ingested_at FROM raw_usage UNION ALL SELECT tier, month, ingested_at FROM raw_movesets)
+)
+SELECT md5(s.pokemon_name || '-' || s.tier || '-' || s.month) AS usage_id, s.pokemon_name, s.tier, s.month, s.usage_pct,
+       s.rank, s.raw_count, s.ingested_at, max(l.loaded_at) AS latest_ingested_at, count(*) AS newer_loads,
+       CAST(floor(epoch(max(l.loaded_at)) - epoch(s.ingested_at)) AS BIGINT) AS age_seconds
+FROM stg s JOIN loads l ON l.tier = s.tier AND l.month = s.month AND l.loaded_at > s.ingested_at
+GROUP BY s.pokemon_name, s.tier, s.month, s.usage_pct, s.rank, s.raw_count, s.ingested_at
+"""

@@ -159,30 +159,31 @@ def fct_usage(stg_usage: DataFrame, dim_pokemon_df: DataFrame, dim_tiers_df: Dat
     )
 
 
-_SNAPSHOT_MOVES = "struct<data:map<string,struct<Moves:map<string,string>>>>"
-
-
-def flatten_moves(stg_movesets: DataFrame) -> DataFrame:
-    """(tier, month, pokemon_name, move_name, move_usage_pct) of the staged documents.
-
-    One parse per document; a repeated key counts once with its last value;
-    empty names and zero weights are kept. The payload is dropped right after
-    parsing so the exploded rows do not carry it.
+def snapshot_entities(documents: DataFrame, field: str) -> DataFrame:
+    """(tier, month, pokemon_name, amounts) of snapshot documents.
+
+    `amounts` lists the entries (key, value) of the entity's object `field`,
+    such as 'Moves', and is NULL if it has none. One parse per document; a
+    repeated key counts once with its last value; empty names and zero values
+    are kept. The payload is dropped right after parsing so the exploded rows
+    do not carry it.
     """
-    doc = parse_json("payload", _SNAPSHOT_MOVES)
-    parsed = stg_movesets.select("tier", "month", doc["data"].alias("data"))
+    doc = parse_json("payload", f"struct<data:map<string,struct<{field}:map<string,string>>>>")
+    parsed = documents.select("tier", "month", doc["data"].alias("data"))
     ents = parsed.select("tier", "month", F.inline(dedup_map_entries("data")))
-    per_entity = ents.select(
-        "tier", "month", F.col("key").alias("pokemon_name"), F.col("value.Moves").alias("moves")
+    amounts = F.transform(
+        dedup_map_entries(F.col("value")[field]),
+        lambda e: F.struct(e["key"].alias("key"), e["value"].try_cast("double").alias("value")),
     )
-    return per_entity.select(
-        "tier", "month", "pokemon_name", F.inline(dedup_map_entries("moves"))
-    ).select(
-        "tier",
-        "month",
-        "pokemon_name",
-        F.col("key").alias("move_name"),
-        F.col("value").try_cast("double").alias("move_usage_pct"),
+    return ents.select("tier", "month", F.col("key").alias("pokemon_name"), amounts.alias("amounts"))
+
+
+def flatten_moves(stg_movesets: DataFrame) -> DataFrame:
+    """(tier, month, pokemon_name, move_name, move_usage_pct) of the staged documents."""
+    return (
+        snapshot_entities(stg_movesets, "Moves")
+        .select("tier", "month", "pokemon_name", F.inline("amounts"))
+        .withColumnsRenamed({"key": "move_name", "value": "move_usage_pct"})
     )
 
 
@@ -232,6 +233,50 @@ def fct_moveset(
     )
 
 
+def fct_ability(
+    stg_movesets: DataFrame,
+    dim_pokemon_df: DataFrame,
+    dim_abilities_df: DataFrame,
+    dim_tiers_df: DataFrame,
+    dim_months_df: DataFrame,
+) -> DataFrame:
+    """Ability usage fact at (entity, ability, tier, month) grain from the newest documents.
+
+    `ability_share` is the ability's part of the entity's usage in its document,
+    taken before any key is looked up, so catalog entries that share a name
+    repeat rows but leave shares as they are. Names match as in the moveset fact.
+    """
+    value = F.aggregate("amounts", F.lit(0.0), lambda total, e: total + F.coalesce(e["value"], F.lit(0.0)))
+    abilities = (
+        snapshot_entities(stg_movesets, "Abilities")
+        .select("tier", "month", "pokemon_name", value.alias("_total"), F.inline("amounts"))
+        .withColumnsRenamed({"key": "ability_name", "value": "ability_usage"})
+        .withColumns({"_name_folded": F.lower("pokemon_name"), "_ability_slug": move_slug("ability_name")})
+    )
+    poke = pokemon_lookup(dim_pokemon_df).drop("pokemon_id")
+    known = dim_abilities_df.select(F.lower("ability_name").alias("_ability_slug"), "ability_key")
+    tiers = dim_tiers_df.select(F.col("tier_id").alias("tier"), "tier_key")
+    months = dim_months_df.select(F.col("month_id").alias("month"), "month_key")
+    return (
+        abilities.join(poke, "_name_folded", "left")
+        .join(known, "_ability_slug", "left")
+        .join(tiers, "tier", "left")
+        .join(months, "month", "left")
+        .select(
+            "pokemon_key",
+            "ability_key",
+            "tier_key",
+            "month_key",
+            "pokemon_name",
+            "ability_name",
+            "tier",
+            "month",
+            "ability_usage",
+            F.try_divide("ability_usage", "_total").alias("ability_share"),
+        )
+    )
+
+
 # Expected results as DuckDB SQL over the raw tables; compared with the marts in tests.
 _NULL = "'_dbt_utils_surrogate_key_null_'"
 
@@ -356,3 +401,41 @@ LEFT JOIN dm ON lower(replace(m.move_name, ' ', '-')) = lower(dm.name)
 LEFT JOIN tiers t ON t.tier = m.tier
 LEFT JOIN months mo ON mo.month = m.month
 """
+
+FCT_ABILITY_SQL = """
+WITH docs AS (
+  SELECT tier, month, payload FROM (
+    SELECT *, row_number() OVER (PARTITION BY tier, month ORDER BY ingested_at DESC) AS rn FROM raw_movesets)
+  WHERE rn = 1
+),
+entities AS (
+  SELECT d.tier, d.month, e.key AS pokemon_name, arg_max(CAST(e.value AS VARCHAR), e.id) AS value
+  FROM docs d, json_each(json_extract(d.payload, '$.data')) e
+  GROUP BY ALL
+),
+abilities AS (
+  SELECT n.tier, n.month, n.pokemon_name, a.key AS ability_name,
+         CAST(arg_max(CAST(a.value AS VARCHAR), a.id) AS DOUBLE) AS ability_usage
+  FROM entities n, json_each(json_extract(n.value, '$.Abilities')) a
+  GROUP BY ALL
+),
+shares AS (
+  SELECT *, ability_usage / nullif(sum(ability_usage) OVER (PARTITION BY tier, month, pokemon_name), 0) AS ability_share
+  FROM abilities
+),
+dp AS (
+  SELECT md5(CAST(CAST(json_extract_string(payload, '$.id') AS BIGINT) AS VARCHAR)) AS pokemon_key,
+         json_extract_string(payload, '$.name') AS name FROM raw_pokemon
+),
+da AS (
+  SELECT md5(CAST(CAST(json_extract_string(payload, '$.id') AS BIGINT) AS VARCHAR)) AS ability_key,
+         json_extract_string(payload, '$.name') AS name FROM raw_abilities
+)
+SELECT dp.pokemon_key, da.ability_key,
+       CASE WHEN s.tier IN (SELECT tier FROM raw_usage) THEN md5(s.tier) END AS tier_key,
+       CASE WHEN s.month IN (SELECT month FROM raw_usage) THEN md5(s.month) END AS month_key,
+       s.pokemon_name, s.ability_name, s.tier, s.month, s.ability_usage, s.ability_share
+FROM shares s
+LEFT JOIN dp ON lower(s.pokemon_name) = lower(dp.name)
+LEFT JOIN da ON lower(replace(s.ability_name, ' ', '-')) = lower(da.name)
+"""

@@ -49,10 +49,10 @@ def stg_smogon_teammates(raw_teammates: DataFrame) -> DataFrame:
     )
 
 
-def _newest_documents(raw_movesets: DataFrame) -> DataFrame:
-    """The newest row of each (tier, month) without moving the documents through a shuffle.
+def newest_documents(raw_movesets: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The row of each key that is last in `order`, without moving the documents through a shuffle.
 
-    Only the keys travel: the newest (file, row) of each snapshot is chosen
+    Only the keys travel: the last (file, row) of each key is chosen
     by a small aggregation and the documents are kept with a semi join on
     that row identity (broadcast while the key table is small, a sort-merge
     join beyond). Copies of a load tie on ingested_at and exactly one of
@@ -61,8 +61,8 @@ def _newest_documents(raw_movesets: DataFrame) -> DataFrame:
     located = raw_movesets.withColumns(
         {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     )
-    chosen = located.groupBy("tier", "month").agg(
-        F.max_by(F.struct("_file", "_row"), F.struct("ingested_at", "_file", "_row")).alias("_id")
+    chosen = located.groupBy(*keys).agg(
+        F.max_by(F.struct("_file", "_row"), F.struct(*order, "_file", "_row")).alias("_id")
     ).select("_id._file", "_id._row")
     return located.join(chosen, ["_file", "_row"], "left_semi").drop("_file", "_row")
 
@@ -73,7 +73,7 @@ def stg_smogon_movesets(raw_movesets: DataFrame) -> DataFrame:
     The document is replaced as a whole, so entities and moves that only an
     older load had disappear.
     """
-    latest = _newest_documents(raw_movesets)
+    latest = newest_documents(raw_movesets, ["tier", "month"], ["ingested_at"])
     return latest.select(
         surrogate_key("tier", "month").alias("moveset_file_id"),
         "tier",
