@@ -316,13 +316,13 @@ def merge_latest_usage(spark, base):
 
 def stream_latest_usage(spark, base):
     """Drain the folder's raw_usage as a stream into a keyed current-usage table and return it."""
+    from metagame.plans.current import current_usage_table, read_current_usage
     from metagame.sources.tables import stream_path
-    from metagame.sources.versioned import VersionedTable
     from metagame.streaming.ingest import usage_stream
 
     work = scratch_folder(spark, "usage-stream")
     usage_stream(spark, stream_path(base, "raw_usage"), f"{work}/current", f"{work}/progress")
-    return VersionedTable(spark, f"{work}/current").read()
+    return read_current_usage(current_usage_table(spark, f"{work}/current"))
 
 
 def incremental_snapshot_ingest(spark, base):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metagame.functions.calendar import tier_format, tier_generation
 from metagame.functions.json import dedup_map_entries, parse_json
-from metagame.operators.rows import previous_observation, top_k_per_group
+from metagame.operators.rows import previous_observation
 from metagame.plans.intermediate import INT_TEAMMATE_PAIRS_SQL
 from metagame.plans.marts import FCT_MOVESET_SQL, FCT_USAGE_SQL, move_slug
 from metagame.plans.warehouse import Warehouse
@@ -19,17 +19,16 @@ from metagame.plans.warehouse import Warehouse
 
 def mutual_teammates(stg_teammates: DataFrame) -> DataFrame:
     """Pairs listed in both directions in the same snapshot, with both weights; no self-edges."""
-    e = stg_teammates.select("tier", "month", "pokemon_name", "teammate_name", "usage_rate")
-    ab = e.where(F.col("pokemon_name") < F.col("teammate_name")).select(
-        "tier", "month", F.col("pokemon_name").alias("name_a"), F.col("teammate_name").alias("name_b"),
-        F.col("usage_rate").alias("rate_ab"),
-    )
-    ba = e.where(F.col("pokemon_name") > F.col("teammate_name")).select(
-        "tier", "month", F.col("teammate_name").alias("name_a"), F.col("pokemon_name").alias("name_b"),
-        F.col("usage_rate").alias("rate_ba"),
-    )
-    return ab.join(ba, ["tier", "month", "name_a", "name_b"], "inner").select(
-        "tier", "month", "name_a", "name_b", "rate_ab", "rate_ba"
+    ahead = F.col("pokemon_name") < F.col("teammate_name")
+    return (
+        stg_teammates.where(F.col("pokemon_name") != F.col("teammate_name"))
+        .groupBy(
+            "tier", "month",
+            F.least("pokemon_name", "teammate_name").alias("name_a"),
+            F.greatest("pokemon_name", "teammate_name").alias("name_b"),
+        )
+        .agg(F.max(F.when(ahead, F.col("usage_rate"))).alias("rate_ab"), F.max(F.when(~ahead, F.col("usage_rate"))).alias("rate_ba"))
+        .where("rate_ab is not null and rate_ba is not null")
     )
 
 
@@ -192,21 +191,12 @@ def snapshot_row_agreement(raw_movesets: DataFrame, raw_usage: DataFrame, raw_te
 
 def unmatched_names(wh: Warehouse) -> DataFrame:
     """Statistics names of entities and moves without a catalog entry, with fact rows affected."""
-    u = wh.fct_usage.where(F.col("pokemon_key").isNull()).select("pokemon_name")
-    m = wh.fct_moveset
-    ents = (
-        u.unionByName(m.where(F.col("pokemon_key").isNull()).select("pokemon_name"))
-        .groupBy(F.col("pokemon_name").alias("name"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("fact_rows"))
-        .select(F.lit("entity").alias("source"), "name", "fact_rows")
-    )
-    moves = (
-        m.where(F.col("move_key").isNull())
-        .groupBy(F.col("move_name").alias("name"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("fact_rows"))
-        .select(F.lit("move").alias("source"), "name", "fact_rows")
+    miss = lambda key, source, name: F.when(F.col(key).isNull(), F.struct(F.lit(source).alias("source"), F.col(name).alias("name")))
+    entity = miss("pokemon_key", "entity", "pokemon_name")
+    misses = wh.fct_usage.select(F.array_compact(F.array(entity)).alias("misses")).unionByName(
+        wh.fct_moveset.select(F.array_compact(F.array(entity, miss("move_key", "move", "move_name"))).alias("misses"))
     )
-    return ents.unionByName(moves)
+    return misses.select(F.inline("misses")).groupBy("source", "name").agg(F.count(F.lit(1)).alias("fact_rows"))
 
 
 def moves_outside_movepool(wh: Warehouse) -> DataFrame:
@@ -247,22 +237,21 @@ def usage_concentration(stg_usage: DataFrame, top: int = 10) -> DataFrame:
     when one entity takes all); top_share = share of the `top` entities
     with the most usage (ties by name). Snapshots with no usage give NULLs.
     """
-    totals = stg_usage.groupBy("tier", "month").agg(
-        F.count(F.lit(1)).cast("bigint").alias("entities"),
+    place = Window.partitionBy("tier", "month").orderBy(F.col("usage_pct").desc(), F.col("pokemon_name"))
+    sums = stg_usage.withColumn("_place", F.row_number().over(place)).groupBy("tier", "month").agg(
+        F.count(F.lit(1)).alias("entities"),
         F.sum("usage_pct").alias("total_usage"),
-        F.sum(F.col("usage_pct") * F.col("usage_pct")).alias("_sq"),
+        F.sum(F.col("usage_pct") * F.col("usage_pct")).alias("_squares"),
+        F.sum(F.when(F.col("_place") <= top, F.col("usage_pct"))).alias("_top"),
     )
-    leaders = top_k_per_group(
-        stg_usage, ["tier", "month"], [F.col("usage_pct").desc(), F.col("pokemon_name").asc()], top
-    ).groupBy("tier", "month").agg(F.sum("usage_pct").alias("_top"))
-    share = F.when(F.col("total_usage") > 0, F.col("_top") / F.col("total_usage"))
-    return totals.join(leaders, ["tier", "month"], "left").select(
+    some = F.col("total_usage") > 0
+    return sums.select(
         "tier",
         "month",
         "entities",
         "total_usage",
-        F.when(F.col("total_usage") > 0, F.col("_sq") / (F.col("total_usage") * F.col("total_usage"))).alias("hhi"),
-        share.alias("top_share"),
+        F.when(some, F.col("_squares") / (F.col("total_usage") * F.col("total_usage"))).alias("hhi"),
+        F.when(some, F.col("_top") / F.col("total_usage")).alias("top_share"),
     )
 
 

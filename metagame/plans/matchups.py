@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metagame.plans.names import RESOLVE_ENTITY_NAMES_SQL, resolve_entity_names
+from metagame.plans.names import RESOLVE_ENTITY_NAMES_SQL, match_names
 from metagame.plans.warehouse import Warehouse
+from metagame.session import checkpoint_dir
 
 SUPER_EFFECTIVE = 2.0
 
@@ -14,8 +15,8 @@ SUPER_EFFECTIVE = 2.0
 def entity_kinds(wh: Warehouse) -> DataFrame:
     """(pokemon_name, kind) of every statistics name with a type; a kind is its sorted list of types."""
     types = wh.dim_pokemon.select("pokemon_id", F.explode(F.array("type_1", "type_2")).alias("type")).dropna()
-    names = resolve_entity_names(wh.stg_smogon_usage, wh.stg_pokeapi_pokemon).select("pokemon_name", "pokemon_id")
-    return names.join(types, "pokemon_id").groupBy("pokemon_name").agg(F.sort_array(F.collect_set("type")).alias("kind"))
+    names = wh.raw("raw_usage").select("pokemon_name").distinct()
+    return match_names(names, wh.stg_pokeapi_pokemon).join(types, "pokemon_id").groupBy("pokemon_name").agg(F.sort_array(F.collect_set("type")).alias("kind"))
 
 
 def super_effective_kinds(kinds: DataFrame, type_matchups: DataFrame) -> DataFrame:
@@ -42,18 +43,20 @@ def metagame_matchups(wh: Warehouse) -> DataFrame:
 
     Entities of the same types fare alike, so usage is first added up by kind.
     There are only as many kinds as the catalog has combinations of types, and
-    no two entities are ever paired.
+    no two entities are ever paired. The kinds of all names, a small table that
+    several steps read, are kept in the checkpoint folder.
     """
-    kinds = entity_kinds(wh)
+    checkpoint_dir(wh.spark)
+    kinds = entity_kinds(wh).checkpoint()
     field = wh.stg_smogon_usage.select("tier", "month", "pokemon_name", "usage_pct").join(kinds, "pokemon_name")
     usage = field.groupBy("tier", "month", "kind").agg(F.sum("usage_pct").alias("usage"))
     total = usage.groupBy("tier", "month").agg(F.sum("usage").alias("total"))
     hits = super_effective_kinds(kinds.select("kind").distinct(), wh.int_type_matchups)
-    none, one = F.lit(0.0), F.lit(1.0)
-    # by the kind whose usage counts: the kinds that hit it, and those that it hits
-    meets = hits.select(F.col("defender").alias("kind"), F.col("attacker").alias("own"), one.alias("hit"), none.alias("threat")).unionByName(
-        hits.select(F.col("attacker").alias("kind"), F.col("defender").alias("own"), none.alias("hit"), one.alias("threat"))
+    # each pair counts for both: the defender's usage is hit by the attacker, the attacker's is a threat to the defender
+    met = lambda own, other, hit: F.struct(
+        F.col(own).alias("own"), F.col(other).alias("kind"), F.lit(hit).alias("hit"), F.lit(1.0 - hit).alias("threat")
     )
+    meets = hits.select(F.inline(F.array(met("attacker", "defender", 1.0), met("defender", "attacker", 0.0))))
     answers = (
         usage.join(meets, "kind")
         .groupBy("tier", "month", F.col("own").alias("kind"))
@@ -67,8 +70,8 @@ def metagame_matchups(wh: Warehouse) -> DataFrame:
             "month",
             "pokemon_name",
             "usage_pct",
-            F.try_divide(F.coalesce("hit", none), "total").alias("hits_share"),
-            F.try_divide(F.coalesce("threat", none), "total").alias("threat_share"),
+            F.try_divide(F.coalesce("hit", F.lit(0.0)), "total").alias("hits_share"),
+            F.try_divide(F.coalesce("threat", F.lit(0.0)), "total").alias("threat_share"),
         )
     )
 

@@ -83,7 +83,9 @@ class Warehouse:
 
     @cached_property
     def int_teammate_pairs(self) -> DataFrame:
-        return intermediate.int_teammate_pairs(self.stg_smogon_teammates, self.stg_smogon_usage)
+        # divided by the first lookup's key, the edges are staged and looked up without another shuffle
+        edges = staging.stg_smogon_teammates(self.raw("raw_teammates").repartition("pokemon_name", "tier", "month"))
+        return intermediate.int_teammate_pairs(edges, self.stg_smogon_usage)
 
     @cached_property
     def int_pokemon_movepool(self) -> DataFrame:

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metagame.functions.json import STRICT_JSON
+
 _ENVELOPE = T.StructType(
     [
         T.StructField("ingested_at", T.TimestampType()),
@@ -127,22 +130,33 @@ def stream_path(base: str, name: str) -> str:
     return path
 
 
+# JSON types (as Spark names those of variants) that fit a column; a timestamp is written as text.
+_FITTING_JSON = {
+    T.StringType(): "STRING",
+    T.TimestampType(): "STRING",
+    T.LongType(): "BIGINT",
+    T.IntegerType(): "BIGINT",
+    T.DoubleType(): "BIGINT|DOUBLE|DECIMAL.*",
+}
+
+
 def load_ndjson(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Newline-delimited JSON rows of a raw table, against its declared schema.
 
-    Reading fails on a malformed line, and on a missing value in any column
-    (every raw column is required), instead of loading a partial table.
+    Every raw column is required. Reading fails on a malformed line, a missing
+    or null value, and a value of another type (a number where text belongs),
+    instead of loading a partial table.
     """
-    from pyspark.sql import functions as F
-
-    schema = RAW_SCHEMAS[name]
-    rows = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-    return rows.select(
-        *[
-            F.coalesce(F.col(f.name), F.raise_error(F.lit(f"{name}.{f.name} is required")).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    fields = RAW_SCHEMAS[name].fields
+    as_written = T.StructType([T.StructField(f.name, T.VariantType()) for f in fields])
+    rows = spark.read.schema(as_written).options(mode="FAILFAST", **STRICT_JSON).json(path)
+
+    def required(f: T.StructField) -> Column:
+        fits = F.schema_of_variant(f.name).rlike(f"^({_FITTING_JSON[f.dataType]})$")
+        wrong = F.raise_error(F.lit(f"{name}.{f.name} is required as {f.dataType.simpleString()}"))
+        return F.when(fits, F.variant_get(f.name, "$", f.dataType.simpleString())).otherwise(wrong.cast(f.dataType))
+
+    return rows.select(*[required(f).alias(f.name) for f in fields])
 
 
 def land_documents(spark: SparkSession, path: str, run_ts) -> DataFrame:
@@ -150,9 +164,8 @@ def land_documents(spark: SparkSession, path: str, run_ts) -> DataFrame:
 
     One row per file, read whole; `source_url` is the file's path and
     `ingested_at` the run's timestamp (passed in, so reruns are reproducible).
+    Spark's file scans skip files of no bytes, so an empty file gives no row.
     """
-    from pyspark.sql import functions as F
-
     return spark.read.text(path, wholetext=True).select(
         F.lit(run_ts).cast("timestamp").alias("ingested_at"),
         F.col("_metadata.file_path").alias("source_url"),

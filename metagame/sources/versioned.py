@@ -1,57 +1,64 @@
-"""A keyed table kept as numbered full versions in one folder.
-
-Plain Parquet has no in-place update, so an upsert writes the merged result
-as version N+1 (`v=00000002/`) next to version N and readers take the
-highest complete version (one with a `_SUCCESS` marker). A crashed write
-leaves an incomplete folder that readers ignore and the next write skips
-past. Folders are listed through Hadoop's FileSystem, so any cluster
-file system works.
+"""A keyed table in one folder whose writes replace only the parts they touch.
+
+Plain Parquet has no in-place update, so a write adds a folder (`v=00000002/`)
+with a new copy of each part that changes, and readers take the newest complete
+copy of every part. A folder is complete once it has its `_SUCCESS` marker: a
+crashed write leaves one that readers ignore and the next write skips past.
+Earlier copies stay as they are, for readers that still use them. Folders are
+listed through Hadoop's FileSystem, so any cluster file system works.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    """Rows are divided into parts by the text of column `part_by`, of which there should be few values."""
+
+    def __init__(self, spark: SparkSession, path: str, part_by: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.part_by = part_by
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-    def _versions(self) -> tuple[list[int], list[int]]:
-        """(complete versions, all version folders), ascending."""
-        fs, root, jvm = self._fs()
+    def _subfolders(self, path: str, prefix: str) -> list[str]:
+        """Names of the folders below `path` that start with `prefix`, ascending."""
+        root = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(root):
-            return [], []
-        complete, every = [], []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v="):
-                n = int(name[2:])
-                every.append(n)
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    complete.append(n)
-        return sorted(complete), sorted(every)
-
-    def _folder(self, n: int) -> str:
-        return f"{self.path}/v={n:08d}"
-
-    def current_version(self) -> int | None:
-        complete, _ = self._versions()
-        return complete[-1] if complete else None
-
-    def read(self) -> DataFrame | None:
-        n = self.current_version()
-        return None if n is None else self.spark.read.parquet(self._folder(n))
-
-    def write_next(self, df: DataFrame) -> int:
-        """Write `df` as the next version and return its number."""
-        _, every = self._versions()
-        n = (every[-1] + 1) if every else 1
-        df.write.mode("errorifexists").parquet(self._folder(n))
-        return n
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+    def _complete(self, folder: str) -> bool:
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}/_SUCCESS")
+        return marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+    def _part(self) -> Column:
+        """The part of a row, in characters that any file system takes."""
+        return F.coalesce(F.regexp_replace(F.col(self.part_by), "[^0-9A-Za-z-]", "_"), F.lit("none"))
+
+    def part_folders(self) -> dict[str, str]:
+        """Folder of the newest complete copy of every part."""
+        newest = {}
+        for version in self._subfolders(self.path, "v="):
+            if self._complete(version):
+                for part in self._subfolders(f"{self.path}/{version}", "part="):
+                    newest[part.removeprefix("part=")] = f"{self.path}/{version}/{part}"
+        return newest
+
+    def read(self, parts: list[str] | None = None) -> DataFrame | None:
+        """The rows of all parts, or of those named; None if there are none."""
+        folders = [f for part, f in self.part_folders().items() if parts is None or part in parts]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        return [r.part for r in rows.select(self._part().alias("part")).distinct().collect()]
+
+    def replace_parts(self, rows: DataFrame) -> None:
+        """Write `rows` as the new contents of every part that they belong to; other parts stay."""
+        versions = self._subfolders(self.path, "v=")
+        n = int(versions[-1].removeprefix("v=")) + 1 if versions else 1
+        # rebalancing gives each part few files and splits parts that are large
+        parted = rows.withColumn("part", self._part()).hint("rebalance", "part")
+        parted.write.mode("errorifexists").partitionBy("part").parquet(f"{self.path}/v={n:08d}")

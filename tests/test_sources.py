@@ -7,7 +7,8 @@ import tempfile
 
 import pytest
 
-from metagame.sources.tables import land_documents, load_ndjson
+from metagame.plans.ingest import append_ndjson, land_document_files
+from metagame.sources.tables import land_documents, load_ndjson, read_table
 
 
 def test_land_documents_keeps_bytes(spark):
@@ -28,8 +29,26 @@ def test_load_ndjson_requires_every_column(spark):
     with open(os.path.join(folder, "ok.json"), "w") as f:
         f.write(json.dumps(good) + "\n")
     assert load_ndjson(spark, folder, "raw_usage").count() == 1
-    bad = tempfile.mkdtemp(prefix="ndjson-test-")
-    with open(os.path.join(bad, "bad.json"), "w") as f:
-        f.write(json.dumps({k: v for k, v in good.items() if k != "rank"}) + "\n")
-    with pytest.raises(Exception):
-        load_ndjson(spark, bad, "raw_usage").collect()
+    wrong = [{k: v for k, v in good.items() if k != "rank"}, good | {"tier": None}, good | {"tier": 9}, good | {"rank": 1.5},
+             good | {"usage_pct": "0.5"}, good | {"ingested_at": "soon"}, "{"]
+    out = tempfile.mkdtemp(prefix="ndjson-test-")
+    for record in wrong:
+        bad = tempfile.mkdtemp(prefix="ndjson-test-")
+        with open(os.path.join(bad, "bad.json"), "w") as f:
+            f.write(json.dumps(good) + "\n" + (record if isinstance(record, str) else json.dumps(record)) + "\n")
+        with pytest.raises(Exception):
+            append_ndjson(spark, bad, out, "raw_usage")
+    assert os.listdir(out) == []
+    append_ndjson(spark, folder, out, "raw_usage")
+    assert read_table(spark, out, "raw_usage").count() == 1
+
+
+def test_files_that_are_not_json_do_not_stop_the_rest(spark):
+    files, out = tempfile.mkdtemp(prefix="landing-test-"), tempfile.mkdtemp(prefix="landing-test-")
+    for name, body in {"a": '{"id": 1}\n', "b": '{"id": 2', "c": " ", "d": '{"id": 3}]'}.items():  # made up, three of them broken
+        with open(os.path.join(files, f"{name}.json"), "w") as f:
+            f.write(body)
+    rows = land_document_files(spark, {"raw_moves": files}, out, dt.datetime(2027, 1, 7, 6, 0, 0)).collect()
+    assert [(r.target_table, r.payload) for r in rows] == [("raw_moves", '{"id": 1}\n')]
+    assert read_table(spark, out, "raw_moves").count() == 1
+    assert read_table(spark, out, "quarantine_documents").count() == 3

@@ -5,11 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from metagame.plans.current import CURRENT_COLUMNS, merge_latest, merge_latest_usage
+from metagame.plans.current import CURRENT_COLUMNS, current_usage_table, merge_into, merge_latest, merge_latest_usage
 from metagame.plans.ingest import ingest_snapshots
 from metagame.sources import responses as R
 from metagame.sources.tables import read_table
-from metagame.sources.versioned import VersionedTable
 from metagame.streaming.ingest import read_streamed, snapshot_stream, usage_stream
 
 
@@ -76,5 +75,19 @@ def test_usage_stream_restart(spark, data_dir):
         if i == 0:
             usage_stream(spark, os.path.join(landing, "*"), os.path.join(work, "cur"), os.path.join(work, "p"))
     usage_stream(spark, os.path.join(landing, "*"), os.path.join(work, "cur"), os.path.join(work, "p"), files_per_batch=1)
-    got = VersionedTable(spark, os.path.join(work, "cur")).read()
+    got = current_usage_table(spark, os.path.join(work, "cur")).read()
     assert _multiset(got, CURRENT_COLUMNS) == _multiset(merge_latest(None, raw), CURRENT_COLUMNS)
+
+
+def test_merge_rewrites_only_the_months_of_its_batch(spark, data_dir):
+    raw = read_table(spark, os.path.join(data_dir, "odd"), "raw_usage")
+    path = tempfile.mkdtemp(prefix="merge-test-")
+    merge_latest_usage(raw, path)
+    table = current_usage_table(spark, path)
+    before = table.part_folders()
+    month = sorted(before)[-1]
+    later = raw.where(F.col("month") == month).withColumn("ingested_at", F.lit("2099-01-01").cast("timestamp"))
+    merge_into(table, later.withColumn("usage_pct", F.lit(7.0)))
+    after = table.part_folders()
+    assert {m for m in after if after[m] != before.get(m)} == {month}
+    assert table.read().where("usage_pct = 7").count() == later.select("pokemon_name", "tier").distinct().count()
