@@ -65,6 +65,10 @@ class PieceEncoder:
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def values_of(self, pieces: list[str]) -> list[list[int]]:
+        """What is kept of each new piece: its ids."""
+        return [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
     def encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The slot of each piece; pieces not met before are encoded by the tokenizer."""
         hashes, first, back = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
@@ -77,8 +81,7 @@ class PieceEncoder:
         if not known.all():
             new = first[~known]
             raw = data.tobytes()
-            found = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())], add_special_tokens=False)
-            ids = [x.ids for x in found]
+            ids = self.values_of([raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             slots = len(self.lengths) + np.arange(len(ids))
             self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)

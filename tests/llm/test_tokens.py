@@ -73,7 +73,7 @@ def test_prefix_tables_answer_every_cut(spark, word_level):
         assert rows[i]["n_bytes"] == len(text.encode())
         for n in range(0, len(text) + 1, 1 if len(text) < 80 else 37):
             expected = len(library.encode(text[:n], add_special_tokens=False).ids)
-            assert prefix_counts.count_at(text, rows[i]["ends"], rows[i]["counts"], n, word_level) == expected
+            assert prefix_counts.count_at(text, rows[i]["ends"], rows[i]["counts"], n) == expected
 
 
 def test_longest_prefix_within_a_budget(spark, word_level):
@@ -82,6 +82,28 @@ def test_longest_prefix_within_a_budget(spark, word_level):
     assert sorted(map(tuple, found.collect())) == [(0, 13, 5), (1, 0, 0), (2, 0, 0)]
 
 
+@pytest.mark.parametrize("level", ["byte_level", "word_level"])
+def test_counts_inside_pieces_equal_those_of_cut_texts(level, request):
+    spec = request.getfixturevalue(level)
+    library, encoder = Tokenizer.from_str(spec), prefix_counts.PrefixEncoder(spec)
+    parts = ["'re", "'ll", "r", "x", "e", "\u0301", "\u0323", "か", "\u3099", "İ", "Σ", " ", "\n", "\u1112\u1161\u11ab", "!", "'", "1", "<|endoftext|>", "=", "\u0338"]
+    rng = random.Random(3)
+    mixed = ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(500)]
+    for text in [*random_texts(300), *mixed, *("".join(rng.choices("etaoinshr", k=40)) for _ in range(100))]:
+        cut = library.encode_batch([text[: i + 1] for i in range(len(text))], add_special_tokens=False)
+        assert encoder.prefix_counts(text) == [len(x.ids) for x in cut], repr(text)
+
+
+def test_budget_cuts_a_text_without_spaces(spark, word_level):
+    library = Tokenizer.from_str(word_level)
+    texts = ["日本語のテキストと中文的文字。" * 30, "QmFzZTY0IHRleHQ" * 40, "some words before " + "ünïcödé" * 50]
+    rows = prefix_counts.prefix_counts(documents(spark, texts), word_level)
+    found = by_id(rows.select("doc_id", prefix_counts.bytes_within(rows["ends"], rows["counts"], 50).alias("n")))
+    for i, text in enumerate(texts):
+        fits = [n for n in range(len(text) + 1) if len(library.encode(text[:n], add_special_tokens=False).ids) <= 50]
+        assert found[i]["n"] == len(text[: fits[-1]].encode()) > 50
+
+
 def test_token_files_read_back(spark, byte_level):
     library = Tokenizer.from_str(byte_level)
     docs = documents(spark).repartition(3)
