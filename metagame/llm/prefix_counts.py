@@ -19,7 +19,7 @@ from metagame.llm.token_tables import PieceEncoder
 
 SCHEMA = "doc_id long, n_bytes long, ends array<int>, counts array<int>"
 
-_SPACES = re.compile(r"[\t-\r \x85\xa0  -     　]{2,}")
+_SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}")
 
 
 @lru_cache(maxsize=1)

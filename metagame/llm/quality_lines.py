@@ -1,6 +1,6 @@
 """Quality rules of documents, with lines that a host repeats across its documents taken out.
 
-A short line found in many different documents of one host is a notice, a menu
+A line found in many different documents of one host is a notice, a menu
 or another template part. Such lines are removed, and a document that has next
 to nothing else is rejected. Everything is built-in DataFrame functions.
 """
@@ -43,8 +43,11 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), SPACES, " "), "[0-9]+", "0")))
 
 
-def document_figures(docs: DataFrame, host: str, max_line_words: int) -> DataFrame:
-    """Figures within each document, and its short lines as (key, n_words)."""
+def document_figures(docs: DataFrame, host: str) -> DataFrame:
+    """Figures within each document, and its lines as (key, n_words).
+
+    `sketch` is the smallest hash of its 5-word runs, which near copies mostly share.
+    """
     text = F.coalesce("text", F.lit(""))
     runs = ", ".join(f"hashes[i + {k}]" for k in range(1, RUN))
     return (
@@ -65,39 +68,40 @@ def document_figures(docs: DataFrame, host: str, max_line_words: int) -> DataFra
             (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             F.expr(_COVERED).alias("n_repeat_words"),
-            F.filter(
-                F.transform("lines", lambda x: F.struct(line_key(x).alias("key"), F.size(_words(x)).alias("n_words"))),
-                lambda x: x["n_words"] <= max_line_words,
-            ).alias("lines"),
+            F.coalesce(F.array_min("runs"), F.xxhash64("text")).alias("sketch"),
+            F.transform("lines", lambda x: F.struct(line_key(x).alias("key"), F.size(_words(x)).alias("n_words"))).alias("lines"),
         )
     )
 
 
 def quality_rules(
-    docs: DataFrame, host: str = "source", max_documents: int = 100, max_share: float = 0.01, max_line_words: int = 25, min_words: int = 10
+    docs: DataFrame, host: str = "source", max_documents: int = 100, max_share: float = 0.01, min_words: int = 10
 ) -> DataFrame:
     """Figures, removed lines and verdict for every different (doc_id, text) of docs(doc_id, text, host).
 
     `base_failed`: under `min_words` words, or over a fifth of them in 5-word
-    runs that the text repeats. A line of up to `max_line_words` words is
-    removed when it is in more than `max_documents` different texts of its host
-    and in more than `max_share` of them; exact copies count once. A document is
-    kept unless it failed or the other lines have under `min_words` words.
+    runs that the text repeats. A line is removed when it is in more than
+    `max_documents` different texts of its host and in more than `max_share` of
+    them; exact copies count once. It stays if those texts are near copies of
+    each other: if they have one sketch, or under a tenth as many as texts. A
+    document is kept unless it failed or the other lines have under `min_words` words.
 
     A null text counts as empty and fails; a null host is a host of its own;
     rows that repeat both doc_id and text give one row; other columns are not read.
     """
     table = scratch_folder(docs.sparkSession, "document-figures")
-    document_figures(docs, host, max_line_words).write.parquet(table)
+    document_figures(docs, host).write.parquet(table)
     figures = docs.sparkSession.read.parquet(table)
-    lines = figures.select("host", "text_key", "doc_id", F.explode("lines").alias("line")).select("host", "text_key", "doc_id", "line.*")
+    lines = figures.select("host", "text_key", "sketch", "doc_id", F.explode("lines").alias("line")).select("host", "text_key", "sketch", "doc_id", "line.*")
     texts = figures.select("host", "text_key").distinct().groupBy("host").agg(F.count("*").alias("n_texts"))
     frequent = (
-        lines.select("host", "key", "text_key")
+        lines.select("host", "key", "text_key", "sketch")
         .distinct()
-        .groupBy("host", "key")
+        .groupBy("host", "key", "sketch")
         .agg(F.count("*").alias("n"))
-        .where(F.col("n") > max_documents)
+        .groupBy("host", "key")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("n_sketches"))
+        .where((F.col("n") > max_documents) & (F.col("n_sketches") > 1) & (10 * F.col("n_sketches") >= F.col("n")))
         .join(texts, "host")
         .where(F.col("n") > max_share * F.col("n_texts"))
         .select("host", "key")
@@ -122,7 +126,7 @@ def quality_rules(
         .withColumn("removed_lines", removed)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("n_words") - gone >= min_words))
-        .drop("document", "lines", "host")
+        .drop("document", "lines", "host", "sketch")
     )
 
 

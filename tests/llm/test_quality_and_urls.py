@@ -48,6 +48,18 @@ def test_template_lines_go_and_empty_shells_with_them(spark):
     assert quality_lines.quality_rules(docs.limit(0)).count() == 0
 
 
+def test_long_notices_go_and_near_copies_stay(spark):
+    rng = random.Random(8)
+    words = lambda n: " ".join(f"w{rng.randrange(10**9):x}y" for _ in range(n))
+    notice, article = words(40), [words(60) for _ in range(5)]
+    texts = [f"{notice}\n{words(30)}" for _ in range(150)] + [notice] + ["\n".join([*article, f"copy {'x' * i}"]) for i in range(150)]
+    docs = documents(spark, texts).withColumn("source", quality_lines.F.lit("one"))
+    rows = by_id(quality_lines.quality_rules(docs))
+    assert all(rows[i]["kept"] and len(rows[i]["removed_lines"]) == 1 for i in range(150))
+    assert not rows[150]["kept"] and not rows[150]["base_failed"]
+    assert all(rows[i]["kept"] and not rows[i]["removed_lines"] for i in range(151, 301))
+
+
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
