@@ -75,14 +75,14 @@ def document_figures(docs: DataFrame, host: str) -> DataFrame:
 
 
 def quality_rules(
-    docs: DataFrame, host: str = "source", max_documents: int = 100, max_share: float = 0.01, min_words: int = 10
+    docs: DataFrame, host: str = "source", max_documents: int = 20, max_share: float = 0.5, min_words: int = 10
 ) -> DataFrame:
     """Figures, removed lines and verdict for every different (doc_id, text) of docs(doc_id, text, host).
 
     `base_failed`: under `min_words` words, or over a fifth of them in 5-word
     runs that the text repeats. A line is removed when it is in more than
-    `max_documents` different texts of its host and in more than `max_share` of
-    them; exact copies count once. It stays if those texts are near copies of
+    `max_documents` different texts of its host, or in three or more that are over
+    `max_share` of them; exact copies count once. It stays if those texts are near copies of
     each other: if they have one sketch, or under a tenth as many as texts. A
     document is kept unless it failed or the other lines have under `min_words` words.
 
@@ -101,9 +101,9 @@ def quality_rules(
         .agg(F.count("*").alias("n"))
         .groupBy("host", "key")
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_sketches"))
-        .where((F.col("n") > max_documents) & (F.col("n_sketches") > 1) & (10 * F.col("n_sketches") >= F.col("n")))
+        .where((F.col("n") > 2) & (F.col("n_sketches") > 1) & (10 * F.col("n_sketches") >= F.col("n")))
         .join(texts, "host")
-        .where(F.col("n") > max_share * F.col("n_texts"))
+        .where((F.col("n") > max_documents) | (F.col("n") > max_share * F.col("n_texts")))
         .select("host", "key")
     )
     found = (

@@ -60,6 +60,16 @@ def test_long_notices_go_and_near_copies_stay(spark):
     assert all(rows[i]["kept"] and not rows[i]["removed_lines"] for i in range(151, 301))
 
 
+def test_small_and_hot_hosts_lose_their_notices(spark):
+    rng = random.Random(9)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(n))
+    notice = words(12)
+    texts = [f"{notice}\n{words(30)}" for _ in range(38)] + [words(30) for _ in range(3000)]
+    docs = documents(spark, texts).withColumn("source", quality_lines.F.expr("if(doc_id < 8, 'small', 'hot')"))
+    rows = by_id(quality_lines.quality_rules(docs))
+    assert [i for i in rows if rows[i]["removed_lines"]] == sorted(range(38), key=list(rows).index)
+
+
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
