@@ -12,12 +12,15 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metagame.functions.json import let
 from metagame.llm.components import connected_components
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+
 
 def url_host(url: Column) -> Column:
     """What stands between `://` and the path, A-Z in lower case; empty if there is none."""
@@ -33,10 +36,63 @@ def address(url: Column) -> Column:
     return F.regexp_replace(url, "(?s)#.*", "")
 
 
+def unescape(text: Column) -> Column:
+    """Text with its numeric character references, and those that XML names, decoded."""
+
+    def decoded(part: Column) -> Column:
+        digits = F.regexp_extract(part, "^&#0*([0-9]{1,5});", 1)
+        hexadecimal = F.regexp_extract(part, "^&#[xX]0*([0-9a-fA-F]{1,4});", 1)
+        code = F.when(digits != "", digits.try_cast("int")).when(hexadecimal != "", F.conv(hexadecimal, 16, 10).try_cast("int"))
+        letter = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        return F.when((code > 0) & (code < 0xD800), F.concat(letter, F.regexp_replace(part, "^&#[^;]*;", ""))).otherwise(part)
+
+    text = F.array_join(F.transform(F.split(text, "(?=&#)"), decoded), "")
+    for name, letter in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("apos", "'"), ("amp", "&")):
+        text = F.replace(text, F.lit(f"&{name};"), F.lit(letter))
+    return text
+
+
+def resolve(base: Column, target: Column) -> Column:
+    """The address that a link on the page `base` leads to; an empty target leads to the page itself."""
+    return let(base, lambda page: let(target, lambda link: let(_joined(page, link), _walked)))
+
+
+def _joined(base: Column, target: Column) -> Column:
+    site = F.regexp_extract(base, r"(?s)^([^/?#]*://[^/?#]*)", 1)
+    folder = F.regexp_extract(base, r"(?s)^[^/?#]*://[^/?#]*(/(?:[^?#]*/)?)", 1)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), target)
+        .when(site == "", F.lit(None))
+        .when(target.startswith("//"), F.concat(F.regexp_extract(site, "^[^/]*", 0), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.rlike("^[?]"), F.concat(F.regexp_replace(base, "(?s)[?#].*", ""), target))
+        .when(target.rlike("^(#|$)"), F.concat(address(base), target))
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
+    )
+
+
+def _walked(joined: Column) -> Column:
+    """An address without the steps . and .. in its path."""
+    parts = r"(?s)^([^/?#]*://[^/?#]*)([^?#]*)(.*)$"
+    steps = F.split(F.regexp_replace(F.regexp_extract(joined, parts, 2), r"(/[.]{1,2})$", "$1/"), "/")
+    walked = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    path = F.array_join(walked, "/")
+    return F.when(joined.rlike(r"^[^/?#]*://[^?#]*/[.]{1,2}([/?#]|$)"), F.concat(F.regexp_extract(joined, parts, 1), path, F.regexp_extract(joined, parts, 3))).otherwise(joined)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """(source, target): absolute canonical links and refreshes in the html of pages(url, html)."""
+    """(source, target): canonical links and refreshes in the html of pages(url, html), as absolute addresses.
+
+    Relative ones start from the page's url, or from what its `<base>` names.
+    """
     found = F.array(*(F.regexp_extract("html", pattern, 1) for pattern in (_CANONICAL, _REFRESH)))
-    return pages.select(F.col("url").alias("source"), F.explode(found).alias("target")).where("target like '%://%'")
+    base = resolve(F.col("url"), unescape(F.regexp_extract("html", _BASE, 1)))
+    links = pages.select("url", F.when(F.col("html").rlike(_BASE), base).otherwise(F.col("url")).alias("base"), F.explode(found).alias("target")).where("target != ''")
+    return links.select(F.col("url").alias("source"), resolve(F.col("base"), unescape(F.col("target"))).alias("target")).where("target like '%://%'")
 
 
 def fit_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -102,3 +102,19 @@ def test_links_inside_pages(spark):
     html = """<head><link rel="canonical" href="https://a.org/1"><META HTTP-EQUIV=refresh content="0; url=https://b.org/2"></head>"""
     pages = spark.createDataFrame([("u", html), ("v", None), (None, "<link rel=canonical href=/x>")], "url string, html string")
     assert sorted(map(tuple, url_rules.page_links(pages).collect())) == [("u", "https://a.org/1"), ("u", "https://b.org/2")]
+
+
+def test_relative_and_escaped_links_are_resolved(spark):
+    page = "https://a.org/x/y.html?q=1#top"
+    targets = {
+        "/page?a=1&amp;b=2": "https://a.org/page?a=1&b=2",
+        "//b.org/&#x2F;n&#111;te": "https://b.org//note",
+        "z": "https://a.org/x/z",
+        "../up/./z/..": "https://a.org/up/",
+        "?p=2": "https://a.org/x/y.html?p=2",
+        "HTTP://c.org/1": "HTTP://c.org/1",
+        "mailto:me": None,
+    }
+    pages = [(page, f'<link rel="canonical" href="{t}">') for t in targets] + [(page, '<base href="/b/"><meta http-equiv="refresh" content="0;url=new">'), ("https://d.org", "<link rel=canonical href=e>")]
+    found = url_rules.page_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert sorted(r.target for r in found) == sorted([*filter(None, targets.values()), "https://a.org/b/new", "https://d.org/e"])
