@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metagame.llm import benchmark_passages, language_model, prefix_counts, quality_lines, repeated_passages, simhash, token_files, tree_encoding
+from metagame.llm import benchmark_passages, credentials, language_model, prefix_counts, quality_lines, repeated_passages, simhash, token_files, tree_encoding
 from metagame.llm.token_tables import read_tokenizer
 from metagame.session import scratch_folder
 
@@ -91,3 +91,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts and a digest of the certain ones, and the places of all."""
+    found = credentials.find_credentials(_table(spark, folder, "documents"))
+    kinds = {k: credentials.KINDS.index(k) for k in ("assign", "access", "hex")}
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("certain", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{k}") for k, i in kinds.items()),
+        F.sha2(credentials.listed(F.col("certain")), 256).alias("base_sha256"),
+        credentials.listed(F.array_sort(F.concat("certain", "linked"))).alias("spans"),
+    )
