@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metagame.llm import benchmark_passages, credentials, language_model, prefix_counts, quality_lines, repeated_passages, simhash, token_files, tree_encoding
+from metagame.llm import benchmark_passages, collocations, credentials, language_model, prefix_counts, quality_lines, repeated_passages, simhash, token_files, tree_encoding
 from metagame.llm.token_tables import read_tokenizer
 from metagame.session import scratch_folder
 
@@ -103,3 +103,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(credentials.listed(F.col("certain")), 256).alias("base_sha256"),
         credentials.listed(F.array_sort(F.concat("certain", "linked"))).alias("spans"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
