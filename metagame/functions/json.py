@@ -38,16 +38,23 @@ def parse_json(text: str | Column, schema: str) -> Column:
     return F.from_json(_c(text), schema, STRICT_JSON)
 
 
+def _is_field(text: Column) -> Column:
+    """True when an object stays whole with the text as the value of its first field."""
+    return parse_json(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}')), "b int")["b"] == 0
+
+
 def is_valid_json(text: str | Column) -> Column:
     """True when the whole text is exactly one JSON value.
 
-    The text is read as the first of two elements of a JSON array, so truncated
-    documents and anything after the value fail, a stray "]" included, while
-    repeated object keys (legal JSON, last one wins) pass. NULL text gives false.
+    The text is read twice: as the first of two elements of an array, and as
+    the first of two fields of an object. What closes the one early, such as
+    `1]` or `1,2]`, breaks the other. So truncated documents and anything after
+    the value fail, while repeated object keys (legal JSON, last one wins) pass.
+    NULL text gives false.
     """
     wrapped = F.concat(F.lit("["), _c(text), F.lit(",0]"))
     one = F.size(parse_json(wrapped, "array<string>")) == 2
-    return F.coalesce(one, F.lit(False))
+    return F.coalesce(one & _is_field(_c(text)), F.lit(False))
 
 
 def object_fields(text: str | Column) -> Column:
@@ -58,7 +65,7 @@ def object_fields(text: str | Column) -> Column:
     """
     wrapped = F.concat(F.lit("["), _c(text), F.lit(",{}]"))
     parsed = parse_json(wrapped, "array<map<string,string>>")
-    return F.when(F.size(parsed) == 2, parsed.getItem(0))
+    return F.when((F.size(parsed) == 2) & _is_field(_c(text)), parsed.getItem(0))
 
 
 def strict_bigint(text: str | Column) -> Column:

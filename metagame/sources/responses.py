@@ -61,9 +61,8 @@ def _assess_snapshot(top: Column) -> Column:
                     v = e["value"]
                     return (
                         v.isNull()
-                        | (_has_key(v, "usage") & _number(_last_value(v, "usage")).isNull())
+                        | (_has_key(v, "usage") & _last_value(v, "usage").isNull())
                         | (_has_key(v, "Teammates") & _last_value(v, "Teammates").isNull())
-                        | (_has_key(v, "Raw count") & _whole(_last_value(v, "Raw count")).isNull())
                     )
 
                 ok = es.isNotNull() & ~F.exists(es, bad)
@@ -83,9 +82,8 @@ def assess_responses(fetch_log: DataFrame) -> DataFrame:
     """fetch_log plus `outcome` ('loaded', 'skipped', 'failed') and, for snapshots, `_entities`.
 
     Snapshots: loaded when status is 200 and the body is one JSON object
-    whose 'data', if present, is an object of objects in which 'usage', if
-    present, is a number, 'Raw count' a whole number and 'Teammates' not null;
-    404 is skipped; anything else failed.
+    whose 'data', if present, is an object of objects without a null 'usage' or
+    'Teammates'; 404 is skipped; anything else failed.
     Listings: loaded on 200 with a body. Other kinds: loaded on 200 with
     valid JSON, failed otherwise (404 included). A repeated key keeps its
     last value and does not fail a document.
@@ -139,7 +137,9 @@ def parse_usage(snapshots: DataFrame) -> DataFrame:
 
     Rank is 1..n by usage descending; equal usage keeps document order. The
     sort happens on the document's own array, in its task, so no shuffle.
-    Missing 'usage' counts as 0.0 and missing 'Raw count' as 0.
+    A 'usage' that is missing or no number counts as 0.0, and a 'Raw count' that
+    is missing, null or no whole number as 0. `assess_strictly` finds documents
+    with such values.
     """
     def entry(e: Column, i: Column) -> Column:
         v = e["value"]
@@ -192,11 +192,64 @@ def parse_teammates(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _fits(value: Column, types: str) -> Column:
+    """Whether a value was written as one of some JSON types, named as Spark names those of variants."""
+    return F.coalesce(F.schema_of_variant(value).rlike(f"^({types})$"), F.lit(False))
+
+
+_NUMBER = "BIGINT|DOUBLE|DECIMAL.*"
+
+
+def assess_strictly(fetch_log: DataFrame) -> DataFrame:
+    """Snapshot documents of the expected form, loaded only if every value fits its raw column.
+
+    Adds to the responses `outcome` and `_entities`, as `assess_responses` does,
+    and what is at fault: `entities`, their number; `bad_entities`, those with a
+    value that does not fit; `bad_fields`, the names of such fields. 'usage' must
+    be a number, 'Raw count' a whole number in bigint range, and 'Teammates' an
+    object of numbers. Missing fields fit; null and text never do. A repeated
+    key counts once, with its last value. Responses that are not one JSON object, or
+    whose 'data' is not an object of objects, are left out.
+    """
+    typed = parse_json("body", "struct<data:map<string,struct<usage:variant,`Raw count`:variant,Teammates:map<string,variant>>>>")["data"]
+
+    def faults(written: Column, value: Column) -> Column:
+        count = value["Raw count"].cast("string").try_cast("decimal(38,10)")
+        counted = F.coalesce(_fits(value["Raw count"], _NUMBER) & (count == F.floor(count)) & count.try_cast("bigint").isNotNull(), F.lit(False))
+        weights = F.forall(dedup_map_entries(value["Teammates"]), lambda e: _fits(e["value"], _NUMBER))
+        listed = F.coalesce(_last_value(written, "Teammates").startswith("{") & weights, F.lit(False))
+        wrong = {"Raw count": ~counted, "Teammates": ~listed, "usage": ~_fits(value["usage"], _NUMBER)}
+        named = F.array(*(F.when(_has_key(written, field) & fault, field) for field, fault in wrong.items()))
+        return F.filter(named, lambda field: field.isNotNull())
+
+    found = F.zip_with("_entities", dedup_map_entries(typed), lambda e, t: faults(e["value"], t["value"]))
+    return (
+        fetch_log.where("kind = 'snapshot' and status = 200")
+        .withColumn("_entities", _assess_snapshot(object_fields("body"))["entities"])
+        .where(F.forall("_entities", lambda e: e["value"].isNotNull()))
+        .withColumn("_faults", F.coalesce(found, F.array().cast("array<array<string>>")))
+        .select(
+            *fetch_log.columns,
+            F.when(F.forall("_faults", lambda x: F.size(x) == 0), LOADED).otherwise(FAILED).alias("outcome"),
+            "_entities",
+            F.size("_entities").cast("bigint").alias("entities"),
+            F.size(F.filter("_faults", lambda x: F.size(x) > 0)).cast("bigint").alias("bad_entities"),
+            F.array_sort(F.array_distinct(F.flatten("_faults"))).alias("bad_fields"),
+        )
+    )
+
+
 def keep_snapshot(snapshots: DataFrame) -> DataFrame:
     """One row per loaded document with the whole body, even when 'data' is empty."""
     return snapshots.select("ingested_at", "tier", "month", "source_url", "payload")
 
 
+def snapshot_rows(assessed: DataFrame) -> dict[str, DataFrame]:
+    """What the loaded documents add to each raw statistics table."""
+    docs = loaded_snapshots(assessed)
+    return {"raw_usage": parse_usage(docs), "raw_teammates": parse_teammates(docs), "raw_movesets": keep_snapshot(docs)}
+
+
 def list_page_items(fetch_log: DataFrame) -> DataFrame:
     """Every item of 'results' on loaded catalog list pages, with its zero-based position."""
     pages = fetch_log.where(

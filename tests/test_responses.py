@@ -5,9 +5,10 @@ import os
 
 import pytest
 
+from metagame.plans.ingest import strict_snapshot_ingest
 from metagame.plans.marts import flatten_moves
 from metagame.sources import responses as R
-from metagame.sources.tables import RAW_SCHEMAS, read_table
+from metagame.sources.tables import RAW_SCHEMAS, STATISTICS_TABLES, read_table
 from tests import brute
 
 T = dt.datetime(2027, 1, 7, 9, 0, 0)
@@ -29,8 +30,9 @@ CASES = [
     ("snapshot", 200, '{"data":{}} trailing', "failed"),
     ("snapshot", 200, '{"data":{}}]', "failed"),
     ("snapshot", 200, '{"data":{}}] junk', "failed"),
-    ("snapshot", 200, '{"data":{"A":{"usage":"abc"}}}', "failed"),
-    ("snapshot", 200, '{"data":{"A":{"Raw count":1.5}}}', "failed"),
+    ("snapshot", 200, '{"data":{}},{}]', "failed"),
+    ("snapshot", 200, '{"data":{"A":{"usage":"abc"}}}', "loaded"),
+    ("snapshot", 200, '{"data":{"A":{"Raw count":1.5},"B":{"Raw count":null}}}', "loaded"),
     ("snapshot", 200, "[1, 2]", "failed"),
     ("snapshot", 200, None, "failed"),
     ("snapshot", 404, "Not Found", "skipped"),
@@ -44,6 +46,9 @@ CASES = [
     ("pokemon", 200, '{"id": 1', "failed"),
     ("pokemon", 200, '{"id": 1}]', "failed"),
     ("pokemon", 200, '{"id": 1}, 2', "failed"),
+    ("pokemon", 200, '{"id": 1},2]', "failed"),
+    ("pokemon", 200, '{"id": 1},0] junk', "failed"),
+    ("pokemon", 200, '1,"b":0} junk', "failed"),
     ("pokemon", 404, '{"detail": "Not found."}', "failed"),
     ("sets", 200, '"text"', "loaded"),
     ("sets", 500, None, "failed"),
@@ -72,6 +77,42 @@ def test_numbers_in_other_spellings_lose_no_row(spark):
     assert {(r.move_name, r.move_usage_pct) for r in flatten_moves(docs).collect()} == {("M", 0.5), ("N", 2.0)}
 
 
+def test_counts_that_are_no_whole_numbers_lose_no_entity(spark):
+    body = '{"data":{"A":{"usage":"x","Raw count":null},"B":{"usage":0.5,"Raw count":1.5},"C":{"usage":0.7}}}'  # made up
+    docs = R.loaded_snapshots(R.assess_responses(spark.createDataFrame([(1, T, "snapshot", URL, 200, body)], RAW_SCHEMAS["fetch_log"])))
+    assert [(r.pokemon_name, r.usage_pct, r.raw_count) for r in R.parse_usage(docs).collect()] == [("C", 0.7, 0), ("B", 0.5, 0), ("A", 0.0, 0)]
+
+
+# Made-up snapshots with the number of entities, how many have a value that does not fit, and the fields at fault.
+STRICT_CASES = [
+    ('{"data":{"A":{"usage":0.5,"Raw count":5,"Teammates":{"B":1,"C":-2.5e3}},"B":{}}}', (2, 0, [])),
+    ('{"info":{}}', (0, 0, [])),
+    ('{"data":{"A":{"usage":"5"},"B":{"usage":null},"C":{"usage":1}}}', (3, 2, ["usage"])),
+    ('{"data":{"A":{"Raw count":1.0},"B":{"Raw count":1.5},"C":{"Raw count":"1"},"D":{"Raw count":99999999999999999999},"E":{"Raw count":null}}}', (5, 4, ["Raw count"])),
+    ('{"data":{"A":{"Teammates":{"B":"1"}},"B":{"Teammates":{"B":null}},"C":{"Teammates":"{}"},"D":{"Teammates":[1]},"E":{"Teammates":null},"F":{"Teammates":{}}}}', (6, 5, ["Teammates"])),
+    ('{"data":{"A":{"usage":"x","usage":1,"Moves":{"M":1,"M":2},"Teammates":{"B":"x","B":2}}}}', (1, 0, [])),
+    ('{"data":{"A":{"usage":1,"usage":"x"},"A":{"usage":2,"Teammates":{},"Teammates":3}}}', (1, 1, ["Teammates"])),
+    ('{"data":{"A":{"usage":true,"Raw count":{},"Teammates":5}}}', (1, 1, ["Raw count", "Teammates", "usage"])),
+    ('{"data":{"A":5}}', None),
+    ('{"data":[]}', None),
+    ('{"data":{}},{}]', None),
+]
+
+
+def test_strict_assessment_names_unfit_fields(spark, tmp_path):
+    rows = [(i, T, "snapshot", f"{URL}?{i}", 200, body) for i, (body, _) in enumerate(STRICT_CASES)]
+    log = spark.createDataFrame([*rows, (99, T, "snapshot", URL, 404, rows[0][-1]), (98, T, "sets", URL, 200, rows[0][-1])], RAW_SCHEMAS["fetch_log"])
+    report = {r.fetch_id: r for r in strict_snapshot_ingest(log, str(tmp_path)).collect()}
+    want = {i: x for i, (_, x) in enumerate(STRICT_CASES) if x}
+    assert {i: (r.entities, r.bad_entities, r.bad_fields) for i, r in report.items()} == want
+    assert {i for i, r in report.items() if r.accepted} == {i for i, x in want.items() if not x[1]}
+    usage, edges, documents = (read_table(spark, str(tmp_path), t) for t in STATISTICS_TABLES)
+    assert sorted((r.pokemon_name, r.usage_pct, r.raw_count) for r in usage.collect()) == [("A", 0.5, 5), ("A", 1.0, 0), ("B", 0.0, 0)]
+    assert sorted((r.teammate_name, r.usage_rate) for r in edges.collect()) == [("B", 1.0), ("B", 2.0), ("C", -2500.0)]
+    assert documents.count() == 3
+    assert {r.url for r in read_table(spark, str(tmp_path), "quarantine_documents").collect()} == {r.url for r in report.values() if not r.accepted}
+
+
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_against_plain_python(spark, data_dir, folder):
     log = read_table(spark, os.path.join(data_dir, folder), "fetch_log").where("kind = 'snapshot'")
