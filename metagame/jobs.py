@@ -14,7 +14,7 @@ from metagame.plans import adoption, analyses, build, catalog, ingest, insights,
 from metagame.plans.warehouse import Warehouse
 from metagame.session import scratch_folder
 from metagame.sources import responses
-from metagame.sources.tables import CATALOG_TABLES, read_table, replace_table, table_path
+from metagame.sources.tables import CATALOG_TABLES, read_table, replace_table, stored_table
 
 
 def _wh(spark: SparkSession, base: str) -> Warehouse:
@@ -219,7 +219,7 @@ def quality_report(spark, base):
     """Build the warehouse into a new folder, then return its stored quality report."""
     out = scratch_folder(spark, "warehouse")
     build.build_warehouse(_wh(spark, base), out, with_report=True)
-    return spark.read.parquet(table_path(out, build.QUALITY_TABLE))
+    return stored_table(spark, out, build.QUALITY_TABLE)
 
 
 # insights

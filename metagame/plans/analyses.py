@@ -64,6 +64,7 @@ def moveset_analysis(
     `name` is a statistics name; None means the leader of the tier and month.
     Moves without a catalog entry keep NULL details.
     """
+    wh = wh.of_month(month)
     facts = wh.fct_moveset.where((F.col("tier") == tier) & (F.col("month") == month))
     if name is None:
         facts = facts.join(leader(wh, tier, month).select("pokemon_name"), "pokemon_name", "left_semi")
@@ -95,6 +96,7 @@ def top_team(wh: Warehouse, tier: str = "gen9ou", month: str = "2026-03", partne
 
     A self-edge is not excluded. No usage in the snapshot gives no rows.
     """
+    wh = wh.of_month(month)
     lead = leader(wh, tier, month)
     slot1 = lead.select(
         F.lit(1).cast("bigint").alias("slot"),

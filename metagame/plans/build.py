@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from metagame.plans import marts, quality
 from metagame.plans.ingest import ingest_snapshots
 from metagame.plans.warehouse import Warehouse
-from metagame.sources.tables import STATISTICS_TABLES, RAW_SCHEMAS, table_path
+from metagame.sources.tables import RAW_SCHEMAS, STATISTICS_TABLES, replace_table, stored_table, table_path
 
 QUALITY_TABLE = "quality_report"
 
 
 def _write(df: DataFrame, out_base: str, name: str) -> int:
     obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(table_path(out_base, name))
+    replace_table(df.observe(obs, F.count(F.lit(1)).alias("n")), out_base, name)
     return obs.get["n"]
 
 
@@ -53,7 +53,7 @@ def build_warehouse(wh: Warehouse, out_base: str, with_report: bool = True) -> D
         counts: dict[str, int] = {}
         for name in Warehouse.DIMENSIONS:
             counts[name] = _write(wh.model(name), out_base, name)
-        dims = {name: spark.read.parquet(table_path(out_base, name)) for name in Warehouse.DIMENSIONS}
+        dims = {name: stored_table(spark, out_base, name) for name in Warehouse.DIMENSIONS}
         facts = {
             "fct_usage": marts.fct_usage(staged, dims["dim_pokemon"], dims["dim_tiers"], dims["dim_months"]),
             "fct_moveset": marts.fct_moveset(
@@ -77,7 +77,7 @@ def built_models(wh: Warehouse, out_base: str):
 
     def model(name: str) -> DataFrame:
         if name in stored:
-            return wh.spark.read.parquet(table_path(out_base, name))
+            return stored_table(wh.spark, out_base, name)
         return wh.model(name)
 
     return model
@@ -101,4 +101,4 @@ def monthly_refresh(spark: SparkSession, raw_base: str, fetch_log: DataFrame, wo
             tables[name] = reader.parquet(table_path(raw_base, name), table_path(work_base, name))
     wh = Warehouse(spark, raw_base, tables=tables)
     build_warehouse(wh, work_base, with_report=True)
-    return spark.read.parquet(table_path(work_base, QUALITY_TABLE))
+    return stored_table(spark, work_base, QUALITY_TABLE)

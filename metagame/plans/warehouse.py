@@ -9,6 +9,7 @@ query plan reuses a model instead of re-deriving it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,15 @@ class Warehouse:
         spark: SparkSession,
         base: str | None = None,
         tables: dict[str, DataFrame] | None = None,
+        months: Sequence[str] | None = None,
     ):
+        """`months` limits the statistics tables; other months' files are then not opened."""
         self.spark = spark
         self.base = base
+        self._months = months
+        self._from_folder = bool(base) and not tables
         self._given = dict(tables or {})
-        self._raw = RawTables(spark, base) if base else None
+        self._raw = RawTables(spark, base, months) if base else None
 
     def raw(self, name: str) -> DataFrame:
         """A raw table: the DataFrame passed in for it, else the folder's table."""
@@ -39,6 +44,10 @@ class Warehouse:
         self._given[name] = df
         return df
 
+    def of_month(self, month: str) -> Warehouse:
+        """The warehouse of one month's statistics, for questions about that month only."""
+        return Warehouse(self.spark, self.base, months=[month]) if self._from_folder and not self._months else self
+
     # staging
     @cached_property
     def stg_smogon_usage(self) -> DataFrame:

@@ -1,18 +1,22 @@
 """Raw table schemas and table-folder access.
 
 A table folder holds one Parquet dataset per table, named `<table>.parquet`.
-Raw tables are append-only; marts are replaced in full.
+Raw tables are append-only, and rows of a month lie in folders of their own.
+Marts are replaced in full: a new copy is written beside the old one, and readers
+take the newest that is complete.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metagame.functions.json import STRICT_JSON
+from metagame.sources.versioned import is_complete, next_version, subfolders
 
 _ENVELOPE = T.StructType(
     [
@@ -79,27 +83,57 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+#: Folders of a month's rows, named by this column; the rows keep their own `month` column.
+MONTH_FOLDER = "of"
+
+
+def read_table(spark: SparkSession, base: str, name: str, months: Sequence[str] | None = None) -> DataFrame:
     """Read a table of a folder; raw tables are read against their declared schema.
 
-    Files are found at any depth, so rows appended by batches and by the
-    snapshot stream, which keeps a folder for each micro-batch, are all read.
+    Files are found at any depth, so rows appended by batches and by streams,
+    which keep a folder for each micro-batch, are all read. With `months`, only
+    the files of these months are opened, and those that are not divided by month.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
-    return reader.parquet(table_path(base, name))
+    if months is None:
+        return reader.parquet(table_path(base, name))
+    paths = _month_paths(spark, table_path(base, name), months)
+    rows = reader.parquet(*paths) if paths else spark.createDataFrame([], RAW_SCHEMAS[name])
+    return rows.where(F.col("month").isin(list(months)))
+
+
+def _month_paths(spark: SparkSession, path: str, months: Sequence[str]) -> list[str]:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop.Path(path)).isFile():
+        return [path]
+    patterns = [f"{path}/*.parquet", *(f"{path}{streamed}/{MONTH_FOLDER}={month}" for month in months for streamed in ("", "/stream=*/batch=*"))]
+    return [str(found.getPath()) for pattern in patterns for found in fs.globStatus(hadoop.Path(pattern)) or []]
+
+
+def write_rows(rows: DataFrame, path: str, mode: str) -> None:
+    """Write rows of a raw table, each month's into its own folder if they have months."""
+    if "month" in rows.columns:
+        rows.withColumn(MONTH_FOLDER, F.col("month")).write.mode(mode).partitionBy(MONTH_FOLDER).parquet(path)
+    else:
+        rows.write.mode(mode).parquet(path)
 
 
 class RawTables:
-    """Lazy access to the raw tables of one folder: `raw.usage`, `raw["raw_pokemon"]`."""
+    """Lazy access to the raw tables of one folder: `raw.usage`, `raw["raw_pokemon"]`.
+
+    With `months`, the statistics tables have only the rows of these months.
+    """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, months: Sequence[str] | None = None):
         self.spark = spark
         self.base = base
+        self.months = months
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base, name)
+        return read_table(self.spark, self.base, name, self.months if name in STATISTICS_TABLES else None)
 
     def __getattr__(self, short: str) -> DataFrame:
         if short.startswith("_"):
@@ -113,13 +147,26 @@ def append_rows(df: DataFrame, base: str, name: str) -> None:
     out = df
     if name in RAW_SCHEMAS:
         out = df.select(*[f.name for f in RAW_SCHEMAS[name].fields])
-    out.write.mode("append").parquet(table_path(base, name))
+    write_rows(out, table_path(base, name), "append")
 
 
 def replace_table(df: DataFrame, base: str, name: str) -> DataFrame:
-    """Write a table in full, replacing earlier contents, and return its read-back."""
-    df.write.mode("overwrite").parquet(table_path(base, name))
-    return df.sparkSession.read.parquet(table_path(base, name))
+    """Write a table in full as its new contents, and return its read-back.
+
+    The rows go into a new folder beside the earlier copies. Until that is
+    complete, and after a crash on the way, readers see the copy before.
+    """
+    df.write.mode("errorifexists").parquet(next_version(df.sparkSession, table_path(base, name)))
+    return stored_table(df.sparkSession, base, name)
+
+
+def stored_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The newest complete copy of a table that is replaced in full."""
+    path = table_path(base, name)
+    for version in reversed(subfolders(spark, path, "v=")):
+        if is_complete(spark, f"{path}/{version}"):
+            return spark.read.parquet(f"{path}/{version}")
+    raise FileNotFoundError(f"No complete copy of {name} in {base}")
 
 
 def stream_path(base: str, name: str) -> str:
@@ -164,10 +211,24 @@ def land_documents(spark: SparkSession, path: str, run_ts) -> DataFrame:
 
     One row per file, read whole; `source_url` is the file's path and
     `ingested_at` the run's timestamp (passed in, so reruns are reproducible).
-    Spark's file scans skip files of no bytes, so an empty file gives no row.
+    Spark's file scans skip files of no bytes; `empty_files` lists them.
     """
     return spark.read.text(path, wholetext=True).select(
         F.lit(run_ts).cast("timestamp").alias("ingested_at"),
         F.col("_metadata.file_path").alias("source_url"),
         F.col("value").alias("payload"),
     )
+
+
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """Files of no bytes anywhere below `path`, which may be a pattern; hidden ones are left out, as in Spark's scans."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for root in fs.globStatus(hadoop.Path(path)) or []:
+        files = fs.listFiles(root.getPath(), True)
+        while files.hasNext():
+            file = files.next()
+            if file.getLen() == 0 and not file.getPath().getName().startswith(("_", ".")):
+                found.append(str(file.getPath()))
+    return sorted(found)

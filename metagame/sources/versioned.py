@@ -14,6 +14,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders below `path` that start with `prefix`, ascending."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """A new folder for a write; crashed ones are skipped past."""
+    versions = subfolders(spark, path, "v=")
+    return f"{path}/v={int(versions[-1].removeprefix('v=')) + 1 if versions else 1:08d}"
+
+
 class VersionedTable:
     """Rows are divided into parts by the text of column `part_by`, of which there should be few values."""
 
@@ -22,18 +42,6 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.part_by = part_by
 
-    def _subfolders(self, path: str, prefix: str) -> list[str]:
-        """Names of the folders below `path` that start with `prefix`, ascending."""
-        root = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        return sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory() and st.getPath().getName().startswith(prefix))
-
-    def _complete(self, folder: str) -> bool:
-        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}/_SUCCESS")
-        return marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
     def _part(self) -> Column:
         """The part of a row, in characters that any file system takes."""
         return F.coalesce(F.regexp_replace(F.col(self.part_by), "[^0-9A-Za-z-]", "_"), F.lit("none"))
@@ -41,9 +49,9 @@ class VersionedTable:
     def part_folders(self) -> dict[str, str]:
         """Folder of the newest complete copy of every part."""
         newest = {}
-        for version in self._subfolders(self.path, "v="):
-            if self._complete(version):
-                for part in self._subfolders(f"{self.path}/{version}", "part="):
+        for version in subfolders(self.spark, self.path, "v="):
+            if is_complete(self.spark, f"{self.path}/{version}"):
+                for part in subfolders(self.spark, f"{self.path}/{version}", "part="):
                     newest[part.removeprefix("part=")] = f"{self.path}/{version}/{part}"
         return newest
 
@@ -57,8 +65,6 @@ class VersionedTable:
 
     def replace_parts(self, rows: DataFrame) -> None:
         """Write `rows` as the new contents of every part that they belong to; other parts stay."""
-        versions = self._subfolders(self.path, "v=")
-        n = int(versions[-1].removeprefix("v=")) + 1 if versions else 1
         # rebalancing gives each part few files and splits parts that are large
         parted = rows.withColumn("part", self._part()).hint("rebalance", "part")
-        parted.write.mode("errorifexists").partitionBy("part").parquet(f"{self.path}/v={n:08d}")
+        parted.write.mode("errorifexists").partitionBy("part").parquet(next_version(self.spark, self.path))

@@ -5,12 +5,12 @@ import tempfile
 
 from metagame.plans import build, insights
 from metagame.plans.warehouse import Warehouse
-from metagame.sources.tables import read_table, table_path
+from metagame.sources.tables import read_table, stored_table
 from tests import brute
 
 
 def _table(spark, folder, name):
-    return sorted(tuple(r) for r in spark.read.parquet(table_path(folder, name)).collect())
+    return sorted(tuple(r) for r in stored_table(spark, folder, name).collect())
 
 
 def test_rebuild_is_identical(spark, data_dir):

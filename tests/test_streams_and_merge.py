@@ -29,6 +29,20 @@ def test_streamed_rows_join_those_of_a_batch_ingest(spark, data_dir):
     assert before > 0 and read_table(spark, raw, "raw_usage").count() == 2 * before + R.parse_usage(docs).count()
 
 
+def test_a_second_stream_adds_to_the_first(spark, data_dir):
+    log = read_table(spark, os.path.join(data_dir, "sf0.01"), "fetch_log")
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    raw, counts = os.path.join(work, "raw"), []
+    for i in range(2):
+        log.where(f"fetch_id % 2 = {i}").write.parquet(os.path.join(work, f"landing{i}"))
+        snapshot_stream(spark, os.path.join(work, f"landing{i}"), raw, os.path.join(work, f"progress{i}"))
+        counts.append(read_table(spark, raw, "raw_usage").count())
+    docs = R.loaded_snapshots(R.assess_responses(log))
+    assert 0 < counts[0] < counts[1] == R.parse_usage(docs).count()
+    month = docs.first().month
+    assert read_table(spark, raw, "raw_usage", [month]).count() == R.parse_usage(docs.where(F.col("month") == month)).count()
+
+
 def test_snapshot_stream_restart(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     log = read_table(spark, base, "fetch_log")
