@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metagame.plans import adoption, analyses, build, catalog, ingest, insights, marts, matchups, names, quality
+from metagame.plans import ability_trends, adoption, analyses, build, catalog, centrality, ingest, insights, keyed, marts, matchups, names, quality, staging
 from metagame.plans.warehouse import Warehouse
 from metagame.session import scratch_folder
 from metagame.sources import responses
@@ -128,6 +128,10 @@ def dedup_catalog_latest(spark, base):
     return catalog.dedup_catalog_latest({t: read_table(spark, base, t) for t in CATALOG_TABLES})
 
 
+def catalog_changes(spark, base):
+    return catalog.catalog_changes({t: read_table(spark, base, t) for t in CATALOG_TABLES})
+
+
 def evolution_chain_walk(spark, base):
     return catalog.evolution_chain_walk(spark, read_table(spark, base, "raw_evolutions"))
 
@@ -178,6 +182,10 @@ def ingest_snapshots(spark, base):
     return ingest.ingest_snapshots(_fetch_log(spark, base), scratch_folder(spark, "ingest"))
 
 
+def strict_snapshot_ingest(spark, base):
+    return ingest.strict_snapshot_ingest(_fetch_log(spark, base), scratch_folder(spark, "strict-ingest"))
+
+
 def ingest_catalogs(spark, base):
     return ingest.ingest_catalogs(_fetch_log(spark, base), scratch_folder(spark, "catalogs"))
 
@@ -195,6 +203,10 @@ def build_warehouse(spark, base):
     return build.build_warehouse(_wh(spark, base), scratch_folder(spark, "warehouse"))
 
 
+def build_keyed_warehouse(spark, base):
+    return keyed.build_keyed_warehouse(_wh(spark, base), scratch_folder(spark, "keyed-warehouse"))
+
+
 def monthly_refresh(spark, base):
     return build.monthly_refresh(spark, base, _fetch_log(spark, base), scratch_folder(spark, "refresh"))
 
@@ -248,7 +260,8 @@ def monthly_tier_summary(spark, base):
 
 
 def teammate_rate_trends(spark, base):
-    return insights.teammate_rate_trends(_wh(spark, base).stg_smogon_teammates)
+    edges = read_table(spark, base, "raw_teammates").repartition("pokemon_name", "teammate_name", "tier")
+    return insights.teammate_rate_trends(staging.stg_smogon_teammates(edges))
 
 
 def usage_concentration(spark, base):
@@ -289,6 +302,14 @@ def teammate_lift(spark, base):
     return insights.teammate_lift(_wh(spark, base).int_teammate_pairs)
 
 
+def ability_usage_trends(spark, base):
+    return ability_trends.ability_usage_trends(read_table(spark, base, "raw_open_movesets"))
+
+
+def teammate_centrality(spark, base):
+    return centrality.teammate_centrality(_wh(spark, base).stg_smogon_teammates)
+
+
 def stale_usage_rows(spark, base):
     wh = _wh(spark, base)
     return insights.stale_usage_rows(wh.stg_smogon_usage, wh.raw("raw_usage"), wh.raw("raw_movesets"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metagame.functions.json import parse_json, strict_bigint
-from metagame.operators.rows import latest_per_key
+from metagame.operators.rows import latest_per_key, previous_observation
 from metagame.session import checkpoint_dir
 
 
@@ -34,6 +35,51 @@ def dedup_catalog_latest(catalogs: dict[str, DataFrame]) -> DataFrame:
     return latest_per_key(union.where(F.col("id").isNotNull()), ["catalog", "id"], "ingested_at")
 
 
+def _json_fields(payload: str) -> list[tuple[str, str, str]]:
+    """Of every top-level field: name, value as JSON, and a form that is equal for equal values."""
+
+    def plain(value):
+        if isinstance(value, dict):
+            return {k: plain(v) for k, v in value.items()}
+        if isinstance(value, list):
+            return [plain(v) for v in value]
+        return int(value) if isinstance(value, float) and value.is_integer() else value
+
+    document = json.loads(payload)
+    fields = document.items() if isinstance(document, dict) else ()
+    return [(k, json.dumps(v, ensure_ascii=False), json.dumps(plain(v), sort_keys=True)) for k, v in fields]
+
+
+def catalog_changes(catalogs: dict[str, DataFrame]) -> DataFrame:
+    """Fields of catalog documents that differ from the load before, with both values as JSON text.
+
+    One row for each field that changed, came or went. Values are compared as
+    JSON: spacing and the order of keys don't matter, and 1 equals 1.0. Loads
+    of the same document at the same time count once; documents without an id
+    are left out. Catalogs are small, so their JSON is read in Python.
+    """
+    fields = F.udf(_json_fields, "array<struct<field:string,value:string,form:string>>", useArrow=True)
+    loads = reduce(DataFrame.unionByName, (df.select(F.lit(name).alias("catalog"), "ingested_at", "payload") for name, df in catalogs.items()))
+    versions = (
+        loads.withColumn("id", parse_json("payload", "struct<id:string>")["id"].try_cast("bigint"))
+        .where("id is not null")
+        .dropDuplicates(["catalog", "id", "ingested_at"])
+    )
+    pairs = previous_observation(versions, ["catalog", "id"], "ingested_at", {"ingested_at": "prev_ingested_at", "payload": "prev_payload"})
+    sides = pairs.where("prev_ingested_at is not null and payload != prev_payload").select(
+        "catalog", "id", "ingested_at", "prev_ingested_at", F.explode(F.array(F.struct(F.lit(True).alias("new"), "payload"), F.struct(F.lit(False).alias("new"), F.col("prev_payload").alias("payload")))).alias("side")
+    )
+    keys = ["catalog", "id", "ingested_at", "prev_ingested_at", "field"]
+    values = sides.select(*keys[:-1], "side.new", F.inline(fields("side.payload")))
+    of = lambda new, column: F.max(F.when(F.col("new") == new, F.col(column)))
+    return (
+        values.groupBy(*keys)
+        .agg(of(False, "value").alias("old_value"), of(True, "value").alias("new_value"), of(False, "form").alias("old"), of(True, "form").alias("form"))
+        .where(~F.col("old").eqNullSafe(F.col("form")))
+        .drop("old", "form")
+    )
+
+
 _NODE = (
     "struct<species:struct<name:string>, "
     "evolution_details:array<struct<min_level:string>>, evolves_to:array<string>>"

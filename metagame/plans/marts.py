@@ -135,17 +135,29 @@ def pokemon_lookup(dim_pokemon_df: DataFrame) -> DataFrame:
     )
 
 
-def fct_usage(stg_usage: DataFrame, dim_pokemon_df: DataFrame, dim_tiers_df: DataFrame, dim_months_df: DataFrame) -> DataFrame:
-    """Usage fact at (entity, tier, month) grain.
+def with_pokemon_key(facts: DataFrame, dim_pokemon_df: DataFrame, names: DataFrame | None) -> DataFrame:
+    """Facts with the `pokemon_key` of their pokemon_name.
 
-    Entity names are matched on case only ('Vast Korrin' does not match
-    'vast-korrin'). Tier and month keys come from their dimensions.
+    `names` says which key each name has (pokemon_name, pokemon_key). Without
+    it, names are matched on case only ('Vast Korrin' does not match 'vast-korrin').
     """
-    facts = stg_usage.withColumn("_name_folded", F.lower("pokemon_name"))
+    if names is not None:
+        return facts.join(names.select("pokemon_name", "pokemon_key"), "pokemon_name", "left")
     lookup = pokemon_lookup(dim_pokemon_df).drop("pokemon_id")
+    return facts.withColumn("_name_folded", F.lower("pokemon_name")).join(lookup, "_name_folded", "left").drop("_name_folded")
+
+
+def fct_usage(
+    stg_usage: DataFrame, dim_pokemon_df: DataFrame, dim_tiers_df: DataFrame, dim_months_df: DataFrame, names: DataFrame | None = None
+) -> DataFrame:
+    """Usage fact at (entity, tier, month) grain.
+
+    Entities are found as `with_pokemon_key` says. Tier and month keys come from their dimensions.
+    """
     tiers = dim_tiers_df.select(F.col("tier_id").alias("tier"), "tier_key")
     months = dim_months_df.select(F.col("month_id").alias("month"), "month_key")
-    return facts.join(lookup, "_name_folded", "left").join(tiers, "tier", "left").join(months, "month", "left").select(
+    facts = with_pokemon_key(stg_usage, dim_pokemon_df, names)
+    return facts.join(tiers, "tier", "left").join(months, "month", "left").select(
         F.col("usage_id").alias("usage_key"),
         "pokemon_key",
         "tier_key",
@@ -199,22 +211,20 @@ def fct_moveset(
     dim_moves_df: DataFrame,
     dim_tiers_df: DataFrame,
     dim_months_df: DataFrame,
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """Move usage fact at (entity, move, tier, month) grain from the newest documents.
 
-    Entities match the catalog on case only; moves on the slug form (lower
+    Entities are found as `with_pokemon_key` says, moves by their slug form (lower
     case, spaces to hyphens). Tier and month keys come from their dimensions,
     so a document whose tier or month has no staged usage gets NULL keys.
     """
-    moves = flatten_moves(stg_movesets).withColumns(
-        {"_name_folded": F.lower("pokemon_name"), "_move_slug": move_slug("move_name")}
-    )
-    poke = pokemon_lookup(dim_pokemon_df).drop("pokemon_id")
+    moves = flatten_moves(stg_movesets).withColumn("_move_slug", move_slug("move_name"))
     mv = dim_moves_df.select(F.lower("move_name").alias("_move_slug"), "move_key")
     tiers = dim_tiers_df.select(F.col("tier_id").alias("tier"), "tier_key")
     months = dim_months_df.select(F.col("month_id").alias("month"), "month_key")
     return (
-        moves.join(poke, "_name_folded", "left")
+        with_pokemon_key(moves, dim_pokemon_df, names)
         .join(mv, "_move_slug", "left")
         .join(tiers, "tier", "left")
         .join(months, "month", "left")

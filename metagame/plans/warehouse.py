@@ -88,7 +88,8 @@ class Warehouse:
     # intermediate
     @cached_property
     def int_usage_trends(self) -> DataFrame:
-        return intermediate.int_usage_trends(self.stg_smogon_usage)
+        # divided by series, the rows are staged and compared without another shuffle
+        return intermediate.int_usage_trends(staging.stg_smogon_usage(self.raw("raw_usage").repartition("pokemon_name", "tier")))
 
     @cached_property
     def int_teammate_pairs(self) -> DataFrame:

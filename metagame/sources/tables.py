@@ -26,6 +26,16 @@ _ENVELOPE = T.StructType(
     ]
 )
 
+_SNAPSHOT = T.StructType(
+    [
+        T.StructField("ingested_at", T.TimestampType()),
+        T.StructField("tier", T.StringType()),
+        T.StructField("month", T.StringType()),
+        T.StructField("source_url", T.StringType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "raw_usage": T.StructType(
         [
@@ -48,15 +58,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("usage_rate", T.DoubleType()),
         ]
     ),
-    "raw_movesets": T.StructType(
-        [
-            T.StructField("ingested_at", T.TimestampType()),
-            T.StructField("tier", T.StringType()),
-            T.StructField("month", T.StringType()),
-            T.StructField("source_url", T.StringType()),
-            T.StructField("payload", T.StringType()),
-        ]
-    ),
+    "raw_movesets": _SNAPSHOT,
+    "raw_open_movesets": _SNAPSHOT,
     "raw_pokemon": _ENVELOPE,
     "raw_moves": _ENVELOPE,
     "raw_types": _ENVELOPE,
