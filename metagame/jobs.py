@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metagame.plans import ability_trends, adoption, analyses, build, catalog, centrality, ingest, insights, keyed, marts, matchups, names, quality, staging
+from metagame.plans import ability_trends, adoption, analyses, build, catalog, centrality, compaction, ingest, insights, keyed, marts, matchups, names, quality, staging
 from metagame.plans.warehouse import Warehouse
 from metagame.session import scratch_folder
 from metagame.sources import responses
@@ -194,6 +194,11 @@ def ingest_sets(spark, base):
     return ingest.ingest_sets(_fetch_log(spark, base), scratch_folder(spark, "sets"))
 
 
+def compact_raw_tables(spark, base):
+    """Write compacted copies of the folder's statistics tables into a new folder."""
+    return compaction.compact_raw_tables(spark, base, scratch_folder(spark, "compacted"))
+
+
 def ingest_summary(spark, base):
     return ingest.ingest_summary(_fetch_log(spark, base))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from metagame.plans import marts, quality
 from metagame.plans.ingest import ingest_snapshots
 from metagame.plans.warehouse import Warehouse
-from metagame.sources.tables import RAW_SCHEMAS, STATISTICS_TABLES, replace_table, stored_table, table_path
+from metagame.sources.tables import RAW_SCHEMAS, STATISTICS_TABLES, current_path, replace_table, stored_table
 
 QUALITY_TABLE = "quality_report"
 
@@ -98,7 +98,7 @@ def monthly_refresh(spark: SparkSession, raw_base: str, fetch_log: DataFrame, wo
         for name in STATISTICS_TABLES:
             # one scan of both folders, so that staging can tell rows by their file
             reader = spark.read.option("recursiveFileLookup", "true").schema(RAW_SCHEMAS[name])
-            tables[name] = reader.parquet(table_path(raw_base, name), table_path(work_base, name))
+            tables[name] = reader.parquet(current_path(spark, raw_base, name), current_path(spark, work_base, name))
     wh = Warehouse(spark, raw_base, tables=tables)
     build_warehouse(wh, work_base, with_report=True)
     return stored_table(spark, work_base, QUALITY_TABLE)

@@ -49,22 +49,33 @@ def stg_smogon_teammates(raw_teammates: DataFrame) -> DataFrame:
     )
 
 
+def _located(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+
+
+def newest_places(located: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """File and row of each key's last row in `order`; only keys travel. Of copies exactly one is chosen."""
+    return located.groupBy(*keys).agg(
+        F.max_by(F.struct("_file", "_row"), F.struct(*order, "_file", "_row")).alias("_id")
+    ).select("_id._file", "_id._row")
+
+
 def newest_documents(raw_movesets: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """The row of each key that is last in `order`, without moving the documents through a shuffle.
 
-    Only the keys travel: the last (file, row) of each key is chosen
-    by a small aggregation and the documents are kept with a semi join on
-    that row identity (broadcast while the key table is small, a sort-merge
-    join beyond). Copies of a load tie on ingested_at and exactly one of
-    them is kept. The rows must come straight from Parquet files.
+    The documents are kept with a semi join on the places of the newest ones
+    (broadcast while their table is small, a sort-merge join beyond). The rows
+    must come straight from Parquet files.
     """
-    located = raw_movesets.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-    )
-    chosen = located.groupBy(*keys).agg(
-        F.max_by(F.struct("_file", "_row"), F.struct(*order, "_file", "_row")).alias("_id")
-    ).select("_id._file", "_id._row")
-    return located.join(chosen, ["_file", "_row"], "left_semi").drop("_file", "_row")
+    located = _located(raw_movesets)
+    return located.join(newest_places(located, keys, order), ["_file", "_row"], "left_semi").drop("_file", "_row")
+
+
+def mark_newest(raw_movesets: DataFrame, keys: list[str], order: list[str], column: str) -> DataFrame:
+    """All rows, with whether `newest_documents` would keep each."""
+    located = _located(raw_movesets)
+    chosen = newest_places(located, keys, order).withColumn(column, F.lit(True))
+    return located.join(chosen, ["_file", "_row"], "left").drop("_file", "_row").fillna(False, column)
 
 
 def stg_smogon_movesets(raw_movesets: DataFrame) -> DataFrame:

@@ -86,6 +86,18 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def current_path(spark: SparkSession, base: str, name: str) -> str:
+    """The folder that holds a table's rows now: its newest complete copy, or the table's own folder if it has none."""
+    path = table_path(base, name)
+    for version in reversed(subfolders(spark, path, "v=")):
+        if is_complete(spark, f"{path}/{version}"):
+            kept = subfolders(spark, f"{path}/{version}", f"{STATE}=kept")
+            return "/".join([path, version, *kept])
+    return path
+
+
+#: Folders of a compacted copy: rows that are `kept`, and those that were `removed`.
+STATE = "state"
 #: Folders of a month's rows, named by this column; the rows keep their own `month` column.
 MONTH_FOLDER = "of"
 
@@ -100,9 +112,10 @@ def read_table(spark: SparkSession, base: str, name: str, months: Sequence[str]
     reader = spark.read.option("recursiveFileLookup", "true")
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
+    path = current_path(spark, base, name)
     if months is None:
-        return reader.parquet(table_path(base, name))
-    paths = _month_paths(spark, table_path(base, name), months)
+        return reader.parquet(path)
+    paths = _month_paths(spark, path, months)
     rows = reader.parquet(*paths) if paths else spark.createDataFrame([], RAW_SCHEMAS[name])
     return rows.where(F.col("month").isin(list(months)))
 
@@ -150,7 +163,7 @@ def append_rows(df: DataFrame, base: str, name: str) -> None:
     out = df
     if name in RAW_SCHEMAS:
         out = df.select(*[f.name for f in RAW_SCHEMAS[name].fields])
-    write_rows(out, table_path(base, name), "append")
+    write_rows(out, current_path(df.sparkSession, base, name), "append")
 
 
 def replace_table(df: DataFrame, base: str, name: str) -> DataFrame:
@@ -165,11 +178,10 @@ def replace_table(df: DataFrame, base: str, name: str) -> DataFrame:
 
 def stored_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The newest complete copy of a table that is replaced in full."""
-    path = table_path(base, name)
-    for version in reversed(subfolders(spark, path, "v=")):
-        if is_complete(spark, f"{path}/{version}"):
-            return spark.read.parquet(f"{path}/{version}")
-    raise FileNotFoundError(f"No complete copy of {name} in {base}")
+    path = current_path(spark, base, name)
+    if path == table_path(base, name):
+        raise FileNotFoundError(f"No complete copy of {name} in {base}")
+    return spark.read.parquet(path)
 
 
 def stream_path(base: str, name: str) -> str:
