@@ -22,10 +22,12 @@ from metagame.sources.tables import RAW_SCHEMAS, STATISTICS_TABLES, current_path
 QUALITY_TABLE = "quality_report"
 
 
-def _write(df: DataFrame, out_base: str, name: str) -> int:
+def _write(df: DataFrame, out_base: str, name: str) -> dict[str, int]:
+    """Write a table; return its number of rows, `rows`, and of nulls in each column declared not null, counted on the way."""
     obs = Observation(name)
-    replace_table(df.observe(obs, F.count(F.lit(1)).alias("n")), out_base, name)
-    return obs.get["n"]
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"nulls in {c}") for c in quality.NOT_NULL.get(name, ())]
+    replace_table(df.observe(obs, F.count(F.lit(1)).alias("rows"), *nulls), out_base, name)
+    return obs.get
 
 
 def publish_views(wh: Warehouse) -> None:
@@ -50,7 +52,7 @@ def build_warehouse(wh: Warehouse, out_base: str, with_report: bool = True) -> D
     kept = [wh.model(name).persist() for name in Warehouse.STAGING if name not in ("stg_smogon_teammates", "stg_smogon_movesets")]
     staged = wh.stg_smogon_usage
     try:
-        counts: dict[str, int] = {}
+        counts: dict[str, dict[str, int]] = {}
         for name in Warehouse.DIMENSIONS:
             counts[name] = _write(wh.model(name), out_base, name)
         dims = {name: stored_table(spark, out_base, name) for name in Warehouse.DIMENSIONS}
@@ -63,12 +65,12 @@ def build_warehouse(wh: Warehouse, out_base: str, with_report: bool = True) -> D
         for name, df in facts.items():
             counts[name] = _write(df, out_base, name)
         if with_report:
-            report = quality.quality_report(built_models(wh, out_base), spark)
+            report = quality.quality_report(built_models(wh, out_base), spark, counts)
             _write(report, out_base, QUALITY_TABLE)
     finally:
         for df in kept:
             df.unpersist()
-    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+    return spark.createDataFrame([(name, n["rows"]) for name, n in counts.items()], "table_name string, row_count bigint")
 
 
 def built_models(wh: Warehouse, out_base: str):

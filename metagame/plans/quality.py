@@ -147,9 +147,12 @@ def check_relationship(models, spark: SparkSession) -> DataFrame:
     return _union(parts, spark, _DETAIL)
 
 
-def quality_report(models, spark: SparkSession, parallelism: int = 8) -> DataFrame:
+def quality_report(models, spark: SparkSession, written: dict[str, dict[str, int]] | None = None, parallelism: int = 8) -> DataFrame:
     """One row per declared rule: (model, column_name, check, failures); 0 means pass.
 
+    `written` has the nulls that were counted while tables were written; these
+    tables are not read again for their not-null rules.
+
     not_null counts NULL rows; the other checks count distinct offending
     values. Each model is checked by one aggregation (all its not-null and
     accepted-value rules together), each unique rule set by one grouped
@@ -164,9 +167,11 @@ def quality_report(models, spark: SparkSession, parallelism: int = 8) -> DataFra
     for m, c, vals in ACCEPTED_VALUES:
         accepted_by_model.setdefault(m, []).append((c, vals))
 
+    written = written or {}
+
     def per_model(m: str) -> dict:
         df = models(m)
-        aggs = [F.count_if(F.col(c).isNull()).alias(f"not_null|{c}") for c in NOT_NULL.get(m, ())]
+        aggs = [F.count_if(F.col(c).isNull()).alias(f"not_null|{c}") for c in NOT_NULL.get(m, ()) if m not in written]
         for c, vals in accepted_by_model.get(m, []):
             col = F.col(c)
             aggs.append(F.count_distinct(F.when(col.isNotNull() & ~col.isin(list(vals)), col)).alias(f"accepted_values|{c}"))
@@ -181,10 +186,10 @@ def quality_report(models, spark: SparkSession, parallelism: int = 8) -> DataFra
         child, fk, parent, pk = rule
         return {(child, fk, "relationships"): orphan_keys(models(child), fk, models(parent), pk).count()}
 
-    jobs = [(per_model, m) for m in dict.fromkeys(list(NOT_NULL) + list(accepted_by_model))]
+    jobs = [(per_model, m) for m in dict.fromkeys([*(m for m in NOT_NULL if m not in written), *accepted_by_model])]
     jobs += [(per_unique, m) for m in UNIQUE]
     jobs += [(per_relationship, r) for r in RELATIONSHIPS]
-    failures: dict = {}
+    failures = {(m, c, "not_null"): written[m][f"nulls in {c}"] for m in written for c in NOT_NULL.get(m, ())}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         for part in pool.map(lambda job: job[0](job[1]), jobs):
             failures.update(part)

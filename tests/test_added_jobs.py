@@ -11,7 +11,7 @@ from metagame import jobs
 from metagame.plans.catalog import catalog_changes
 from metagame.plans.centrality import teammate_centrality
 from metagame.plans.warehouse import Warehouse
-from metagame.sources.tables import RAW_SCHEMAS, read_table, stored_table
+from metagame.sources.tables import RAW_SCHEMAS, read_table
 from tests import brute
 
 T = [dt.datetime(2027, 1, day) for day in (1, 2, 3)]
@@ -118,3 +118,20 @@ def test_centrality_of_odd_snapshots(spark):
 
 def test_centrality_of_no_links(spark):
     assert teammate_centrality(spark.createDataFrame([], "tier string, month string, pokemon_name string, teammate_name string, usage_rate double")).count() == 0
+
+
+def test_approximate_figures_are_close(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    exact = {r.tier: r.n for r in read_table(spark, folder, "raw_teammates").groupBy("tier").agg(F.count_distinct("teammate_name").alias("n")).collect()}
+    about = {r.tier: r.approx_teammates for r in jobs.approx_distinct_teammates(spark, folder).collect()}
+    assert about == {tier: pytest.approx(n, rel=0.05) for tier, n in exact.items()}
+    values = defaultdict(list)
+    for r in jobs.stg_smogon_usage(spark, folder).collect():
+        values[r.tier].append(r.usage_pct)
+    for r in jobs.approx_usage_quantiles(spark, folder).collect():
+        told = sorted(values.pop(r.tier))
+        assert r.rows == len(told)
+        for share, value in ((0.5, r.p50), (0.9, r.p90)):
+            at = share * len(told)
+            assert told[max(0, int(at - 2 - len(told) / 1000))] <= value <= told[min(len(told) - 1, int(at + 2 + len(told) / 1000))]
+    assert not values
