@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metagame.operators.rows import previous_observation
+from metagame.session import checkpoint_dir
 
 FORECAST_FEATURES = ("usage_pct", "prev_usage_pct", "prev2_usage_pct", "rank_score", "gap_months")
 
@@ -56,18 +57,18 @@ def fit_forecaster(features: DataFrame, reg: float = 1e-4):
 
 
 def usage_forecast(stg_usage: DataFrame) -> DataFrame:
-    """Forecast of each entity's usage in the month after its last staged month, per tier.
+    """Forecast of each entity's usage in the month after the newest of its tier.
 
     A linear model is trained on every (observation -> next observation)
-    pair of all series, then applied to each series' newest row.
-    Forecasts are clipped at zero.
+    pair of all series, then applied to the tier's newest month. Entities that
+    month lacks have left the tier and get no forecast. Forecasts are clipped at zero.
     """
     from pyspark.ml.feature import VectorAssembler
 
     feats = forecast_features(stg_usage)
     model = fit_forecaster(feats)
     newest = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features").transform(
-        feats.where(F.col("next_usage_pct").isNull())
+        feats.join(feats.groupBy("tier").agg(F.max("month").alias("month")), ["tier", "month"], "left_semi")
     )
     next_month = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM")
     return model.transform(newest).select(
@@ -80,62 +81,38 @@ def usage_forecast(stg_usage: DataFrame) -> DataFrame:
     )
 
 
-ARCHETYPE_SCHEMA = "tier string, month string, pokemon_name string, archetype string, archetype_size bigint"
-
-
-def settled_labels(a: np.ndarray, b: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
-    """Labels of nodes 0..n-1 such that none has more weight to another label than to its own.
-
-    Edges (a, b) are listed from both ends, sorted by a. Nodes are visited in
-    order and move to the label with the most weight, ties to the smallest, but
-    only if that is more than their own label has. Each move adds weight inside
-    labels, so the moves come to an end.
-    """
-    labels, bounds = np.arange(n), np.searchsorted(a, np.arange(n + 1))
-    moved = True
-    while moved:
-        moved = False
-        for node in range(n):
-            ends = slice(bounds[node], bounds[node + 1])
-            votes = np.bincount(labels[b[ends]], weight[ends], n)
-            best = int(votes.argmax())
-            if votes[best] > votes[labels[node]] * (1 + 1e-12):
-                labels[node], moved = best, True
-    return labels
-
-
 def teammate_archetypes(stg_teammates: DataFrame) -> DataFrame:
-    """Cluster each snapshot's teammate graph into archetypes by weighted label propagation.
+    """Group each snapshot's entities into archetypes: everyone is with the partner it belongs to most.
 
-    Edges with a positive weight are taken as undirected (weights of both
-    directions added). Every entity starts in its own archetype and joins the
-    one with the largest total weight among its teammates, until nobody gains by
-    moving. An archetype is named after its first member. One task handles one
-    snapshot, which is bounded by the entities of a document.
-    """
-    edges = stg_teammates.where("usage_rate > 0 and pokemon_name != teammate_name").select(
-        "tier", "month", "pokemon_name", "teammate_name", "usage_rate"
-    )
+    Links with a positive weight are taken as undirected (weights of both
+    directions added) and divided by the root of both ends' totals, so that an
+    entity that is merely popular does not draw everyone. Each entity follows its
+    closest partner, that one its own, and so on, until two are each other's
+    closest; all who end at the same two are one archetype, named after its first member.
 
-    def cluster(rows: pd.DataFrame) -> pd.DataFrame:
-        ends = pd.concat([rows["pokemon_name"], rows["teammate_name"]])
-        names, ends = np.unique(ends.to_numpy(dtype=str), return_inverse=True)
-        a, b = ends[: len(rows)], ends[len(rows) :]
-        pairs, at = np.unique(np.concatenate([a * len(names) + b, b * len(names) + a]), return_inverse=True)
-        weight = np.bincount(at, np.tile(rows["usage_rate"].to_numpy(), 2))
-        labels = settled_labels(pairs // len(names), pairs % len(names), weight, len(names))
-        _, first, group, size = np.unique(labels, return_index=True, return_inverse=True, return_counts=True)
-        return pd.DataFrame(
-            {
-                "tier": rows["tier"].iloc[0],
-                "month": rows["month"].iloc[0],
-                "pokemon_name": names,
-                "archetype": names[first][group],
-                "archetype_size": size[group],
-            }
-        )
-
-    return edges.groupBy("tier", "month").applyInPandas(cluster, ARCHETYPE_SCHEMA)
+    A round of joins doubles how far everyone has followed, so long chains take
+    few rounds. All snapshots are worked on together.
+    """
+    checkpoint_dir(stg_teammates.sparkSession)
+    snapshot = ["tier", "month"]
+    ends = [F.col(c).alias(name) for c, name in (("pokemon_name", "a"), ("teammate_name", "b"))]
+    listed = stg_teammates.where("usage_rate > 0 and pokemon_name != teammate_name").select(*snapshot, *ends, "usage_rate")
+    links = listed.unionByName(listed.select(*snapshot, F.col("b").alias("a"), F.col("a").alias("b"), "usage_rate")).groupBy(*snapshot, "a", "b").agg(F.sum("usage_rate").alias("weight"))
+    totals = links.groupBy(*snapshot, F.col("a").alias("b")).agg(F.sum("weight").alias("total"))
+    own = links.join(totals, [*snapshot, "b"]).join(totals.withColumnsRenamed({"b": "a", "total": "own_total"}), [*snapshot, "a"])
+    # the same from both ends, also between equally close partners, so that nobody is followed in a longer circle
+    closeness = F.struct((F.col("weight") / F.sqrt(F.col("total") * F.col("own_total"))).alias("near"), F.greatest("a", "b").alias("last"), F.least("a", "b").alias("first"))
+    closest = own.groupBy(*snapshot, "a").agg(F.max_by("b", closeness).alias("b")).checkpoint()
+    back = closest.select(*snapshot, F.col("a").alias("b"), F.col("b").alias("returns"))
+    follows = closest.join(back, [*snapshot, "b"]).select(*snapshot, "a", F.when((F.col("returns") == F.col("a")) & (F.col("a") < F.col("b")), F.col("a")).otherwise(F.col("b")).alias("b"))
+    while True:
+        follows = follows.checkpoint()
+        further = follows.join(follows.select(*snapshot, F.col("a").alias("b"), F.col("b").alias("next")), [*snapshot, "b"])
+        if not further.where("next != b").take(1):
+            break
+        follows = further.select(*snapshot, "a", F.col("next").alias("b"))
+    group = Window.partitionBy(*snapshot, "b")
+    return follows.select(*snapshot, F.col("a").alias("pokemon_name"), F.min("a").over(group).alias("archetype"), F.count("*").over(group).alias("archetype_size"))
 
 
 SIMILARITY_SCHEMA = (

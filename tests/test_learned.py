@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import defaultdict
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Window
@@ -58,25 +59,32 @@ def test_forecast_beats_the_last_value_on_later_months(spark, data_dir):
     assert m.prediction < m.usage_pct
     out = usage_forecast(stg)
     assert out.where(F.col("forecast_usage_pct") < 0).count() == 0
-    assert out.count() == stg.select("pokemon_name", "tier").distinct().count()
+    newest = {r.tier: r.month for r in stg.groupBy("tier").agg(F.max("month").alias("month")).collect()}
+    current = {(r.tier, r.pokemon_name) for r in stg.collect() if r.month == newest[r.tier]}
+    assert {(r.tier, r.pokemon_name) for r in out.collect()} == current and out.count() == len(current)
 
 
-def test_archetypes_are_settled(spark, data_dir):
+def test_archetypes_follow_closest_partners(spark, data_dir):
     edges = Warehouse(spark, os.path.join(data_dir, "sf0.01")).stg_smogon_teammates
-    out = teammate_archetypes(edges).persist()
-    assert out.groupBy("tier", "month", "pokemon_name").count().where("count > 1").count() == 0
-    positive = edges.where("usage_rate > 0 AND pokemon_name <> teammate_name").select("tier", "month", "pokemon_name", "teammate_name", "usage_rate")
-    both = positive.union(positive.select("tier", "month", "teammate_name", "pokemon_name", "usage_rate")).persist()
-    assert out.count() == both.select("tier", "month", "pokemon_name").distinct().count()
-    votes = (
-        both.join(out.selectExpr("tier", "month", "pokemon_name teammate_name", "archetype label"), ["tier", "month", "teammate_name"])
-        .groupBy("tier", "month", "pokemon_name", "label")
-        .agg(F.sum("usage_rate").alias("weight"))
-        .join(out, ["tier", "month", "pokemon_name"])
-        .groupBy("tier", "month", "pokemon_name")
-        .agg(F.max("weight").alias("best"), F.max(F.when(F.col("label") == F.col("archetype"), F.col("weight"))).alias("own"))
-    )
-    assert votes.where("own is null or own < best * (1 - 1e-9)").count() == 0
+    weights = defaultdict(lambda: defaultdict(lambda: defaultdict(float)))
+    for r in edges.where("usage_rate > 0 and pokemon_name != teammate_name").collect():
+        weights[r.tier, r.month][r.pokemon_name][r.teammate_name] += r.usage_rate
+        weights[r.tier, r.month][r.teammate_name][r.pokemon_name] += r.usage_rate
+    got = defaultdict(dict)
+    for r in teammate_archetypes(edges).collect():
+        assert r.pokemon_name not in got[r.tier, r.month]
+        got[r.tier, r.month][r.pokemon_name] = (r.archetype, r.archetype_size)
+    assert set(got) == set(weights)
+    for snapshot, of in weights.items():
+        total = {a: sum(w.values()) for a, w in of.items()}
+        group = {a: {a} for a in of}
+        for a, w in of.items():
+            b = max(w, key=lambda b: (round(w[b] / math.sqrt(total[a] * total[b]), 12), max(a, b).encode(), min(a, b).encode()))
+            if group[a] is not group[b]:
+                group[a] |= group[b]
+                for x in group[a]:
+                    group[x] = group[a]
+        assert got[snapshot] == {a: (min(g, key=str.encode), len(g)) for a, g in group.items()}
 
 
 def test_two_teams_give_two_archetypes(spark):
