@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,12 @@ def _composed() -> re.Pattern:
     return re.compile(f"(?s).[{''.join(sorted(joining))}]*")
 
 
+def _tails(tokens: Iterable[str]) -> dict[str, bool]:
+    """Everything that a token can end with, and whether it is a whole token: a walk back from a place stops where none goes on."""
+    tokens = set(tokens) - {""}
+    return {t[i:]: t[i:] in tokens for t in tokens for i in range(len(t))}
+
+
 class PrefixEncoder(PieceEncoder):
     """Keeps, in place of a piece's ids, the token counts of all its prefixes.
 
@@ -51,14 +58,17 @@ class PrefixEncoder(PieceEncoder):
         self.ranks = {pair: i for i, pair in enumerate(merges)}
         self.halves = {a + b: (i, a, b) for i, (a, b) in reversed([*enumerate(merges)])}
         self.suffix = model.get("end_of_word_suffix") or ""
-        self.stays_apart = lru_cache(1 << 20)(self._stays_apart)
+        self.stays_apart = lru_cache(1 << 19)(self._stays_apart)
         self.tokens = {t for t in model["vocab"] if t not in self.halves}
         for token, (rank, a, b) in sorted(self.halves.items(), key=lambda x: x[1][0]):
             if a in self.tokens and b in self.tokens and self._stays_apart(a, b, rank):
                 self.tokens.add(token)
-        self.longest = max(map(len, self.tokens), default=1)
+        self.tails, self.final_tails = _tails(self.tokens), _tails(t.removesuffix(self.suffix) for t in self.tokens if t.endswith(self.suffix))
+        self.before, self.last, self.counts, self.out = "", [""], [0], []
         self.word_counts = lru_cache(1 << 18)(self._word_counts)
         self.form = lru_cache(1 << 16)(self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str)
+        self.ascii = [self.form(chr(i)) for i in range(128)]
+        self.ascii_alike = all(len(x) == 1 for x in self.ascii)
         self.normalized = Tokenizer.from_str(json.dumps(told | {"normalizer": None, "added_tokens": [], "padding": None, "truncation": None}))
         self.words = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.keeps_spaces = bool(self.words("  "))
@@ -77,28 +87,46 @@ class PrefixEncoder(PieceEncoder):
         return False
 
     def _word_counts(self, word: str) -> list[int]:
-        """Tokens of word[:1], word[:2], ..., each as a word of its own."""
-        last, counts, out = [""], [0], []
-
-        def find(end: int, suffix: str) -> int:
-            for start in range(max(0, end - self.longest), end):
-                token = word[start:end] + suffix
-                if token in self.tokens and (not start or self.stays_apart(last[start], token)):
+        """Tokens of word[:1], word[:2], ..., each as a word of its own.
+
+        What holds for a beginning holds for every word that begins so: its last
+        token and its tokens inside a word. So only what the word does not share
+        with the one before is worked out, and words come in order.
+        """
+        same = len(commonprefix((word, self.before)))
+        del self.last[same + 1 :], self.counts[same + 1 :], self.out[same:]
+        last, counts, out, suffix = self.last, self.counts, self.out, self.suffix
+        self.before = word
+
+        def last_start(end: int, tails: dict[str, bool], suffix: str) -> int:
+            starts, start = [], end - 1
+            while start >= 0 and (whole := tails.get(word[start:end])) is not None:
+                if whole:
+                    starts.append(start)
+                start -= 1
+            for start in reversed(starts):
+                if not start or self.stays_apart(last[start], word[start:end] + suffix):
                     return start
             raise ValueError(f"No token ends at {end} of {word!r}")
 
-        for end in range(1, len(word) + 1):
-            start = find(end, "")
+        for end in range(same + 1, len(word) + 1):
+            start = last_start(end, self.tails, "")
             last.append(word[start:end])
             counts.append(counts[start] + 1)
-            out.append(counts[find(end, self.suffix)] + 1 if self.suffix else counts[end])
-        return out
+            if suffix:
+                start = last_start(end, self.final_tails, suffix)
+            out.append(counts[start] + 1)
+        return out.copy()
 
     def _plain_counts(self, text: str) -> list[int]:
         """Tokens at every character end of a text without special strings."""
-        units = text if not self.tokenizer.normalizer or unicodedata.is_normalized("NFC", text) else _composed().findall(text)
-        forms = [self.form(x) for x in units]
-        whole = "".join(forms)
+        alike = self.ascii_alike and text.isascii()
+        if alike:  # every character stays one
+            whole = text.translate(self.ascii)
+        else:
+            units = text if not self.tokenizer.normalizer or unicodedata.is_normalized("NFC", text) else _composed().findall(text)
+            forms = [self.form(x) for x in units]
+            whole = "".join(forms)
         at, total, starts = [0], 0, [(0, 0)]
         for word, (a, b) in self.words(whole):
             at += [total] * (a + 1 - len(at))
@@ -118,6 +146,8 @@ class PrefixEncoder(PieceEncoder):
                 for k, c in enumerate(run[0], run.start()):
                     i += len(c.encode())
                     at[k + 1] = at[run.start()] + counts[i - 1]
+        if alike:
+            return at[1:]
         out, end, word = [], 0, 0
         for unit, form in zip(units, forms):
             if len(unit) > 1:  # a cut inside a composed character leaves another character
@@ -146,14 +176,15 @@ class PrefixEncoder(PieceEncoder):
 
     def values_of(self, pieces: list[str]) -> list[list[int]]:
         """Of each piece: byte position and count, by turns, wherever the count changes after a character, and at the end."""
-        out = []
-        for piece in pieces:
+        out = [[]] * len(pieces)
+        for i in sorted(range(len(pieces)), key=pieces.__getitem__):
+            piece = pieces[i]
             counts, end, values = self.prefix_counts(piece), 0, []
             for c, n, following in zip(piece, counts, [*counts[1:], None]):
                 end += 1 if c < "\x80" else len(c.encode())
                 if n != following:
                     values += (end, n)
-            out.append(values)
+            out[i] = values
         return out
 
 
