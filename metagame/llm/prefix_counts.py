@@ -65,7 +65,7 @@ class PrefixEncoder(PieceEncoder):
                 self.tokens.add(token)
         self.tails, self.final_tails = _tails(self.tokens), _tails(t.removesuffix(self.suffix) for t in self.tokens if t.endswith(self.suffix))
         self.before, self.last, self.counts, self.out = "", [""], [0], []
-        self.word_counts = lru_cache(1 << 18)(self._word_counts)
+        self.word_counts = lru_cache(1 << 15)(self._word_counts)
         self.form = lru_cache(1 << 16)(self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str)
         self.ascii = [self.form(chr(i)) for i in range(128)]
         self.ascii_alike = all(len(x) == 1 for x in self.ascii)
@@ -96,7 +96,7 @@ class PrefixEncoder(PieceEncoder):
         same = len(commonprefix((word, self.before)))
         del self.last[same + 1 :], self.counts[same + 1 :], self.out[same:]
         last, counts, out, suffix = self.last, self.counts, self.out, self.suffix
-        self.before = word
+        self.before, stays_apart = word, self.stays_apart
 
         def last_start(end: int, tails: dict[str, bool], suffix: str) -> int:
             starts, start = [], end - 1
@@ -105,7 +105,7 @@ class PrefixEncoder(PieceEncoder):
                     starts.append(start)
                 start -= 1
             for start in reversed(starts):
-                if not start or self.stays_apart(last[start], word[start:end] + suffix):
+                if not start or stays_apart(last[start], word[start:end] + suffix):
                     return start
             raise ValueError(f"No token ends at {end} of {word!r}")
 
@@ -132,7 +132,7 @@ class PrefixEncoder(PieceEncoder):
             at += [total] * (a + 1 - len(at))
             counts = self.word_counts(word)
             if len(word) == b - a:
-                at += [total + n for n in counts]
+                at += [total + n for n in counts] if total else counts
             else:
                 at += [total + counts[i - 1] for i in np.cumsum([len(c.encode()) for c in whole[a:b]]).tolist()]
             if b - a == 3 and whole[a] == "'" and whole[a + 1].isalpha():  # 're, 've and 'll are words, their beginnings are not
@@ -180,6 +180,9 @@ class PrefixEncoder(PieceEncoder):
         for i in sorted(range(len(pieces)), key=pieces.__getitem__):
             piece = pieces[i]
             counts, end, values = self.prefix_counts(piece), 0, []
+            if piece.isascii():
+                out[i] = [x for end, n, following in zip(range(1, len(piece) + 1), counts, [*counts[1:], None]) if n != following for x in (end, n)]
+                continue
             for c, n, following in zip(piece, counts, [*counts[1:], None]):
                 end += 1 if c < "\x80" else len(c.encode())
                 if n != following:
