@@ -2,6 +2,10 @@
 
 import random
 import re
+import struct
+from collections import defaultdict
+
+import xxhash
 
 from metagame.llm import quality_lines, url_rules
 from tests.llm.rows import TEXTS, by_id, documents
@@ -60,6 +64,73 @@ def test_long_notices_go_and_near_copies_stay(spark):
     assert all(rows[i]["kept"] and not rows[i]["removed_lines"] for i in range(151, 301))
 
 
+def test_notices_of_any_length_go_from_short_pages(spark):
+    rng = random.Random(10)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(n))
+    notices = {400: words(400), 1000: words(1000)}
+    texts = [f"{notice}\n{words(30)}" for notice in notices.values() for _ in range(60)] + [*notices.values()]
+    docs = documents(spark, texts).withColumn("source", quality_lines.F.expr("if(doc_id < 60 or doc_id = 120, 'a', 'b')"))
+    rows = by_id(quality_lines.quality_rules(docs))
+    assert all(rows[i]["kept"] and len(rows[i]["removed_lines"]) == 1 for i in range(120))
+    assert not rows[120]["kept"] and not rows[121]["kept"]
+
+
+def chained_hash(*values):
+    """Spark's xxhash64 of several values, as a signed number."""
+    seed = 42
+    for value in values:
+        seed = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else struct.pack("<q", value), seed)
+    return seed - (seed >> 63 << 64)
+
+
+def removed_words(texts, hosts, max_documents, max_share):
+    """Words that each document loses, by going through every line of every host."""
+    key = lambda line: re.sub("[0-9]+", "0", " ".join(line.lower().split()))
+    lines = {t: [x for x in t.split("\n") if x.split()] for t in texts}
+
+    def sketch(line):
+        words = [chained_hash(w) for w in line.split()]
+        return chained_hash(*words) if len(words) < 5 else min(chained_hash(*words[i : i + 5]) for i in range(len(words) - 4))
+
+    sketches = {x: sketch(x) for t in texts for x in lines[t]}
+    holders = defaultdict(set)
+    for text, host in zip(texts, hosts):
+        for line in lines[text]:
+            holders[host, key(line)].add(text)
+    gone = set()
+    for (host, k), found in holders.items():
+        rests = {min((sketches[x] for x in lines[t] if key(x) != k), default=None) for t in found}
+        n_texts = len({t for t, h in zip(texts, hosts) if h == host})
+        if len(found) > 2 and len(rests) > 1 and 10 * len(rests) >= len(found) and (len(found) > max_documents or len(found) > max_share * n_texts):
+            gone.add((host, k))
+    return [sum(len(x.split()) for x in lines[t] if (h, key(x)) in gone) for t, h in zip(texts, hosts)]
+
+
+def test_shared_lines_equal_the_plain_rule(spark):
+    rng = random.Random(11)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    shared = [words(n) for n in (1, 3, 4, 5, 6, 30, 200)]
+    article = [words(50) for _ in range(4)]
+    own = lambda: [words(rng.randint(1, 20)) for _ in range(rng.randint(0, 3))]
+    texts = ["\n".join(rng.sample(shared, rng.randint(0, 3)) + own()) for _ in range(150)]
+    texts += ["\n".join([*article, words(2), f"Page  {i}"]) for i in range(40)] + texts[:20] + ["", " \n "]
+    hosts = [rng.choice("aaab") for _ in texts]
+    docs = spark.createDataFrame(list(zip(range(len(texts)), texts, hosts)), "doc_id long, text string, source string")
+    for limits in ((20, 0.5), (5, 0.1)):
+        rows = by_id(quality_lines.quality_rules(docs, max_documents=limits[0], max_share=limits[1]))
+        expected = removed_words(texts, hosts, *limits)
+        assert 0 < sum(n > 0 for n in expected) < len(texts)
+        for i, (text, n) in enumerate(zip(texts, expected)):
+            assert bool(rows[i]["removed_lines"]) == (n > 0), i
+            assert rows[i]["kept"] == (not rows[i]["base_failed"] and len(text.split()) - n >= 10), i
+
+
+def test_repeated_rows_each_give_a_row(spark):
+    docs = documents(spark, ["the same row is given twice, and each of them counts as one"])
+    assert quality_lines.quality_rules(docs.union(docs)).count() == 2
+    assert quality_lines.apply_quality_rules(docs.union(docs)).count() == 2
+
+
 def test_small_and_hot_hosts_lose_their_notices(spark):
     rng = random.Random(9)
     words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(n))
