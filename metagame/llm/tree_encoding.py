@@ -96,6 +96,15 @@ def _encoded_rows(docs: DataFrame, tokenizer: str, finish, schema: str) -> DataF
             ids, bounds = encoder.encode(texts)
             yield finish(texts.rows["doc_id"].to_pylist(), [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])])
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, copy, text in zip(batch["doc_id"], batch["copy"], batch["text"]):
+                text = text.as_py()
+                parts = [text[i : i + PART] for i in range(0, len(text), PART)]
+                ids = pa.array([doc_id.as_py()] * len(parts), pa.int64())
+                copies = pa.array([copy.as_py()] * len(parts), pa.int64())
+                yield pa.RecordBatch.from_arrays([ids, copies, pa.array(range(len(parts)), pa.int32()), pa.array(parts)], ["doc_id", "copy", "at", "text"])
+
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer)
         for texts in text_slices(batches):
@@ -111,11 +120,10 @@ def _encoded_rows(docs: DataFrame, tokenizer: str, finish, schema: str) -> DataF
         return finish([None if pd.isna(doc_id) else int(doc_id)] * copies, [ids] * copies).to_pandas()
 
     is_long = F.coalesce(F.length("text") > LONG_TEXT, F.lit(False))
-    n_parts = F.ceil(F.length("text") / PART).cast("int")
     parts = (
         docs.where(is_long)
-        .select("doc_id", F.xxhash64("text").alias("copy"), "text", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("at"))
-        .select("doc_id", "copy", "at", F.expr(f"substring(text, at * {PART} + 1, {PART})").alias("text"))
+        .select("doc_id", F.xxhash64("text").alias("copy"), "text")
+        .mapInArrow(cut, "doc_id long, copy long, at int, text string")
         .repartition("doc_id", "copy", "at")
         .mapInArrow(part, "doc_id long, copy long, at int, ids binary")
     )
