@@ -12,6 +12,7 @@ them, has each one's file, position and length.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -31,7 +32,10 @@ INDEX = "file string, doc_id long, position long, n_tokens long"
 
 
 def located(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri) if uri.startswith(("file:", "hdfs:", "s3:", "gs:")) else (fs.LocalFileSystem(), uri)
+    """The file system and path of an address as Spark writes it; one without a scheme is local."""
+    if not re.match("[A-Za-z][A-Za-z0-9+.-]+:", uri):
+        return fs.LocalFileSystem(), uri
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 class SequenceFile:

@@ -48,6 +48,19 @@ def test_tree_joins_encode_as_the_whole_text(byte_level, monkeypatch):
         assert tree_encoding.encode_long(text, byte_level).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_addresses_of_cluster_stores():
+    assert token_files.located("s3a://lake/x/y?region=eu-west-1")[1] == "lake/x/y"
+    assert token_files.located("/shared/x:y")[1] == "/shared/x:y"
+    with pytest.raises(Exception, match="(?i)scheme|filesystem"):
+        token_files.located("unknown://x/y")
+
+
+def test_long_texts_of_any_characters_are_cut_and_joined(spark, byte_level):
+    text = "a😀é " * 30_000
+    row = tree_encoding.encode(documents(spark, [text]), byte_level).first()
+    assert row.text == text and list(row.ids) == Tokenizer.from_str(byte_level).encode(text, add_special_tokens=False).ids
+
+
 def test_digests_of_short_long_and_repeated_texts(spark, byte_level):
     long = "the nights are long; " * 5000 + "x" * 70_000
     docs = documents(spark, [*TEXTS, long])
