@@ -2,7 +2,8 @@
 
 Counts are made in Spark and stored as sorted arrays, which the scoring workers
 map into memory. A word's number is its rank among the sorted word hashes, so a
-pair of words is one exact 64-bit key.
+pair of words is one exact 64-bit key. Those keys are scattered, so the pairs of
+a common word are spread over all files and tasks.
 """
 
 from __future__ import annotations
@@ -16,16 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metagame.llm.hash_store import Store, keyed_rows, write_store
-from metagame.llm.text_arrays import FOLDED_VALUES, Texts, span_hashes, text_slices, word_spans
+from metagame.llm.text_arrays import FOLDED_VALUES, Texts, gathered, scattered, span_hashes, text_slices, word_spans
 
 #: The token that ends every text and stands before its first word.
 END = np.int64(1)
+#: Different words that the two halves of a pair's key can number.
+MOST_WORDS = 1 << 31
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 class Model(NamedTuple):
     words: Store  # word hash: n
-    pairs: Store  # word before and word, by number: n
+    pairs: Store  # word before and word, by number, scattered: n
     roles: Store  # word number: different words before it; words after it seen once, twice, more often
     n_tokens: int
     discounts: tuple[float, float, float]
@@ -47,7 +50,7 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 def _pair_keys(numbers: np.ndarray, counts: np.ndarray, end: int) -> np.ndarray:
     before = np.append(end, numbers[:-1])
     before[np.cumsum(counts) - counts] = end
-    return before << 32 | numbers
+    return scattered(before << 32 | numbers)
 
 
 def _discounts(n: list[int]) -> tuple[float, float, float]:
@@ -71,7 +74,8 @@ def fit(docs: DataFrame, folder: str) -> Model:
 
     Words are separated by ASCII white space and lower-cased in ASCII. Null and
     empty texts consist of their end. All texts count in full, none is sampled
-    and no pair is pruned. Without any text every token is unknown.
+    and no pair is pruned. Without any text every token is unknown. More than
+    `MOST_WORDS` different words are an error.
     """
     spark, docs = docs.sparkSession, docs.select("text")
 
@@ -81,6 +85,9 @@ def fit(docs: DataFrame, folder: str) -> Model:
 
     words = write_store(keyed_rows(docs, word_keys, ("n",)), f"{folder}/words")
 
+    if words.n_keys > MOST_WORDS:
+        raise ValueError(f"{words.n_keys} different words; pairs can be numbered for {MOST_WORDS}")
+
     def pair_keys(texts: Texts) -> dict[str, np.ndarray]:
         hashes, counts = _tokens(texts)
         kinds, back = np.unique(hashes, return_inverse=True)
@@ -88,21 +95,22 @@ def fit(docs: DataFrame, folder: str) -> Model:
         keys, n = np.unique(_pair_keys(numbers[back], counts, int(numbers[np.searchsorted(kinds, END)])), return_counts=True)
         return {"key": keys, "n": n}
 
-    word_bits = words.n_keys.bit_length()
-    pairs = write_store(keyed_rows(docs, pair_keys, ("n",)), f"{folder}/pairs", 32 + word_bits)
+    pairs = write_store(keyed_rows(docs, pair_keys, ("n",)), f"{folder}/pairs")
 
     def role_rows(arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
-        first, n = arrays["key"] >> 32, arrays["n"]
-        second, before = np.unique(arrays["key"] & 0xFFFFFFFF, return_counts=True)
-        starts = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
-        after = [np.add.reduceat(x.astype(np.int64), starts) for x in (n == 1, n == 2, n > 2)]
-        none = [np.zeros(len(second), np.int64)] * 3
-        columns = [np.concatenate(x) for x in ((second, first[starts]), (before, np.zeros(len(starts), np.int64)), *zip(none, after))]
+        keys, n = gathered(arrays["key"]), arrays["n"]
+        second, before = np.unique(keys & 0xFFFFFFFF, return_counts=True)
+        first, at = np.unique(keys >> 32, return_inverse=True)
+        words_seen, place = np.unique(np.concatenate([first, second]), return_inverse=True)
+        columns = [words_seen, *(np.zeros(len(words_seen), np.int64) for _ in range(4))]
+        columns[1][place[len(first) :]] = before
+        for values, chosen in zip(columns[2:], (n == 1, n == 2, n > 2)):
+            values[place[: len(first)]] = np.bincount(at[chosen], minlength=len(first))
         return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "before", "once", "twice", "more"])
 
     names = ("before", "once", "twice", "more")
     role_table = pairs.scan(spark, role_rows, ", ".join(f"{c} long" for c in ("key", *names)))
-    roles = write_store(role_table, f"{folder}/roles", word_bits, names, least=0)
+    roles = write_store(role_table, f"{folder}/roles", words.n_keys.bit_length(), names, least=0)
 
     n_tokens = words.scan(spark, lambda a: pa.RecordBatch.from_pydict({"n": [int(a["n"].sum(dtype=np.int64))]}), "n long").agg(F.sum("n")).first()[0] or 0
     seen = _frequencies(roles, "before", spark)
@@ -142,7 +150,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             place = np.append(np.searchsorted(kinds, END), back[:-1])
             place[np.cumsum(counts) - counts] = np.searchsorted(kinds, END)
             both = known[place] & known[back]
-            keys, at = np.unique(number[place[both]] << 32 | number[back[both]], return_inverse=True)
+            keys, at = np.unique(scattered(number[place[both]] << 32 | number[back[both]]), return_inverse=True)
             pair = np.zeros(len(back))
             pair[both] = _discounted(model.pairs.find(keys, "n")[1], model.discounts)[at] / n[place[both]]
 
