@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metagame.llm import benchmark_passages, collocations, credentials, language_model, prefix_counts, quality_lines, repeated_passages, simhash, token_files, tree_encoding
+from metagame.llm import benchmark_passages, collocations, credentials, language_model, prefix_counts, quality_lines, repeated_passages, simhash, token_files, tree_encoding, url_rules
 from metagame.llm.token_tables import read_tokenizer
 from metagame.session import scratch_folder
 
+#: Hosts with their subdomains, beginnings of paths, and what becomes of their urls.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -60,6 +63,13 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every page's url by the rules, or by those of the addresses that the pages' own links make its aliases."""
+    pages = _table(spark, folder, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
+    return url_rules.judge_urls(pages.select("page_id", "url"), rules, url_rules.page_links(pages)).select("page_id", "host", "path", "rule", "verdict")
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a model learnt from six sevenths of them, chosen by a checksum of doc_id."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
