@@ -30,15 +30,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def scattered(keys: np.ndarray) -> np.ndarray:
-    """Keys multiplied so that close ones lie far apart; `gathered` undoes it."""
-    return (keys.view(np.uint64) * np.uint64(_BASE)).view(np.int64)
-
-
-def gathered(keys: np.ndarray) -> np.ndarray:
-    return (keys.view(np.uint64) * np.uint64(_INVERSE)).view(np.int64)
-
-
 def powers(base: int, n: int) -> np.ndarray:
     """The first n powers of an odd base modulo 2**64; kept for the worker's next batch."""
     if len(_powers[base]) < n:
