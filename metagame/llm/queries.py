@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metagame.llm import benchmark_passages, collocations, credentials, language_model, prefix_counts, quality_lines, repeated_passages, simhash, token_files, tree_encoding, url_rules
@@ -106,10 +106,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts and a digest of the certain ones, and the places of all."""
     found = credentials.find_credentials(_table(spark, folder, "documents"))
-    kinds = {k: credentials.KINDS.index(k) for k in ("assign", "access", "hex")}
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda x: x["kind"] == credentials.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *(F.size(F.filter("certain", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{k}") for k, i in kinds.items()),
+        *map(number, ("assign", "access", "hex")),
         F.sha2(credentials.listed(F.col("certain")), 256).alias("base_sha256"),
         credentials.listed(F.array_sort(F.concat("certain", "linked"))).alias("spans"),
     )

@@ -93,3 +93,12 @@ def test_texts_over_the_token_limit(spark, folder, texts):
 def test_only_linked_pages_share_a_block(spark, folder):
     rows = queries.url_verdicts(spark, folder).collect()
     assert {r.page_id: (r.rule, r.verdict) for r in rows} == {1: ("net/", "block"), 2: (None, "block"), 3: (None, "allow"), 4: (None, "allow")}
+
+
+def test_credentials_are_counted_by_kind(spark, tmp_path):
+    # made up for the test
+    access, digits = "AKIA" + "A1B2C3D4E5F6G7H8", "0123456789abcdef" * 2
+    texts = [None, f"{digits} {access}", f"{access} {access} token = {digits}", f"{digits} {digits} {digits}", f"secret: {access}\npassword=not-a-short-one"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(queries.secret_spans(spark, str(tmp_path)))
+    assert [tuple(rows[i][f"n_{k}"] for k in ("assign", "access", "hex")) for i in range(len(texts))] == [(0, 0, 0), (0, 1, 1), (1, 2, 1), (0, 0, 3), (2, 1, 0)]
