@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from metagame.session import checkpoint_dir
 
-SNAPSHOT = ["tier", "month"]
-
-
-def teammate_centrality(stg_teammates: DataFrame, damping: float = 0.85, precision: float = 1e-3, steps: int = 4) -> DataFrame:
+def teammate_centrality(stg_teammates: DataFrame, damping: float = 0.85, precision: float = 1e-3) -> DataFrame:
     """(tier, month, pokemon_name, score, listed_by): the share of a walk along teammates that is spent at each entity.
 
     From an entity the walk follows its teammate links in proportion to their
@@ -19,30 +16,25 @@ def teammate_centrality(stg_teammates: DataFrame, damping: float = 0.85, precisi
     left out. Scores of a tier and month add up to 1 and are within `precision` of
     the exact ones, relative to each.
 
-    All snapshots are worked on together: a step joins the links with the scores
-    and adds up what arrives. After every few steps the scores are checkpointed,
-    and one number tells the driver whether they still move.
+    Snapshots are independent, and each was loaded from one document. So a task
+    walks one snapshot at a time, and the links are divided by snapshot once
+    instead of at every step.
     """
-    spark = stg_teammates.sparkSession
-    checkpoint_dir(spark)
-    edges = stg_teammates.where("usage_rate > 0 and pokemon_name != teammate_name").select(
-        *SNAPSHOT, "pokemon_name", "teammate_name", "usage_rate", F.sum("usage_rate").over(Window.partitionBy(*SNAPSHOT, "pokemon_name")).alias("total")
-    )
-    edges = edges.select(*SNAPSHOT, "pokemon_name", "teammate_name", (F.col("usage_rate") / F.col("total")).alias("part")).checkpoint()
-    ends = edges.select(*SNAPSHOT, F.inline(F.array(F.struct(F.col("pokemon_name"), F.lit(0).alias("listed")), F.struct(F.col("teammate_name").alias("pokemon_name"), F.lit(1).alias("listed")))))
-    snapshot = Window.partitionBy(*SNAPSHOT)
-    nodes = ends.groupBy(*SNAPSHOT, "pokemon_name").agg(F.sum("listed").alias("listed_by")).withColumn("n", F.count("*").over(snapshot))
-    scores = nodes.withColumn("score", 1 / F.col("n")).withColumn("moved", F.lit(1.0)).checkpoint()
-    while True:
-        for _ in range(steps):
-            sent = edges.join(scores.select(*SNAPSHOT, "pokemon_name", "score"), [*SNAPSHOT, "pokemon_name"])
-            arrived = sent.groupBy(*SNAPSHOT, F.col("teammate_name").alias("pokemon_name")).agg(F.sum(F.col("part") * F.col("score")).alias("arrived"))
-            joined = scores.drop("moved").join(arrived, [*SNAPSHOT, "pokemon_name"], "left").fillna(0.0, "arrived")
-            stranded = 1 - F.sum("arrived").over(snapshot)  # what was at entities without links
-            score = (1 - damping) / F.col("n") + damping * (stranded / F.col("n") + F.col("arrived"))
-            scores = joined.withColumn("new", score).select(*SNAPSHOT, "pokemon_name", "listed_by", "n", F.col("new").alias("score"), F.abs(F.col("new") - F.col("score")).alias("moved"))
-        scores = scores.checkpoint()
-        # what is still to come is at most the last step's movement times damping / (1 - damping)
-        left = F.sum("moved") * damping / (1 - damping) > precision * F.min("score")
-        if not scores.groupBy(*SNAPSHOT).agg(left.alias("left")).where("left").take(1):
-            return scores.select(*SNAPSHOT, "pokemon_name", "score", "listed_by")
+
+    def walk(links: pa.Table) -> pa.Table:
+        ends = pa.chunked_array(links["pokemon_name"].chunks + links["teammate_name"].chunks).combine_chunks().dictionary_encode()
+        n, (source, target) = len(ends.dictionary), np.split(ends.indices.to_numpy(), 2)
+        weight = links["usage_rate"].to_numpy()
+        part = weight / np.bincount(source, weight, n)[source]
+        score, left = np.full(n, 1 / n), 1.0
+        while left > precision * score.min():
+            arrived = np.bincount(target, part * score[source], n)
+            stranded = 1 - arrived.sum()  # what was at entities without links
+            before, score = score, (1 - damping) / n + damping * (stranded / n + arrived)
+            # what is still to come is at most the last step's movement times damping / (1 - damping)
+            left = np.abs(score - before).sum() * damping / (1 - damping)
+        snapshot = [pa.repeat(links[c][0], n) for c in ("tier", "month")]
+        return pa.table([*snapshot, ends.dictionary, score, np.bincount(target, minlength=n)], ["tier", "month", "pokemon_name", "score", "listed_by"])
+
+    links = stg_teammates.where("usage_rate > 0 and pokemon_name != teammate_name").select("tier", "month", "pokemon_name", "teammate_name", "usage_rate")
+    return links.groupBy("tier", "month").applyInArrow(walk, "tier string, month string, pokemon_name string, score double, listed_by bigint")

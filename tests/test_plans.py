@@ -38,3 +38,13 @@ def test_documents_are_not_shuffled(spark, sf001):
     plan = jobs.stg_smogon_movesets(spark, sf001)._jdf.queryExecution().explainString(formatted(spark))
     moved = re.findall(r"\(\d+\) (?:Broadcast)?Exchange\nInput \[\d+\]: \[([^\]]*)", plan)
     assert moved and not any("payload" in columns for columns in moved)
+
+
+def _exchanges(spark, df):
+    """Of every exchange, the columns that it moves."""
+    plan = df._jdf.queryExecution().explainString(formatted(spark))
+    return re.findall(r"\(\d+\) (?:Broadcast)?Exchange\nInput \[\d+\]: \[([^\]]*)", plan)
+
+
+def test_centrality_moves_links_once(spark, sf001):
+    assert len(_exchanges(spark, jobs.teammate_centrality(spark, sf001))) == 1
