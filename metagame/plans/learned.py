@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metagame.operators.rows import previous_observation
@@ -81,38 +81,53 @@ def usage_forecast(stg_usage: DataFrame) -> DataFrame:
     )
 
 
-def teammate_archetypes(stg_teammates: DataFrame) -> DataFrame:
-    """Group each snapshot's entities into archetypes: everyone is with the partner it belongs to most.
+SNAPSHOT = ["tier", "month"]
+
+
+def closest_partners(stg_teammates: DataFrame) -> DataFrame:
+    """(tier, month, a, b): for each entity `a` of a snapshot the partner `b` it belongs to most.
 
     Links with a positive weight are taken as undirected (weights of both
     directions added) and divided by the root of both ends' totals, so that an
-    entity that is merely popular does not draw everyone. Each entity follows its
-    closest partner, that one its own, and so on, until two are each other's
-    closest; all who end at the same two are one archetype, named after its first member.
+    entity that is merely popular does not draw everyone. Links that come divided
+    by snapshot are not moved again.
+    """
+    both_ways = [F.struct(F.col(a).alias("a"), F.col(b).alias("b"), "usage_rate") for a, b in (("pokemon_name", "teammate_name"), ("teammate_name", "pokemon_name"))]
+    listed = stg_teammates.where("usage_rate > 0 and pokemon_name != teammate_name").select(*SNAPSHOT, F.inline(F.array(*both_ways)))
+    links = listed.groupBy(*SNAPSHOT, "a", "b").agg(F.sum("usage_rate").alias("weight"))
+
+    def total(end: str, other: str) -> Column:
+        # added up in the same order from either end, so that both find the same total
+        return F.sum("weight").over(Window.partitionBy(*SNAPSHOT, end).orderBy(other).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    own = links.withColumn("total", total("b", "a")).withColumn("own_total", total("a", "b"))
+    # the same from both ends, also between equally close partners, so that nobody is followed in a longer circle
+    closeness = F.struct((F.col("weight") / F.sqrt(F.col("total") * F.col("own_total"))).alias("near"), F.greatest("a", "b").alias("last"), F.least("a", "b").alias("first"))
+    return own.groupBy(*SNAPSHOT, "a").agg(F.max_by("b", closeness).alias("b"))
+
+
+def teammate_archetypes(stg_teammates: DataFrame) -> DataFrame:
+    """Group each snapshot's entities into archetypes: everyone is with the partner it belongs to most.
+
+    Each entity follows its closest partner, that one its own, and so on, until
+    two are each other's closest; all who end at the same two are one archetype,
+    named after its first member.
 
     A round of joins doubles how far everyone has followed, so long chains take
     few rounds. All snapshots are worked on together.
     """
     checkpoint_dir(stg_teammates.sparkSession)
-    snapshot = ["tier", "month"]
-    ends = [F.col(c).alias(name) for c, name in (("pokemon_name", "a"), ("teammate_name", "b"))]
-    listed = stg_teammates.where("usage_rate > 0 and pokemon_name != teammate_name").select(*snapshot, *ends, "usage_rate")
-    links = listed.unionByName(listed.select(*snapshot, F.col("b").alias("a"), F.col("a").alias("b"), "usage_rate")).groupBy(*snapshot, "a", "b").agg(F.sum("usage_rate").alias("weight"))
-    totals = links.groupBy(*snapshot, F.col("a").alias("b")).agg(F.sum("weight").alias("total"))
-    own = links.join(totals, [*snapshot, "b"]).join(totals.withColumnsRenamed({"b": "a", "total": "own_total"}), [*snapshot, "a"])
-    # the same from both ends, also between equally close partners, so that nobody is followed in a longer circle
-    closeness = F.struct((F.col("weight") / F.sqrt(F.col("total") * F.col("own_total"))).alias("near"), F.greatest("a", "b").alias("last"), F.least("a", "b").alias("first"))
-    closest = own.groupBy(*snapshot, "a").agg(F.max_by("b", closeness).alias("b")).checkpoint()
-    back = closest.select(*snapshot, F.col("a").alias("b"), F.col("b").alias("returns"))
-    follows = closest.join(back, [*snapshot, "b"]).select(*snapshot, "a", F.when((F.col("returns") == F.col("a")) & (F.col("a") < F.col("b")), F.col("a")).otherwise(F.col("b")).alias("b"))
+    closest = closest_partners(stg_teammates).checkpoint()
+    back = closest.select(*SNAPSHOT, F.col("a").alias("b"), F.col("b").alias("returns"))
+    follows = closest.join(back, [*SNAPSHOT, "b"]).select(*SNAPSHOT, "a", F.when((F.col("returns") == F.col("a")) & (F.col("a") < F.col("b")), F.col("a")).otherwise(F.col("b")).alias("b"))
     while True:
         follows = follows.checkpoint()
-        further = follows.join(follows.select(*snapshot, F.col("a").alias("b"), F.col("b").alias("next")), [*snapshot, "b"])
+        further = follows.join(follows.select(*SNAPSHOT, F.col("a").alias("b"), F.col("b").alias("next")), [*SNAPSHOT, "b"])
         if not further.where("next != b").take(1):
             break
-        follows = further.select(*snapshot, "a", F.col("next").alias("b"))
-    group = Window.partitionBy(*snapshot, "b")
-    return follows.select(*snapshot, F.col("a").alias("pokemon_name"), F.min("a").over(group).alias("archetype"), F.count("*").over(group).alias("archetype_size"))
+        follows = further.select(*SNAPSHOT, "a", F.col("next").alias("b"))
+    group = Window.partitionBy(*SNAPSHOT, "b")
+    return follows.select(*SNAPSHOT, F.col("a").alias("pokemon_name"), F.min("a").over(group).alias("archetype"), F.count("*").over(group).alias("archetype_size"))
 
 
 SIMILARITY_SCHEMA = (

@@ -3,6 +3,7 @@
 import re
 
 from metagame import jobs
+from metagame.plans.learned import closest_partners
 from metagame.plans.warehouse import Warehouse
 
 
@@ -48,3 +49,7 @@ def _exchanges(spark, df):
 
 def test_centrality_moves_links_once(spark, sf001):
     assert len(_exchanges(spark, jobs.teammate_centrality(spark, sf001))) == 1
+
+
+def test_closest_partners_are_found_where_the_links_are(spark, sf001):
+    assert len(_exchanges(spark, closest_partners(jobs.edges_by_snapshot(spark, sf001)))) == 1
