@@ -4,7 +4,10 @@ import re
 
 from metagame import jobs
 from metagame.plans.learned import closest_partners
+from metagame.plans.staging import mark_newest
 from metagame.plans.warehouse import Warehouse
+from metagame.sources.responses import assess_snapshots
+from metagame.sources.tables import read_table
 
 
 def formatted(spark):
@@ -53,3 +56,20 @@ def test_centrality_moves_links_once(spark, sf001):
 
 def test_closest_partners_are_found_where_the_links_are(spark, sf001):
     assert len(_exchanges(spark, closest_partners(jobs.edges_by_snapshot(spark, sf001)))) == 1
+
+
+def test_documents_stay_where_they_are_however_many(spark, sf001):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        for documents in (jobs.stg_smogon_movesets(spark, sf001), mark_newest(read_table(spark, sf001, "raw_movesets"), ["tier", "month"], ["ingested_at"], "newest")):
+            moved = _exchanges(spark, documents)
+            assert moved and not any("payload" in columns for columns in moved)
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_landed_snapshots_are_dealt_out(spark, sf001):
+    plan = assess_snapshots(read_table(spark, sf001, "fetch_log"))._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(url" in plan
